@@ -149,13 +149,21 @@ def latest_per_key(df: DataFrame, key: str, order: str,
 
 
 def history_per_key(df: DataFrame, key: str, order: str, fields: list[str],
-                    name: str = "history") -> DataFrame:
+                    name: str = "history", block: Column | None = None) -> DataFrame:
     """All rows of each key as one array sorted by ``order`` (list state).
 
-    The result row of a key holds its whole history, so it is as large as
-    that key's data: use it for bounded histories or with a time filter."""
+    Lists are sorted per ``(key, block)`` first and then concatenated in
+    block order, so no task sorts a hot key's whole history.  The result
+    row of a key still holds its whole history, as large as that key's
+    data: use it for bounded histories or with a time filter."""
     item = F.struct(F.col(order).alias(order), *[F.col(f).alias(f) for f in fields])
-    return df.groupBy(key).agg(F.sort_array(F.collect_list(item)).alias(name))
+    if block is None:
+        return df.groupBy(key).agg(F.sort_array(F.collect_list(item)).alias(name))
+    parts = df.withColumn("__blk", block).groupBy(key, "__blk").agg(
+        F.sort_array(F.collect_list(item)).alias("__part"))
+    return parts.groupBy(key).agg(F.flatten(F.transform(
+        F.sort_array(F.collect_list(F.struct("__blk", "__part"))),
+        lambda x: x["__part"])).alias(name))
 
 
 def count_map_per_key(df: DataFrame, key: str, sub_key: str,

@@ -56,3 +56,11 @@ def work_dir(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder below the work folder for one run of a job."""
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_code() -> None:
+    """Send this package's functions to Python workers by value, so jobs
+    with pandas functions run where the package is not installed."""
+    import clickweave
+    from pyspark import cloudpickle
+    cloudpickle.register_pickle_by_value(clickweave)

@@ -39,21 +39,34 @@ def distinct_records(df: DataFrame, identity: str | list[str]) -> DataFrame:
     return df.dropDuplicates(cols)
 
 
-def clicks(spark: SparkSession, base: str) -> DataFrame:
+def _distinct(spark: SparkSession, base: str, name: str,
+              cols: list[str] | None) -> DataFrame:
+    """``name`` with one row per record, reading only ``cols`` (plus the
+    identity column) so the scan and the de-duplicating shuffle stay narrow."""
+    identity = schemas.IDENTITY[name]
+    df = read_table(spark, base, name)
+    if cols:
+        keep = [identity] + [c for c in cols if c != identity]
+        df = df.select(*keep)
+    return distinct_records(df, identity)
+
+
+def clicks(spark: SparkSession, base: str, cols: list[str] | None = None) -> DataFrame:
     """The click feed with one row per distinct ``seq``."""
-    return distinct_records(read_table(spark, base, "click_log"), "seq")
+    return _distinct(spark, base, "click_log", cols)
 
 
-def app_orders(spark: SparkSession, base: str) -> DataFrame:
+def app_orders(spark: SparkSession, base: str, cols: list[str] | None = None) -> DataFrame:
     """App payment events with one row per distinct ``order_id``."""
-    return distinct_records(read_table(spark, base, "app_payments"), "order_id")
+    return _distinct(spark, base, "app_payments", cols)
 
 
-def provider_notices(spark: SparkSession, base: str) -> DataFrame:
+def provider_notices(spark: SparkSession, base: str,
+                     cols: list[str] | None = None) -> DataFrame:
     """Provider notices with one row per distinct ``seq``."""
-    return distinct_records(read_table(spark, base, "provider_payments"), "seq")
+    return _distinct(spark, base, "provider_payments", cols)
 
 
-def actions(spark: SparkSession, base: str) -> DataFrame:
+def actions(spark: SparkSession, base: str, cols: list[str] | None = None) -> DataFrame:
     """User actions with one row per distinct ``seq``."""
-    return distinct_records(read_table(spark, base, "action_log"), "seq")
+    return _distinct(spark, base, "action_log", cols)
