@@ -61,14 +61,14 @@ def interval_join(probe: DataFrame, build: DataFrame, key: str, lower: int,
     runs on ``(key, bucket)`` with the range as a residual filter.  No key
     is ever joined against all rows of the other side."""
     width = bucket_ms or max(1, upper - lower)
-    b = build.withColumn("__bucket", floor_div(build_ts, width))
+    b = build.withColumnRenamed(key, "__bk").withColumn("__bucket", floor_div(build_ts, width))
     lo = floor_div(F.col(probe_ts) + F.lit(lower), width)
     hi = floor_div(F.col(probe_ts) + F.lit(upper), width)
-    p = probe.withColumn("__bucket", F.explode(F.sequence(lo, hi)))
-    cond = [p[key] == b[key], p["__bucket"] == b["__bucket"],
+    p = probe.withColumn("__pb", F.explode(F.sequence(lo, hi)))
+    cond = [p[key] == b["__bk"], p["__pb"] == b["__bucket"],
             b[build_ts] >= p[probe_ts] + F.lit(lower),
             b[build_ts] <= p[probe_ts] + F.lit(upper)]
-    return p.join(b, cond, "inner")
+    return p.join(b, cond, "inner").drop("__bk", "__bucket", "__pb")
 
 
 def reconcile(app: DataFrame, provider: DataFrame, app_wait: int = 5000,
@@ -159,11 +159,13 @@ def attribute_orders(orders: DataFrame, clicks: DataFrame, lookback: int,
         F.max(F.when(F.col("__hi") == 1, F.col("__n"))).alias("__n_hi"),
         F.max(F.when(F.col("__hi") == 0, F.col("__n"))).alias("__n_lo"),
         F.max(F.when(F.col("__hi") == 1, F.col("__last"))).alias("__last"))
+    n = F.coalesce("__n_hi", F.lit(0)) - F.coalesce("__n_lo", F.lit(0))
+    found = n > 0
     return o.join(at, "order_id", "left").select(
         "order_id", key, "order_ts_ms",
-        F.col("__last.__tie").alias("last_click_seq"),
-        F.col("__last.__url").alias("last_url"),
-        (F.coalesce("__n_hi", F.lit(0)) - F.coalesce("__n_lo", F.lit(0))).alias("clicks_before"))
+        F.when(found, F.col("__last.__tie")).alias("last_click_seq"),
+        F.when(found, F.col("__last.__url")).alias("last_url"),
+        n.cast("long").alias("clicks_before"))
 
 
 def session_summary(clicks: DataFrame, orders: DataFrame, gap: int,

@@ -64,3 +64,13 @@ def ship_code() -> None:
     import clickweave
     from pyspark import cloudpickle
     cloudpickle.register_pickle_by_value(clickweave)
+
+
+def checkpointed(df):
+    """``df`` written to the reliable checkpoint folder and read back, which
+    cuts its lineage: iterative jobs call it once per round so a lost
+    executor costs one round, not the whole history."""
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        raise RuntimeError("no checkpoint folder: set spark.checkpoint.dir to shared storage")
+    return df.checkpoint(eager=True)
