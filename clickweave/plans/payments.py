@@ -249,7 +249,7 @@ j AS (SELECT o.order_id, o.user_name, o.ts_ms AS order_ts_ms, c.seq, c.url, c.ts
       FROM o LEFT JOIN c ON o.user_name = c.user_name
        AND c.ts_ms BETWEEN o.ts_ms - 1800000 AND o.ts_ms)
 SELECT order_id, user_name, order_ts_ms,
-       arg_max(seq, (t, seq)) AS last_click_seq, arg_max(url, (t, seq)) AS last_url,
+       arg_max_null(seq, (t, seq)) AS last_click_seq, arg_max_null(url, (t, seq)) AS last_url,
        count(seq)::BIGINT AS clicks_before
 FROM j GROUP BY order_id, user_name, order_ts_ms
 """
