@@ -52,8 +52,8 @@ def moving_average(df: DataFrame, key: str, order: list[str], value: str,
     ``order``; the earlier rows come from a blockwise halo, so a hot key is
     still split over many tasks."""
     block = block_of(df, block_col, rows_per_block)
-    prev = keyed_previous(df, [key], order, block, F.col(value), preceding, "__prev")
-    vals = F.concat(F.transform("__prev", lambda x: x["v"]), F.array(F.col(value)))
+    prev = keyed_previous(df, [key], order, block, F.col(value), preceding, "__halo")
+    vals = F.concat(F.transform("__halo", lambda x: x["v"]), F.array(F.col(value)))
     total = F.aggregate(vals, F.lit(0).cast("decimal(38,0)"),
                         lambda acc, v: acc + v.cast("decimal(38,0)"))
-    return prev.withColumn(name, (total / F.size(vals)).cast("long")).drop("__prev")
+    return prev.withColumn(name, (total / F.size(vals)).cast("long")).drop("__halo")
