@@ -235,39 +235,62 @@ def periodic_pv(spark: SparkSession, base: str, interval: int = 10_000,
     it.  Every distinct click time ``t`` of a user gets its successor
     ``g(t)``, the first time after ``t + interval``, and its total at
     ``t + interval``, both from blockwise scans.  The firings are the chain
-    ``t1, g(t1), g(g(t1)), ...``, found by pointer doubling: ``log2`` of the
-    longest chain rounds of joins over the distinct times, so a hot user is
-    spread like any other and no user's clicks are gathered in one task."""
+    ``t1, g(t1), g(g(t1)), ...``, found by pointer doubling from every time
+    that must be a firing (one more than an interval after the time before
+    it): ``log2`` of the longest run between such seeds rounds of joins over
+    the distinct times, so a hot user is spread like any other and no
+    user's clicks are gathered in one task.  Every round is written to the
+    shared work folder, so a lost executor repeats one round only."""
     c = clicks(spark, base, ["seq", key, "ts_ms"]).where(
         F.col(key).isNotNull() & F.col("ts_ms").isNotNull())
-    nodes = c.groupBy(key, F.col("ts_ms").alias("t")).agg(F.count(F.lit(1)).alias("w"))
+    # the distinct click times feed both scans and both block sizings: written once
+    nodes = checkpointed(c.groupBy(key, F.col("ts_ms").alias("t"))
+                         .agg(F.count(F.lit(1)).alias("w")), "periodic-nodes")
     probes = nodes.select(key, (F.col("t") + F.lit(interval)).alias("t"))
+    # kind -1 sits just before each node and sees the node before it,
+    # kind 0 is the node itself, kind 1 the probe interval after a node
+    before = nodes.select(key, "t", F.lit(None).cast("long").alias("w"), F.lit(-1).alias("kind"))
     line = nodes.select(key, "t", "w", F.lit(0).alias("kind")).unionByName(
         probes.select(key, "t", F.lit(None).cast("long").alias("w"), F.lit(1).alias("kind")))
-    # totals: clicks at or before each probe time (nodes sort first on ties)
-    up = keyed_prefix(line, [key], ["t", "kind"], block_of(line, "t"),
-                      {"total": (F.coalesce("w", F.lit(0)).cast("long"), "sum")})
+    # totals: clicks at or before each probe time (nodes sort first on ties);
+    # prev: the node just before each node
+    up_in = line.unionByName(before)
+    up = checkpointed(keyed_prefix(
+        up_in, [key], ["t", "kind"], block_of(up_in, "t"),
+        {"total": (F.coalesce("w", F.lit(0)).cast("long"), "sum"),
+         "prev": (F.when(F.col("kind") == 0, F.col("t")), "max")}), "periodic-scan")
     totals = up.where("kind = 1").select(key, (F.col("t") - F.lit(interval)).alias("t"), "total")
+    # A node more than one interval after the node before it (or a user's
+    # first node) is always a firing: every earlier firing's successor lands
+    # on it.  These seeds cut the chains into short runs, so the doubling
+    # below needs log2 of the longest run of rounds, not of the longest chain.
+    seeds = up.where(F.col("kind") == -1) \
+        .where(F.col("prev").isNull() | (F.col("prev") + F.lit(interval) < F.col("t"))) \
+        .select(key, "t")
     # successors: the first node strictly after each probe (probes sort first on ties)
     down_in = line.withColumn("neg_t", -F.col("t")).withColumn("neg_kind", -F.col("kind"))
     down = keyed_prefix(down_in, [key], ["neg_t", "neg_kind"], block_of(down_in, "neg_t"),
                         {"g": (F.when(F.col("kind") == 0, F.col("t")), "min")})
     succ = down.where("kind = 1").select(key, (F.col("t") - F.lit(interval)).alias("t"), "g")
-    graph = checkpointed(succ.join(totals, [key, "t"]))
+    graph = checkpointed(succ.join(totals, [key, "t"]), "periodic-graph")
 
+    # chain holds every firing within 2**k steps of a seed after round k;
+    # when a round adds nothing, no firing lies further from its seed
     jump = graph.select(key, "t", F.col("g").alias("j")).where(F.col("j").isNotNull())
-    chain = checkpointed(nodes.groupBy(key).agg(F.min("t").alias("t")))
+    chain = checkpointed(seeds, "periodic-chain")
     while True:
-        step = chain.join(jump, [key, "t"]).select(key, F.col("j").alias("t"))
-        step = checkpointed(step)
-        if step.isEmpty():
+        reached = chain.join(jump, [key, "t"]).select(key, F.col("j").alias("t")).distinct()
+        fresh = reached.join(chain, [key, "t"], "left_anti")
+        grown = checkpointed(chain.withColumn("fresh", F.lit(False))
+                             .unionByName(fresh.withColumn("fresh", F.lit(True))), "periodic-chain")
+        if not grown.where("fresh").take(1):
             break
-        chain = checkpointed(chain.unionByName(step))
+        chain = grown.select(key, "t")
         a, b = jump.alias("a"), jump.alias("b")
         jump = checkpointed(a.join(b, (F.col(f"a.{key}") == F.col(f"b.{key}"))
                                    & (F.col("a.j") == F.col("b.t")))
                             .select(F.col(f"a.{key}").alias(key), F.col("a.t").alias("t"),
-                                    F.col("b.j").alias("j")))
+                                    F.col("b.j").alias("j")), "periodic-jump")
     out = chain.join(graph, [key, "t"])
     return out.select(key, (F.col("t") + F.lit(interval)).alias("fire_ms"), "total")
 

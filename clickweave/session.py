@@ -66,11 +66,15 @@ def ship_code() -> None:
     cloudpickle.register_pickle_by_value(clickweave)
 
 
-def checkpointed(df):
-    """``df`` written to the reliable checkpoint folder and read back, which
-    cuts its lineage: iterative jobs call it once per round so a lost
-    executor costs one round, not the whole history."""
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        raise RuntimeError("no checkpoint folder: set spark.checkpoint.dir to shared storage")
-    return df.checkpoint(eager=True)
+def checkpointed(df, name: str = "round"):
+    """``df`` written as a table below the shared work folder and read back.
+
+    Iterative jobs call it once per round: the lineage is cut, so a lost
+    executor costs one round rather than the whole history, and unlike
+    ``checkpoint()`` the rows are computed once, not once for the action and
+    again for the write.  The read-back carries parquet statistics, so later
+    joins and filters on it prune and size themselves."""
+    spark = df.sparkSession
+    path = fresh_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
