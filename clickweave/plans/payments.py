@@ -66,30 +66,34 @@ FROM r GROUP BY ALL
 
 
 class BillCheck:
-    """User keyed logic for :func:`keyed_process`: one order's app and
-    provider rows in, its reconciliation rows out."""
+    """User keyed logic for :func:`keyed_process`: the app and provider
+    rows of whole orders in, one reconciliation row per order and outcome
+    out."""
 
     schema = "order_id string, outcome string, app_ts_ms long, provider_ts_ms long"
+    order = ("ts_ms", "seq")
 
     def __init__(self, app_wait: int = 5000, provider_wait: int = 0):
         self.app_wait, self.provider_wait = app_wait, provider_wait
 
-    def process(self, key: str, rows: pd.DataFrame) -> pd.DataFrame:
-        timed = rows[rows["ts_ms"].notna()].sort_values(["ts_ms", "seq"])
-        firsts = timed.groupby("side")["ts_ms"].first()
-        a = int(firsts["app"]) if "app" in firsts else None
-        p = int(firsts["provider"]) if "provider" in firsts else None
-        if a is not None and p is not None and \
-                a - self.provider_wait <= p <= a + self.app_wait:
-            out = [(key, "matched", a, p)]
-        else:
-            out = []
-            if a is not None:
-                out.append((key, "app_only", a, None))
-            if p is not None:
-                out.append((key, "provider_only", None, p))
-        return pd.DataFrame(out, columns=["order_id", "outcome", "app_ts_ms",
-                                          "provider_ts_ms"]).astype(
+    def process(self, rows: pd.DataFrame) -> pd.DataFrame:
+        timed = rows[rows["ts_ms"].notna()].sort_values(["order_id", "ts_ms", "seq"])
+        firsts = timed.groupby(["order_id", "side"])["ts_ms"].first().unstack()
+        idx = firsts.index
+        a = firsts["app"] if "app" in firsts else pd.Series(pd.NA, index=idx, dtype="Int64")
+        p = firsts["provider"] if "provider" in firsts else pd.Series(pd.NA, index=idx, dtype="Int64")
+        a, p = a.astype("Int64"), p.astype("Int64")
+        matched = (a.notna() & p.notna()
+                   & (a - self.provider_wait <= p) & (p <= a + self.app_wait)).fillna(False)
+        parts = [
+            pd.DataFrame({"outcome": "matched", "app_ts_ms": a, "provider_ts_ms": p})[matched],
+            pd.DataFrame({"outcome": "app_only", "app_ts_ms": a,
+                          "provider_ts_ms": pd.NA})[~matched & a.notna()],
+            pd.DataFrame({"outcome": "provider_only", "app_ts_ms": pd.NA,
+                          "provider_ts_ms": p})[~matched & p.notna()],
+        ]
+        out = pd.concat(parts).rename_axis("order_id").reset_index()
+        return out[["order_id", "outcome", "app_ts_ms", "provider_ts_ms"]].astype(
             {"app_ts_ms": "Int64", "provider_ts_ms": "Int64"})
 
 
@@ -103,17 +107,43 @@ def connect_keyed(inputs: dict[str, DataFrame], key: str, cols: list[str]) -> Da
     return out
 
 
-def keyed_process(df: DataFrame, key: str, processor, schema: str | None = None) -> DataFrame:
-    """Run user keyed logic: ``processor.process(key, rows)`` gets all rows of
-    one key as a pandas frame and returns output rows.
+def _whole_keys(batches, key: str):
+    """Regroup key-sorted Arrow batches so that no key is split: the rows
+    of the last key of each batch wait for the next batch."""
+    carry = None
+    for pdf in batches:
+        if carry is not None:
+            pdf = pd.concat([carry, pdf], ignore_index=True)
+        if pdf.empty:
+            continue
+        last = pdf[key].iloc[-1]
+        tail = pdf[key].isna() if pd.isna(last) else pdf[key] == last
+        done, carry = pdf[~tail], pdf[tail]
+        if len(done):
+            yield done
+    if carry is not None and len(carry):
+        yield carry
+
 
-    Each key's rows form one group in one task, so use it for keys whose
-    groups are bounded (orders, sessions), never for a key that can be hot."""
+def keyed_process(df: DataFrame, key: str, processor, schema: str | None = None) -> DataFrame:
+    """Run user keyed logic: ``processor.process(rows)`` gets a pandas frame
+    holding every row of each key in it (often many keys) and returns
+    output rows.
+
+    Rows are hash-partitioned on the key and sorted by key (then by the
+    processor's ``order`` columns) inside each partition, then streamed as
+    Arrow batches: one vectorised call per batch rather than one Python
+    call per key, and only one key's rows are held back between batches.
+    A key's rows still meet in one task, so use it for keys whose groups
+    are bounded (orders, sessions), never for a key that can be hot."""
     ship_code()
+    order = [key, *getattr(processor, "order", ())]
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        return processor.process(pdf[key].iloc[0], pdf)
-    return df.groupBy(key).applyInPandas(run, schema or processor.schema)
+    def run(batches):
+        for rows in _whole_keys(batches, key):
+            yield processor.process(rows)
+    return df.repartition(key).sortWithinPartitions(*order).mapInPandas(
+        run, schema or processor.schema)
 
 
 def keyed_process_bill_check(spark: SparkSession, base: str) -> DataFrame:
