@@ -85,11 +85,10 @@ def approx_hourly_top_urls(spark: SparkSession, base: str, k: int = 10) -> DataF
     """The ``k`` heaviest urls per hour with their counts: ``hour_start_ms,
     url, est_cnt, rn``.
 
-    The url set does not grow with traffic, so the count per (hour, url) is
-    exact at the cost of a sketch: map-side combining leaves at most one row
-    per hour and url per task, and the rank filter keeps ``k`` rows per hour
-    and task before the final merge.  ``est_cnt`` is therefore exact, well
-    inside the allowed error."""
+    The count per (hour, url) is exact and costs one partial aggregate:
+    map-side combining leaves at most one row per hour, url and task for the
+    shuffle, however many clicks a url has, and the ranking is a bounded
+    top-``k`` per hour.  ``est_cnt`` is therefore within any error bound."""
     c = clicks(spark, base, ["seq", "url", "ts_ms"]).where(
         F.col("url").isNotNull() & F.col("ts_ms").isNotNull())
     counts = c.groupBy(floor_to("ts_ms", HOUR_MS).alias("hour_start_ms"), "url").agg(
