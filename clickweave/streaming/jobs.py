@@ -193,3 +193,97 @@ def kafka_relay(spark: SparkSession, servers: str, source_topic: str,
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     return await_done(query, timeout_s)
+
+
+def timed_order_stream(spark: SparkSession, source: str, delay_ms: int,
+                       files_per_trigger: int | None = None) -> DataFrame:
+    """Distinct app payments of ``source/app_payments.parquet`` with a user
+    and a time, as a stream with event time ``et`` and a watermark
+    ``delay_ms`` behind it; re-deliveries share ``order_id``."""
+    use_utc(spark)
+    s = stream_table(spark, source, "app_payments", files_per_trigger)
+    s = (s.where(F.col("user_name").isNotNull() & F.col("ts_ms").isNotNull())
+         .withColumn("et", et_millis("ts_ms"))
+         .withWatermark("et", f"{int(delay_ms)} milliseconds"))
+    return s.dropDuplicates(["order_id", "et"])
+
+
+def interval_join_stream(spark: SparkSession, source: str, folder: str,
+                         checkpoint: str, lower: int = -5000, upper: int = 10_000,
+                         delay_ms: int = 60_000,
+                         files_per_trigger: int | None = None,
+                         timeout_s: int = DEFAULT_TIMEOUT_S) -> DataFrame:
+    """Each app payment with the same user's clicks from ``lower`` to
+    ``upper`` ms around it, both bounds inclusive, as a stream-stream inner
+    join: ``order_id, click_seq, user_name, order_ts_ms, click_ts_ms, url``.
+
+    The time range in the join condition and the watermarks on both inputs
+    bound the join state: a click is dropped from state once no payment
+    still to come can reach it, and a payment likewise.  Pairs are appended
+    as they are found, each once."""
+    o = timed_order_stream(spark, source, delay_ms, files_per_trigger).select(
+        "order_id", F.col("user_name").alias("o_user"),
+        F.col("ts_ms").alias("order_ts_ms"), F.col("et").alias("o_et"))
+    c = timed_click_stream(spark, source, delay_ms, files_per_trigger) \
+        .where(F.col("user_name").isNotNull()).select(
+            F.col("seq").alias("click_seq"), F.col("user_name").alias("c_user"), "url",
+            F.col("ts_ms").alias("click_ts_ms"), F.col("et").alias("c_et"))
+    cond = ((F.col("o_user") == F.col("c_user"))
+            & (F.col("c_et") >= F.col("o_et") + F.expr(f"INTERVAL {int(lower)} MILLISECONDS"))
+            & (F.col("c_et") <= F.col("o_et") + F.expr(f"INTERVAL {int(upper)} MILLISECONDS")))
+    pairs = o.join(c, cond, "inner").select(
+        "order_id", "click_seq", F.col("o_user").alias("user_name"),
+        "order_ts_ms", "click_ts_ms", "url")
+    append_to_folder(pairs, folder, checkpoint, name="interval_join", timeout_s=timeout_s)
+    return spark.read.parquet(folder).select(
+        "order_id", "click_seq", "user_name", "order_ts_ms", "click_ts_ms", "url")
+
+
+def window_join_stream(spark: SparkSession, source: str, folder: str,
+                       checkpoint: str, size: int = 5000, delay_ms: int = 60_000,
+                       files_per_trigger: int | None = None,
+                       timeout_s: int = DEFAULT_TIMEOUT_S) -> DataFrame:
+    """Clicks and app payments of the same user in the same tumbling window,
+    as a stream-stream inner join on user and window: ``user_name,
+    window_start_ms, click_seq, click_ts_ms, order_id, order_ts_ms``.
+
+    Joining on the ``window`` column of both sides lets the watermark evict
+    a window's rows from the join state once the window has closed."""
+    span = f"{int(size)} milliseconds"
+    c = timed_click_stream(spark, source, delay_ms, files_per_trigger) \
+        .where(F.col("user_name").isNotNull()).select(
+            F.col("user_name").alias("c_user"), F.window("et", span).alias("c_w"),
+            F.col("seq").alias("click_seq"), F.col("ts_ms").alias("click_ts_ms"))
+    o = timed_order_stream(spark, source, delay_ms, files_per_trigger).select(
+        F.col("user_name").alias("o_user"), F.window("et", span).alias("o_w"),
+        "order_id", F.col("ts_ms").alias("order_ts_ms"))
+    pairs = c.join(o, (F.col("c_user") == F.col("o_user")) & (F.col("c_w") == F.col("o_w")),
+                   "inner").select(
+        F.col("c_user").alias("user_name"), F.unix_millis("c_w.start").alias("window_start_ms"),
+        "click_seq", "click_ts_ms", "order_id", "order_ts_ms")
+    append_to_folder(pairs, folder, checkpoint, name="window_join", timeout_s=timeout_s)
+    return spark.read.parquet(folder).select(
+        "user_name", "window_start_ms", "click_seq", "click_ts_ms", "order_id", "order_ts_ms")
+
+
+def session_count_stream(spark: SparkSession, source: str, folder: str,
+                         checkpoint: str, gap: int = 10, delay_ms: int = 60_000,
+                         files_per_trigger: int | None = None,
+                         timeout_s: int = DEFAULT_TIMEOUT_S) -> DataFrame:
+    """Clicks per user session, a session closing after more than ``gap`` ms
+    without a click: ``user_name, session_start_ms, session_end_ms, cnt``.
+
+    Spark's ``session_window`` merges the sessions of each micro-batch with
+    those held in state; a session is appended once, when the watermark
+    passes its end, so sessions still open when the input runs out stay in
+    state until later input closes them."""
+    clicks = timed_click_stream(spark, source, delay_ms, files_per_trigger) \
+        .where(F.col("user_name").isNotNull())
+    sessions = clicks.groupBy(
+        "user_name", F.session_window("et", f"{int(gap)} milliseconds").alias("s")) \
+        .agg(F.count(F.lit(1)).alias("cnt"))
+    out = sessions.select("user_name", F.unix_millis("s.start").alias("session_start_ms"),
+                          F.unix_millis("s.end").alias("session_end_ms"), "cnt")
+    append_to_folder(out, folder, checkpoint, name="session_count", timeout_s=timeout_s)
+    return spark.read.parquet(folder).select(
+        "user_name", "session_start_ms", "session_end_ms", "cnt")

@@ -12,7 +12,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from clickweave.plans import running, sinks, windowed
+from clickweave.plans import payments, running, sinks, windowed
 from clickweave.sources.tables import read_table, table_path
 from clickweave.streaming import jobs
 from support import assert_same, data_dir, duck
@@ -43,14 +43,14 @@ def _land(spark, base, name, order, folder, parts=range(PARTS)):
     return folder
 
 
-def _disorder(con):
-    """Greatest lag of a click's time behind the newest time before it in
+def _disorder(con, table="click_log"):
+    """Greatest lag of a row's time behind the newest time before it in
     seq order: a watermark delay at least this large drops nothing."""
-    return con.execute("""
+    return con.execute(f"""
         SELECT coalesce(max(m - ts_ms), 0) FROM (
           SELECT ts_ms, max(ts_ms) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING
                                                       AND 1 PRECEDING) AS m
-          FROM click_log WHERE ts_ms IS NOT NULL)""").fetchone()[0]
+          FROM {table} WHERE ts_ms IS NOT NULL)""").fetchone()[0]
 
 
 def test_url_view_count_stream_matches_batch(spark, odd):
@@ -115,3 +115,43 @@ def test_relay_stream_matches_batch_relay(spark, odd):
     got = jobs.relay_lines_stream(spark, src, os.path.join(work, "out"),
                                   os.path.join(work, "ckpt"), files_per_trigger=1)
     assert_same(got, con, sinks.KAFKA_CLICK_RELAY_SQL)
+
+
+def _land_clicks_and_orders(spark, base, con, work):
+    src = os.path.join(work, "src")
+    _land(spark, base, "click_log", "seq", src)
+    _land(spark, base, "app_payments", "seq", src)
+    return src, max(_disorder(con), _disorder(con, "app_payments")) + 1
+
+
+def test_interval_join_stream_matches_batch(spark, odd):
+    base, con = odd
+    work = _scratch()
+    src, delay = _land_clicks_and_orders(spark, base, con, work)
+    got = jobs.interval_join_stream(spark, src, os.path.join(work, "out"),
+                                    os.path.join(work, "ckpt"), delay_ms=delay,
+                                    files_per_trigger=1)
+    assert_same(got, con, payments.INTERVAL_JOIN_SQL)
+
+
+def test_window_join_stream_matches_batch(spark, odd):
+    base, con = odd
+    work = _scratch()
+    src, delay = _land_clicks_and_orders(spark, base, con, work)
+    got = jobs.window_join_stream(spark, src, os.path.join(work, "out"),
+                                  os.path.join(work, "ckpt"), delay_ms=delay,
+                                  files_per_trigger=1)
+    assert_same(got, con, payments.WINDOW_JOIN_SQL)
+
+
+def test_session_stream_emits_the_closed_sessions(spark, odd):
+    base, con = odd
+    work = _scratch()
+    delay = _disorder(con) + 1
+    src = _land(spark, base, "click_log", "seq", os.path.join(work, "src"))
+    got = jobs.session_count_stream(spark, src, os.path.join(work, "out"),
+                                    os.path.join(work, "ckpt"), delay_ms=delay,
+                                    files_per_trigger=1)
+    watermark = con.execute("SELECT max(ts_ms) FROM click_log").fetchone()[0] - delay
+    closed = f"SELECT * FROM ({windowed.SESSION_COUNT_SQL}) WHERE session_end_ms <= {watermark}"
+    assert_same(got, con, closed)
