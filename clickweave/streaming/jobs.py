@@ -26,6 +26,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from clickweave.functions.text import java_split
 from clickweave.functions.time import et_millis
+from clickweave.operators.ranking import rank_within
 from clickweave.plans.sinks import relay_click_messages
 from clickweave.session import use_utc
 from clickweave.sources.tables import stream_table
@@ -287,3 +288,36 @@ def session_count_stream(spark: SparkSession, source: str, folder: str,
     append_to_folder(out, folder, checkpoint, name="session_count", timeout_s=timeout_s)
     return spark.read.parquet(folder).select(
         "user_name", "session_start_ms", "session_end_ms", "cnt")
+
+
+def sliding_top_urls_stream(spark: SparkSession, source: str, folder: str,
+                            checkpoint: str, n: int = 1, size: int = 10_000,
+                            slide: int = 5_000, delay_ms: int = 60_000,
+                            files_per_trigger: int | None = None,
+                            timeout_s: int = DEFAULT_TIMEOUT_S) -> DataFrame:
+    """The ``n`` most viewed urls of each sliding window, ranked once the
+    window has closed: ``window_start_ms, window_end_ms, rn, url, cnt``.
+
+    Counts per url and window run in append mode, so a window's counts all
+    leave state in the micro-batch whose watermark passes the window's end,
+    and only then.  Each such batch is ranked on its own and written to
+    ``folder/batch=<id>``; a replayed batch overwrites its folder, so each
+    closed window is ranked exactly once on its final counts."""
+    clicks = timed_click_stream(spark, source, delay_ms, files_per_trigger) \
+        .where(F.col("url").isNotNull())
+    w = F.window("et", f"{int(size)} milliseconds", f"{int(slide)} milliseconds")
+    counts = clicks.groupBy("url", w.alias("w")).agg(F.count(F.lit(1)).alias("cnt")) \
+        .select("url", "cnt", F.unix_millis("w.start").alias("window_start_ms"),
+                F.unix_millis("w.end").alias("window_end_ms"))
+
+    def rank_closed(batch: DataFrame, batch_id: int) -> None:
+        ranked = rank_within(batch, ["window_start_ms"],
+                             [F.col("cnt").desc(), F.col("url").asc()], n)
+        ranked.select("window_start_ms", "window_end_ms", F.col("rn").cast("int").alias("rn"),
+                      "url", "cnt").write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
+
+    query = (counts.writeStream.outputMode("append").foreachBatch(rank_closed)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True)
+             .queryName("sliding_top_urls").start())
+    await_done(query, timeout_s)
+    return spark.read.parquet(folder).select("window_start_ms", "window_end_ms", "rn", "url", "cnt")

@@ -155,3 +155,17 @@ def test_session_stream_emits_the_closed_sessions(spark, odd):
     watermark = con.execute("SELECT max(ts_ms) FROM click_log").fetchone()[0] - delay
     closed = f"SELECT * FROM ({windowed.SESSION_COUNT_SQL}) WHERE session_end_ms <= {watermark}"
     assert_same(got, con, closed)
+
+
+def test_sliding_top_urls_stream_ranks_each_closed_window_once(spark, odd):
+    base, con = odd
+    work = _scratch()
+    delay = _disorder(con) + 1
+    src = _land(spark, base, "click_log", "seq", os.path.join(work, "src"))
+    got = jobs.sliding_top_urls_stream(spark, src, os.path.join(work, "out"),
+                                       os.path.join(work, "ckpt"), delay_ms=delay,
+                                       files_per_trigger=1)
+    watermark = con.execute("SELECT max(ts_ms) FROM click_log").fetchone()[0] - delay
+    closed = f"SELECT * FROM ({windowed.SLIDING_TOP_URLS_SQL}) WHERE window_end_ms <= {watermark}"
+    assert con.execute(f"SELECT count(*) FROM ({closed})").fetchone()[0] > 0
+    assert_same(got, con, closed)
