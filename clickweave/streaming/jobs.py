@@ -28,6 +28,7 @@ from clickweave.functions.text import java_split
 from clickweave.functions.time import et_millis
 from clickweave.operators.ranking import rank_within
 from clickweave.plans.sinks import relay_click_messages
+from clickweave.plans.tables import parse_click_lines
 from clickweave.session import use_utc
 from clickweave.sources.tables import stream_table
 from clickweave.streaming.runner import (DEFAULT_TIMEOUT_S, append_to_folder,
@@ -321,3 +322,57 @@ def sliding_top_urls_stream(spark: SparkSession, source: str, folder: str,
              .queryName("sliding_top_urls").start())
     await_done(query, timeout_s)
     return spark.read.parquet(folder).select("window_start_ms", "window_end_ms", "rn", "url", "cnt")
+
+
+def history_join_stream(spark: SparkSession, source: str, folder: str,
+                        checkpoint: str, files_per_trigger: int | None = None,
+                        timeout_s: int = DEFAULT_TIMEOUT_S) -> DataFrame:
+    """Every app payment paired with every provider notice of its order,
+    whatever their times, as a stream-stream inner join: ``order_id,
+    app_seq, provider_seq, app_ts_ms, provider_ts_ms, status``.
+
+    With no time bound in the condition, both sides stay in the join state
+    for good, and so does the de-duplicating state of their identities; the
+    state grows with the input.  Use it only where orders are few or short
+    lived, and prefer :func:`interval_join_stream` where a bound exists."""
+    a = stream_table(spark, source, "app_payments", files_per_trigger) \
+        .dropDuplicates(["order_id"]).select(
+            F.col("order_id").alias("a_order"), F.col("seq").alias("app_seq"),
+            F.col("ts_ms").alias("app_ts_ms"))
+    p = stream_table(spark, source, "provider_payments", files_per_trigger) \
+        .dropDuplicates(["seq"]).select(
+            F.col("order_id").alias("p_order"), F.col("seq").alias("provider_seq"),
+            F.col("ts_ms").alias("provider_ts_ms"), "status")
+    pairs = a.join(p, F.col("a_order") == F.col("p_order"), "inner").select(
+        F.col("a_order").alias("order_id"), "app_seq", "provider_seq",
+        "app_ts_ms", "provider_ts_ms", "status")
+    append_to_folder(pairs, folder, checkpoint, name="history_join", timeout_s=timeout_s)
+    return spark.read.parquet(folder).select(
+        "order_id", "app_seq", "provider_seq", "app_ts_ms", "provider_ts_ms", "status")
+
+
+def union_click_streams(spark: SparkSession, source: str, folder: str,
+                        checkpoint: str, delay_ms: int = 60_000,
+                        files_per_trigger: int | None = None,
+                        timeout_s: int = DEFAULT_TIMEOUT_S) -> DataFrame:
+    """The click table and the parsed text feed as one stream, duplicates
+    between them kept: ``source, id, user_name, url, ts_ms``.
+
+    Each input declares a watermark ``delay_ms`` behind its event time; the
+    union's watermark, which later windows would use, is the smaller of the
+    two (Spark's default ``min`` policy), so the slower feed holds it back.
+    Re-deliveries within the click table are dropped on ``seq``, and since
+    clicks without a time are kept, that state is not evicted by time."""
+    delay = f"{int(delay_ms)} milliseconds"
+    a = (stream_table(spark, source, "click_log", files_per_trigger)
+         .withColumn("et", et_millis("ts_ms")).withWatermark("et", delay)
+         .dropDuplicates(["seq"])
+         .select(F.lit("click_log").alias("source"), F.col("seq").alias("id"),
+                 "user_name", "url", "ts_ms"))
+    lines = parse_click_lines(stream_table(spark, source, "click_lines", files_per_trigger))
+    b = (lines.where("ok").withColumn("et", et_millis("ts_ms")).withWatermark("et", delay)
+         .select(F.lit("click_lines").alias("source"), F.col("line_id").alias("id"),
+                 "user_name", "url", "ts_ms"))
+    append_to_folder(a.unionByName(b), folder, checkpoint, name="union_streams",
+                     timeout_s=timeout_s)
+    return spark.read.parquet(folder).select("source", "id", "user_name", "url", "ts_ms")

@@ -12,7 +12,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from clickweave.plans import payments, running, sinks, windowed
+from clickweave.plans import feeds, payments, running, sinks, windowed
 from clickweave.sources.tables import read_table, table_path
 from clickweave.streaming import jobs
 from support import assert_same, data_dir, duck
@@ -169,3 +169,25 @@ def test_sliding_top_urls_stream_ranks_each_closed_window_once(spark, odd):
     closed = f"SELECT * FROM ({windowed.SLIDING_TOP_URLS_SQL}) WHERE window_end_ms <= {watermark}"
     assert con.execute(f"SELECT count(*) FROM ({closed})").fetchone()[0] > 0
     assert_same(got, con, closed)
+
+
+def test_history_join_stream_matches_batch(spark, odd):
+    base, con = odd
+    work = _scratch()
+    src = os.path.join(work, "src")
+    _land(spark, base, "app_payments", "seq", src)
+    _land(spark, base, "provider_payments", "seq", src)
+    got = jobs.history_join_stream(spark, src, os.path.join(work, "out"),
+                                   os.path.join(work, "ckpt"), files_per_trigger=1)
+    assert_same(got, con, payments.HISTORY_JOIN_SQL)
+
+
+def test_union_stream_matches_batch(spark, odd):
+    base, con = odd
+    work = _scratch()
+    src = os.path.join(work, "src")
+    _land(spark, base, "click_log", "seq", src)
+    _land(spark, base, "click_lines", "line_id", src)
+    got = jobs.union_click_streams(spark, src, os.path.join(work, "out"),
+                                   os.path.join(work, "ckpt"), files_per_trigger=1)
+    assert_same(got, con, feeds.UNION_STREAMS_SQL)
