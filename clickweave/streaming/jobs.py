@@ -376,3 +376,105 @@ def union_click_streams(spark: SparkSession, source: str, folder: str,
     append_to_folder(a.unionByName(b), folder, checkpoint, name="union_streams",
                      timeout_s=timeout_s)
     return spark.read.parquet(folder).select("source", "id", "user_name", "url", "ts_ms")
+
+
+RECONCILE_OUT = "order_id string, outcome string, app_ts_ms long, provider_ts_ms long"
+RECONCILE_STATE = "a long, p long, a_done boolean, p_done boolean"
+
+
+def _reconcile_order(app_wait: int, provider_wait: int):
+    """The keyed function of :func:`payment_reconcile_stream` for the given
+    waits.  Rows reach it only when their event time is past the watermark,
+    so once the watermark reaches a side's earliest time no earlier row of
+    that side can come, and once it is ``app_wait`` past the app time (or
+    ``provider_wait`` past the provider time) no partner that matches can
+    come either.  Each outcome is emitted at the first watermark where it
+    is final, by an event-time timer set for that moment."""
+    def fn(key: tuple, batches: Iterator[pd.DataFrame],
+           state: GroupState) -> Iterator[pd.DataFrame]:
+        a, p, a_done, p_done = state.get if state.exists else (None, None, False, False)
+        if not state.hasTimedOut:
+            for rows in batches:
+                for side, old in (("a", a), ("p", p)):
+                    ts = rows.loc[rows["side"] == side, "ts_ms"]
+                    if not ts.empty:
+                        low = int(ts.min())
+                        new = low if old is None else min(old, low)
+                        if side == "a":
+                            a = new
+                        else:
+                            p = new
+        wm = state.getCurrentWatermarkMs()
+        out, due = [], None
+        if a is not None and p is not None and not a_done and not p_done:
+            if wm > max(a, p):
+                if a - provider_wait <= p <= a + app_wait:
+                    out.append(("matched", a, p))
+                else:
+                    out += [("app_only", a, None), ("provider_only", None, p)]
+                a_done = p_done = True
+            else:
+                due = max(a, p)
+        elif a is not None and not a_done:
+            limit = a if p_done else a + app_wait
+            if wm > limit:
+                out.append(("app_only", a, None))
+                a_done = True
+            else:
+                due = limit
+        elif p is not None and not p_done:
+            limit = p if a_done else p + provider_wait
+            if wm > limit:
+                out.append(("provider_only", None, p))
+                p_done = True
+            else:
+                due = limit
+        # decided sides stay in state, so a later repeat of a reported
+        # side changes nothing, as in the batch job
+        state.update((a, p, a_done, p_done))
+        if due is not None:
+            state.setTimeoutTimestamp(due)
+        if out:
+            order = key[0]
+            yield pd.DataFrame({
+                "order_id": [order] * len(out),
+                "outcome": [o[0] for o in out],
+                "app_ts_ms": pd.array([o[1] for o in out], dtype="Int64"),
+                "provider_ts_ms": pd.array([o[2] for o in out], dtype="Int64")})
+    return fn
+
+
+def payment_reconcile_stream(spark: SparkSession, source: str, folder: str,
+                             checkpoint: str, app_wait: int = 5000,
+                             provider_wait: int = 0, delay_ms: int = 60_000,
+                             files_per_trigger: int | None = None,
+                             timeout_s: int = DEFAULT_TIMEOUT_S) -> DataFrame:
+    """App payments reconciled with provider notices per order as they
+    arrive: ``order_id, outcome, app_ts_ms, provider_ts_ms``, with the
+    outcomes of the batch :func:`clickweave.plans.payments.payment_reconcile`.
+
+    Both feeds are one tagged union keyed on the order, with keyed state of
+    four values per order: each side's earliest time and whether it has
+    been reported.  Each outcome is appended once, when the watermark shows
+    it can no longer change.  Re-deliveries need no de-duplication, since
+    an earliest time ignores copies.  Rows without an order id are kept
+    apart per side, as a join never pairs them."""
+    use_utc(spark)
+
+    def side(name: str, tag: str) -> DataFrame:
+        s = stream_table(spark, source, name, files_per_trigger) \
+            .where(F.col("ts_ms").isNotNull())
+        return s.select("order_id", F.lit(tag).alias("side"), "ts_ms",
+                        F.when(F.col("order_id").isNull(), F.lit(tag)).otherwise(F.lit(""))
+                        .alias("lane"),
+                        et_millis("ts_ms").alias("et")) \
+            .withWatermark("et", f"{int(delay_ms)} milliseconds")
+
+    tagged = side("app_payments", "a").unionByName(side("provider_payments", "p"))
+    outcomes = tagged.groupBy("order_id", "lane").applyInPandasWithState(
+        _reconcile_order(app_wait, provider_wait), RECONCILE_OUT, RECONCILE_STATE,
+        "append", GroupStateTimeout.EventTimeTimeout)
+    append_to_folder(outcomes, folder, checkpoint, name="payment_reconcile",
+                     timeout_s=timeout_s)
+    return spark.read.parquet(folder).select(
+        "order_id", "outcome", "app_ts_ms", "provider_ts_ms")

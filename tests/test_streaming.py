@@ -191,3 +191,26 @@ def test_union_stream_matches_batch(spark, odd):
     got = jobs.union_click_streams(spark, src, os.path.join(work, "out"),
                                    os.path.join(work, "ckpt"), files_per_trigger=1)
     assert_same(got, con, feeds.UNION_STREAMS_SQL)
+
+
+def test_reconcile_stream_gives_the_batch_outcomes(spark, odd):
+    base, con = odd
+    work = _scratch()
+    src = os.path.join(work, "src")
+    _land(spark, base, "app_payments", "seq", src)
+    _land(spark, base, "provider_payments", "seq", src)
+    delay = max(_disorder(con, "app_payments"), _disorder(con, "provider_payments")) + 1
+    last = con.execute("SELECT greatest((SELECT max(ts_ms) FROM app_payments), "
+                       "(SELECT max(ts_ms) FROM provider_payments))").fetchone()[0]
+    # made-up closing rows, far enough ahead that the final watermark passes
+    # every real order's deadline
+    end = last + delay + 100_000
+    for name, row in (("app_payments", ("closing-order", "nobody", "app", end, 10**15)),
+                      ("provider_payments", ("closing-order", "app", "paid", end, 10**15))):
+        spark.createDataFrame([row], read_table(spark, base, name).schema) \
+            .coalesce(1).write.mode("append").parquet(table_path(src, name))
+    got = jobs.payment_reconcile_stream(spark, src, os.path.join(work, "out"),
+                                        os.path.join(work, "ckpt"), delay_ms=delay,
+                                        files_per_trigger=1)
+    got = got.where((F.col("order_id") != "closing-order") | F.col("order_id").isNull())
+    assert_same(got, con, payments.PAYMENT_RECONCILE_SQL)
