@@ -114,12 +114,22 @@ def pattern_match(actions: DataFrame, rules: DataFrame, key: str = "user_name",
     block = block_of(acts, order, rows_per_block)
     prev = keyed_previous(acts, [key], [order], block, F.col(action), 1, "__p") \
         .withColumn("__prev_action", previous_value("__p")).drop("__p")
+    return match_rules(prev, rules, key, order, action, "__prev_action")
+
+
+def match_rules(pairs: DataFrame, rules: DataFrame, key: str = "user_name",
+                order: str = "seq", action: str = "action",
+                prev: str = "prev_action") -> DataFrame:
+    """Rows of ``pairs`` (an action with its key's previous action) that
+    equal the rule in force at their ``order``: ``key, order, action1,
+    action2``.  A rule is in force from its ``rule_seq`` to the next one;
+    the rules get that range and, when proven small, are broadcast."""
     ranged = rules.withColumn("__next", F.lead("rule_seq").over(Window.orderBy("rule_seq")))
     r = broadcast_if_small(ranged)
-    cond = [prev["__prev_action"] == r["action1"], prev[action] == r["action2"],
-            prev[order] > r["rule_seq"],
-            r["__next"].isNull() | (prev[order] < r["__next"])]
-    return prev.join(r, cond, "inner").select(key, order, "action1", "action2")
+    cond = [pairs[prev] == r["action1"], pairs[action] == r["action2"],
+            pairs[order] > r["rule_seq"],
+            r["__next"].isNull() | (pairs[order] < r["__next"])]
+    return pairs.join(r, cond, "inner").select(key, order, "action1", "action2")
 
 
 def _timeline(events: DataFrame, probes: DataFrame) -> DataFrame:

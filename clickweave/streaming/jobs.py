@@ -26,11 +26,12 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from clickweave.functions.text import java_split
 from clickweave.functions.time import et_millis
+from clickweave.operators.joins import match_rules
 from clickweave.operators.ranking import rank_within
 from clickweave.plans.sinks import relay_click_messages
 from clickweave.plans.tables import parse_click_lines
 from clickweave.session import use_utc
-from clickweave.sources.tables import stream_table
+from clickweave.sources.tables import read_table, stream_table
 from clickweave.streaming.runner import (DEFAULT_TIMEOUT_S, append_to_folder,
                                          await_done, read_latest, upsert_batches)
 
@@ -478,3 +479,55 @@ def payment_reconcile_stream(spark: SparkSession, source: str, folder: str,
                      timeout_s=timeout_s)
     return spark.read.parquet(folder).select(
         "order_id", "outcome", "app_ts_ms", "provider_ts_ms")
+
+
+ACTION_PAIR_OUT = "user_name string, seq long, prev_action string, action string"
+ACTION_PAIR_STATE = "last_seq long, last_action string"
+
+
+def _pair_with_previous(key: tuple, batches: Iterator[pd.DataFrame],
+                        state: GroupState) -> Iterator[pd.DataFrame]:
+    """One user's new actions of a micro-batch, each with the action before
+    it; the user's last action is carried in state to the next batch.  A
+    seq at or below the last one seen is a re-delivery and is skipped."""
+    last_seq, last_action = state.get if state.exists else (None, None)
+    rows = pd.concat(list(batches), ignore_index=True) \
+        .drop_duplicates("seq").sort_values("seq")
+    if last_seq is not None:
+        rows = rows[rows["seq"] > last_seq]
+    if rows.empty:
+        return
+    prev = rows["action"].shift(1).astype(object)
+    prev.iloc[0] = last_action
+    state.update((int(rows["seq"].iloc[-1]), rows["action"].iloc[-1]))
+    yield pd.DataFrame({"user_name": key[0], "seq": rows["seq"].astype("int64").to_numpy(),
+                        "prev_action": prev.to_numpy(), "action": rows["action"].to_numpy()})
+
+
+def behavior_pattern_stream(spark: SparkSession, source: str, folder: str,
+                            checkpoint: str, files_per_trigger: int | None = None,
+                            timeout_s: int = DEFAULT_TIMEOUT_S) -> DataFrame:
+    """Users whose previous and current action equal the rule in force, as
+    actions arrive: ``user_name, seq, action1, action2``.
+
+    Keyed state holds each user's last action, so every new action leaves
+    its micro-batch paired with the one before it.  Each micro-batch then
+    joins its pairs with the rules as they stand when it runs, read from
+    ``source/action_rules.parquet``, so a rule that lands applies from the
+    next batch on.  Actions must arrive in seq order per user."""
+    acts = stream_table(spark, source, "action_log", files_per_trigger) \
+        .where(F.col("user_name").isNotNull()).select("seq", "user_name", "action")
+    pairs = acts.groupBy("user_name").applyInPandasWithState(
+        _pair_with_previous, ACTION_PAIR_OUT, ACTION_PAIR_STATE, "append",
+        GroupStateTimeout.NoTimeout)
+
+    def match(batch: DataFrame, batch_id: int) -> None:
+        rules = read_table(spark, source, "action_rules")
+        match_rules(batch, rules).write.mode("overwrite") \
+            .parquet(f"{folder}/batch={batch_id}")
+
+    query = (pairs.writeStream.outputMode("append").foreachBatch(match)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True)
+             .queryName("behavior_pattern").start())
+    await_done(query, timeout_s)
+    return spark.read.parquet(folder).select("user_name", "seq", "action1", "action2")

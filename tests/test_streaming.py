@@ -214,3 +214,15 @@ def test_reconcile_stream_gives_the_batch_outcomes(spark, odd):
                                         files_per_trigger=1)
     got = got.where((F.col("order_id") != "closing-order") | F.col("order_id").isNull())
     assert_same(got, con, payments.PAYMENT_RECONCILE_SQL)
+
+
+def test_pattern_stream_matches_batch(spark, odd):
+    base, con = odd
+    work = _scratch()
+    src = _land(spark, base, "action_log", "seq", os.path.join(work, "src"))
+    read_table(spark, base, "action_rules").write.parquet(table_path(src, "action_rules"))
+    assert con.execute(f"SELECT count(*) FROM ({payments.BEHAVIOR_PATTERN_MATCH_SQL})") \
+        .fetchone()[0] > 0
+    got = jobs.behavior_pattern_stream(spark, src, os.path.join(work, "out"),
+                                       os.path.join(work, "ckpt"), files_per_trigger=1)
+    assert_same(got, con, payments.BEHAVIOR_PATTERN_MATCH_SQL)
