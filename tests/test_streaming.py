@@ -226,3 +226,34 @@ def test_pattern_stream_matches_batch(spark, odd):
     got = jobs.behavior_pattern_stream(spark, src, os.path.join(work, "out"),
                                        os.path.join(work, "ckpt"), files_per_trigger=1)
     assert_same(got, con, payments.BEHAVIOR_PATTERN_MATCH_SQL)
+
+
+def test_reconcile_stream_keeps_orders_without_id_apart(spark):
+    # made-up payments: a match, a pair too far apart, a repeated app event,
+    # a provider-only order, an app row without a time, and rows without an
+    # order id on both sides that a join would never pair
+    app = [("m", "u1", "app", 10_000, 1), ("far", "u2", "app", 10_000, 2),
+           ("m", "u1", "app", 12_000, 3), (None, "u3", "app", 20_000, 4),
+           ("m", "u1", "app", 10_000, 5), ("t", "u4", "app", None, 6)]
+    prov = [("m", "app", "paid", 13_000, 1), ("far", "app", "paid", 40_000, 2),
+            (None, "app", "paid", 20_500, 3), ("p", "app", "paid", 30_000, 4)]
+    end = 10_000_000
+    work = _scratch()
+    src = os.path.join(work, "src")
+    for name, rows in (("app_payments", app), ("provider_payments", prov)):
+        schema = read_table(spark, data_dir("odd"), name).schema
+        for part in (rows[:3], rows[3:], [("closing-order", "app", "paid", end, 99)
+                                          if name == "provider_payments" else
+                                          ("closing-order", "nobody", "app", end, 99)]):
+            spark.createDataFrame(part, schema).coalesce(1).write.mode("append") \
+                .parquet(table_path(src, name))
+            time.sleep(0.05)
+    got = jobs.payment_reconcile_stream(spark, src, os.path.join(work, "out"),
+                                        os.path.join(work, "ckpt"), delay_ms=100_000,
+                                        files_per_trigger=1)
+    got = got.where((F.col("order_id") != "closing-order") | F.col("order_id").isNull())
+    rows = sorted((r.order_id or "", r.outcome, r.app_ts_ms, r.provider_ts_ms)
+                  for r in got.collect())
+    assert rows == [("", "app_only", 20_000, None), ("", "provider_only", None, 20_500),
+                    ("far", "app_only", 10_000, None), ("far", "provider_only", None, 40_000),
+                    ("m", "matched", 10_000, 13_000), ("p", "provider_only", None, 30_000)]
