@@ -1,12 +1,14 @@
 """Log probabilities of texts under a byte model and a word model.
 
-The byte model predicts by partial matching: the two bytes before a position
+The byte model predicts by partial matching: the five bytes before a position
 lead to a node of a context trie, with the counts of the bytes that followed
-there.  A byte that never followed is predicted from the shorter context after
-an escape, whose probability grows with the number of different bytes seen, and
-what the longer context had already ruled out is excluded there.  The trie has
-at most 65,536 nodes at its deepest level, so the model stays small however
-large the corpus is.
+there.  A byte that never followed is predicted from a context shorter by one
+after an escape, whose probability grows with the number of different bytes
+seen, and what the longer context has already ruled out is excluded there.
+
+The counts cover the whole corpus.  The trie has a fixed capacity: if the
+corpus has more contexts, those seen most often are kept, each with all its
+bytes, and shorter contexts stand in for the others.
 
 The word model counts every word of the corpus, and its table grows with the
 corpus.  Frequent words are looked up in each task; all others are joined.
@@ -28,105 +30,188 @@ from clickweave.session import checkpointed, ship_code
 
 #: Stands before the first and after the last byte of a text; UTF-8 never uses it.
 EDGE = 255
-#: Bytes scored at a time.
+#: Bytes of the longest context.
+DEPTH = 5
+#: Most runs of context and next byte that the trie holds.
+TRIE_CAPACITY = 3_000_000
+#: Bytes looked at at a time.
 PART = 1 << 20
-#: Different words or contexts that a task counts before it passes them on.
-HELD_KEYS = 300_000
+#: Different words that a task counts before it passes them on.
+HELD_WORDS = 300_000
 #: Frequent words that each task looks up by itself.
 FREQUENT_WORDS = 100_000
 
 
-def _steps(text: bytes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Context and next byte at every place of a text, its end included."""
-    whole = bytes((EDGE, EDGE)) + text + bytes((EDGE,))
-    for at in range(0, len(whole) - 2, PART):
-        b = np.frombuffer(whole[at:at + PART + 2], np.uint8).astype(np.int32)
-        yield b[:-2] << 8 | b[1:-1], b[2:]
+def _runs(text: bytes) -> Iterator[np.ndarray]:
+    """The longest context and the next byte, as one number, at every place of
+    a text, its end included."""
+    whole = bytes([EDGE] * DEPTH) + text + bytes([EDGE])
+    for at in range(0, len(whole) - DEPTH, PART):
+        b = np.frombuffer(whole[at:at + PART + DEPTH], np.uint8).astype(np.int64)
+        run = b[:-DEPTH]
+        for i in range(1, DEPTH + 1):
+            run = run << 8 | b[i:len(b) - DEPTH + i]
+        yield run
 
 
 def corpus_counts(docs: DataFrame) -> DataFrame:
-    """``word, context, n``: how often each word stands in ``text``, with the
-    empty word for the end of a text, and how often each run of three bytes
-    does, as one number in ``context``."""
+    """``word, run, n``: how often each word stands in ``text``, with the empty
+    word for the end of a text, and how often each run of bytes does, as one
+    number in ``run``."""
     ship_code()
     small_batches(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, runs, waiting = Counter(), (np.empty(0, np.int32), np.empty(0, np.int64)), []
-        size = 0
+        words, waiting, size = Counter(), [], 0
+        runs, times = np.empty(0, np.int64), np.empty(0, np.int64)
 
         def merged():
-            codes, counts = np.unique(np.concatenate(waiting), return_counts=True)
-            codes, place = np.unique(np.concatenate([runs[0], codes]), return_inverse=True)
-            return codes, np.bincount(place, np.concatenate([runs[1], counts])).astype(np.int64)
+            new, n = np.unique(np.concatenate(waiting), return_counts=True)
+            both, place = np.unique(np.concatenate([runs, new]), return_inverse=True)
+            return both, np.bincount(place, np.concatenate([times, n])).astype(np.int64)
 
-        def told_words():
-            return pa.RecordBatch.from_arrays(
-                [pa.array(list(words), pa.binary()), pa.nulls(len(words), pa.int32()), pa.array(list(words.values()), pa.int64())],
-                names=["word", "context", "n"])
+        def told(words, runs, n):
+            return pa.RecordBatch.from_arrays([words, runs, pa.array(n, pa.int64())], names=["word", "run", "n"])
 
         for batch in batches:
             for text in batch.column("text").to_pylist():
                 text = text.lower()
                 words.update(text.split())
                 words[b""] += 1
-                waiting += [context << 8 | b for context, b in _steps(text)]
+                waiting += _runs(text)
                 size += len(text)
-                if size > 4 * PART:
-                    runs, waiting, size = merged(), [], 0
-                if len(words) > HELD_KEYS:
-                    yield told_words()
+                if size > 2 * PART:
+                    runs, times = merged()
+                    waiting, size = [], 0
+                if len(words) > HELD_WORDS:
+                    yield told(pa.array(list(words), pa.binary()), pa.nulls(len(words), pa.int64()), list(words.values()))
                     words.clear()
         if waiting:
-            runs = merged()
-        yield told_words()
-        yield pa.RecordBatch.from_arrays(
-            [pa.nulls(len(runs[0]), pa.binary()), pa.array(runs[0], pa.int32()), pa.array(runs[1], pa.int64())],
-            names=["word", "context", "n"])
+            runs, times = merged()
+        yield told(pa.array(list(words), pa.binary()), pa.nulls(len(words), pa.int64()), list(words.values()))
+        yield told(pa.nulls(len(runs), pa.binary()), pa.array(runs), times)
+
+    counted = docs.select(F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text")) \
+        .mapInArrow(run, "word binary, run bigint, n bigint")
+    return counted.groupBy("word", "run").agg(F.sum("n").alias("n"))
+
+
+def trie_runs(counts: DataFrame, capacity: int = TRIE_CAPACITY) -> DataFrame:
+    """``depth, run, n``: the runs of every context length, of the most
+    frequent contexts that fit ``capacity``."""
+    depth = F.explode(F.sequence(F.lit(0), F.lit(DEPTH))).alias("depth")
+    runs = checkpointed(
+        counts.where("run is not null").select(depth, "run", "n")
+        .withColumn("run", F.expr("run & (shiftleft(1L, 8 * (depth + 1)) - 1)"))
+        .groupBy("depth", "run").agg(F.sum("n").alias("n")), "runs")
+    contexts = runs.groupBy("depth", F.shiftright("run", 8).alias("context")) \
+        .agg(F.sum("n").alias("total"), F.count("*").alias("kinds"))
+    # One row for each power of two that a context's count reaches.
+    sizes = contexts.groupBy(F.floor(F.log2("total")).alias("power")).agg(F.sum("kinds").alias("runs")) \
+        .orderBy(F.desc("power")).collect()
+    held, least = 0, 0
+    for size in sizes:
+        held += size["runs"]
+        if held > capacity:
+            least = size["power"] + 1
+            break
+    if not least:
+        return runs
+    kept = contexts.where(F.col("total") >= 2 ** least).select("depth", "context")
+    return runs.withColumn("context", F.shiftright("run", 8)).join(kept, ["depth", "context"]).select("depth", "run", "n")
+
 
-    told = docs.select(F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text")) \
-        .mapInArrow(run, "word binary, context int, n bigint")
-    return told.groupBy("word", "context").agg(F.sum("n").alias("n"))
+class Table:
+    """Values by number, looked up for whole arrays at once."""
+
+    def __init__(self, keys: np.ndarray, *values: np.ndarray):
+        self.bits = max(4, int(2 * len(keys)).bit_length())
+        self.keys = np.full(1 << self.bits, -1, np.int64)
+        slot, left = self._first(keys), np.arange(len(keys))
+        while len(left):
+            free = left[self.keys[slot[left]] == -1]
+            self.keys[slot[free]] = keys[free]
+            left = left[self.keys[slot[left]] != keys[left]]
+            slot[left] = (slot[left] + 1) & (len(self.keys) - 1)
+        self.values = [np.zeros(len(self.keys), np.float32) for _ in values]
+        for held, given in zip(self.values, values):
+            held[slot] = given
+
+    def _first(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.bits)).astype(np.int64)
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The slot of every key, and whether it is there."""
+        slot = self._first(keys)
+        held = self.keys[slot]
+        there = held == keys
+        left = np.flatnonzero(~there & (held != -1))
+        while len(left):
+            slot[left] = (slot[left] + 1) & (len(self.keys) - 1)
+            held = self.keys[slot[left]]
+            there[left] = held == keys[left]
+            left = left[(held != keys[left]) & (held != -1)]
+        return slot, there
 
 
 class ByteModel:
-    """Log10 probability of the next byte after any two bytes."""
-
-    def __init__(self, codes: np.ndarray, counts: np.ndarray):
-        contexts, row = np.unique(codes >> 8, return_inverse=True)
-        deep = np.zeros((len(contexts), 256))
-        np.add.at(deep, (row, codes & 255), counts)
-        middle = np.zeros((256, 256))
-        np.add.at(middle, contexts & 255, deep)
-        top = middle.sum(0)
-        none = np.zeros(256, bool)
-        # Per last byte, for contexts of two bytes that were never seen.
-        short = np.stack([self._after([middle[c], top], none) for c in range(256)])
-        rows = [self._after([d, middle[c & 255], top], none) for c, d in zip(contexts.tolist(), deep)]
-        self.table = np.log10(np.concatenate([short, np.array(rows).reshape(-1, 256)])).astype(np.float32).ravel()
-        self.row = np.arange(65536, dtype=np.int32) & 255
-        self.row[contexts] = 256 + np.arange(len(contexts))
-
-    @staticmethod
-    def _after(levels: list[np.ndarray], excluded: np.ndarray) -> np.ndarray:
-        """Probability of every byte, from the longest context to none."""
-        p, mass = np.zeros(256), 1.0
-        for counts in levels:
-            open_counts = np.where(excluded, 0, counts)
-            kinds = np.count_nonzero(open_counts)
-            if kinds:
-                total = open_counts.sum() + kinds
-                p += mass * open_counts / total
-                mass *= kinds / total
-                excluded = excluded | (counts > 0)
-        rest = ~excluded
-        return p + mass * rest / rest.sum() if rest.any() else p / p.sum()
+    """Log10 probabilities of bytes after their contexts."""
+
+    def __init__(self, depth: np.ndarray, run: np.ndarray, n: np.ndarray):
+        key = run | depth.astype(np.int64) << 56
+        order = np.argsort(key)
+        key, n = key[order], n[order].astype(float)
+        run, depth = key & ((1 << 56) - 1), key >> 56
+        owner = run >> 8 | depth << 56
+        contexts, place, kinds = np.unique(owner, return_inverse=True, return_counts=True)
+        total = np.bincount(place, n, len(contexts))
+        # What a context's bytes count for in the context shorter by one is excluded there.
+        shorter = lambda x, depth, size: x & ((1 << 8 * size) - 1) | (depth - 1) << 56
+        up = np.zeros(len(key))
+        for d in range(1, DEPTH + 1):
+            here = depth == d
+            up[here] = n[np.searchsorted(key, shorter(run[here], d, d))]
+        excluded = np.bincount(place, up, len(contexts))
+        below = np.zeros(len(contexts), np.int64)
+        for d in range(1, DEPTH + 1):
+            here = contexts >> 56 == d
+            below[here] = np.searchsorted(contexts, shorter(contexts[here], d, d - 1))
+        more_kinds = kinds[below] - kinds if len(below) else kinds
+        room = (total[below] - excluded if len(below) else total) + more_kinds
+        log = lambda x: np.log10(np.maximum(x, 1))
+        open_up = more_kinds > 0
+        whole = log(total + kinds)
+        self.runs = Table(key, log(n), log(n) - whole[place])
+        self.contexts = Table(contexts, log(kinds) - whole, np.where(open_up, -log(room), 0),
+                              np.where(open_up, log(more_kinds) - log(room), 0))
+        seen = int((depth == 0).sum())
+        self.unseen = -float(np.log10(max(1, 256 - seen)))
 
     def score(self, text: bytes) -> float:
-        return float(sum(self.table[(self.row[c] << 8) + b].sum(dtype=np.float64) for c, b in _steps(text)))
+        return sum(self._score(run) for run in _runs(text))
+
+    def _score(self, run: np.ndarray) -> float:
+        total = 0.0
+        escaped = np.zeros(len(run), bool)  # from a longer context, whose bytes are excluded now
+        share = np.zeros(len(run), np.float32)  # of a count of one, after that escape
+        again = np.zeros(len(run), np.float32)  # of another escape
+        for depth in range(DEPTH, -1, -1):
+            run = run & ((1 << 8 * (depth + 1)) - 1)
+            slot, there = self.runs.find(run | depth << 56)
+            found, far = slot[there], escaped[there]
+            total += float(np.where(far, self.runs.values[0][found] + share[there], self.runs.values[1][found]).sum(dtype=np.float64))
+            run, escaped, share, again = (x[~there] for x in (run, escaped, share, again))
+            if not len(run):
+                return total
+            slot, known = self.contexts.find(run >> 8 | depth << 56)
+            first, share, next_again = (np.where(known, v[slot], 0) for v in self.contexts.values)
+            total += float(np.where(escaped, again, first).sum(dtype=np.float64))
+            escaped, again = known, next_again
+        return total + len(run) * self.unseen
 
 
-def score_texts(docs: DataFrame, counts: DataFrame, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
+def score_texts(docs: DataFrame, counts: DataFrame, frequent_words: int = FREQUENT_WORDS,
+                trie_capacity: int = TRIE_CAPACITY) -> DataFrame:
     """``docs`` (``text`` and any columns to keep) with ``text`` replaced by
     the scores under ``counts``, the result of :func:`corpus_counts`.
 
@@ -142,9 +227,8 @@ def score_texts(docs: DataFrame, counts: DataFrame, frequent_words: int = FREQUE
     """
     words = counts.where("word is not null")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    # At most 2^24 rows: one for each run of three bytes.
-    runs = counts.where("context is not null").select("context", "n").toArrow()
-    model = ByteModel(runs["context"].to_numpy().astype(np.int64), runs["n"].to_numpy())
+    runs = trie_runs(counts, trie_capacity).toArrow()  # no more than the trie holds
+    model = ByteModel(*(runs[c].to_numpy() for c in ("depth", "run", "n")))
     top = words.orderBy(F.desc("n"), "word").limit(frequent_words).select("word", "n").toArrow()
     known = dict(zip(top["word"].to_pylist(), np.log10(top["n"].to_numpy() + 1.0).tolist()))
 

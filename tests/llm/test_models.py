@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clickweave.llm.common import fold
 from clickweave.llm.language import fit_languages, identify_languages, language_ids
-from clickweave.llm.language_model import ByteModel, _steps, corpus_counts, score_texts
+from clickweave.llm.language_model import DEPTH, ByteModel, corpus_counts, score_texts, trie_runs
 from clickweave.llm.quality import fit_quality, quality_scores, score_quality
 
 DOCS = "doc_id bigint, text string, lang string, score string"
@@ -63,18 +63,50 @@ def test_quality_of_odd_texts(spark):
         assert len(got) == len(ODD) and all(0 <= r.score <= 1 for r in got)
 
 
-def test_byte_model_gives_probabilities_with_exclusion():
-    text = b"abracadabra abracadabra"
-    codes, counts = np.unique(np.concatenate([c << 8 | b for c, b in _steps(text)]), return_counts=True)
-    model = ByteModel(codes.astype(np.int64), counts)
-    p = 10.0 ** model.table.reshape(-1, 256)
-    assert np.allclose(p.sum(1), 1, atol=1e-4)
-    after_ab = p[model.row[ord("a") << 8 | ord("b")]]
-    assert after_ab[ord("r")] == pytest.approx(4 / 5, rel=1e-4)
-    # After b only r was seen: it is excluded there, and the escape goes on to all bytes.
-    kinds = {x: n for x, n in Counter(text + b"\xff").items() if x != ord("r")}
-    assert after_ab[ord("a")] == pytest.approx(1 / 5 * kinds[ord("a")] / (sum(kinds.values()) + len(kinds)), rel=1e-4)
-    assert math.isfinite(model.score(bytes(range(255)) * 9000))
+def partial_matching(corpus, text, kept=lambda context: True):
+    """Log10 probability of ``text``, one byte at a time."""
+    follow = {}
+    for t in corpus:
+        t = b"\xff" * DEPTH + t + b"\xff"
+        for i in range(DEPTH, len(t)):
+            for d in range(DEPTH + 1):
+                follow.setdefault(t[i - d:i], Counter())[t[i]] += 1
+    follow = {c: n for c, n in follow.items() if kept(n.total())}
+    text, total = b"\xff" * DEPTH + text + b"\xff", 0.0
+    for i in range(DEPTH, len(text)):
+        excluded = set()
+        for d in range(DEPTH, -1, -1):
+            seen = follow.get(text[i - d:i], {})
+            left = {b: n for b, n in seen.items() if b not in excluded}
+            if text[i] in left:
+                total += math.log10(left[text[i]] / (sum(left.values()) + len(left)))
+                break
+            if left:
+                total += math.log10(len(left) / (sum(left.values()) + len(left)))
+            excluded |= set(seen)
+        else:
+            total -= math.log10(256 - len(excluded))
+    return total
+
+
+def test_byte_model_equals_partial_matching(spark):
+    rng = random.Random(2)
+    corpus = [" ".join(rng.choice(["the", "then", "there", "é", "on", "no"]) for _ in range(rng.randint(0, 40))).encode() for _ in range(30)]
+    counts = corpus_counts(spark.createDataFrame([(t.decode(),) for t in corpus], "text string"))
+    texts = corpus[:5] + [b"", b"the thorn", b"zebra zz", "漢字 then".encode(), bytes(range(128))]
+    for capacity, least in ((10**6, 0), (300, None)):
+        rows = trie_runs(counts, capacity).toArrow()
+        assert rows.num_rows <= capacity
+        if least is None:  # the smallest power of two that lets the contexts fit
+            totals = Counter()
+            for d, run, n in zip(*(rows[c].to_pylist() for c in ("depth", "run", "n"))):
+                totals[d, run >> 8] += n
+            least = 2 ** int(math.log2(min(totals.values())))
+            assert least > 1
+        model = ByteModel(*(rows[c].to_numpy() for c in ("depth", "run", "n")))
+        for text in texts:
+            assert model.score(text) == pytest.approx(partial_matching(corpus, text, lambda n: n >= least), rel=1e-4), text
+    assert ByteModel(*(np.empty(0, np.int64),) * 3).score(b"ab") == pytest.approx(-3 * math.log10(256))
 
 
 def test_word_scores_equal_brute_force(spark):
