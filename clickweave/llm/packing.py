@@ -11,6 +11,7 @@ move: each finds its place from its rank among the pieces of its length.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -26,8 +27,14 @@ from clickweave.session import checkpointed, ship_code
 
 CAPACITY = 2048
 END_ID = 0
-#: Words whose ids a task remembers at a time.
-CACHED_WORDS = 400_000
+#: Words whose ids a worker remembers at a time.
+CACHED_WORDS = 1_000_000
+
+#: A full stop or comma that follows another mark, and may form one token with it.
+#: The lower case of İ ends with a mark.
+AFTER_MARK = re.compile(r"(?:[^\w\s]|[_İ])[.,]\s")
+#: The same for bytes, where every character above ASCII counts as a mark.
+AFTER_MARK_BYTES = re.compile(AFTER_MARK.pattern.encode())
 
 #: Runs of equal lengths in one sequence: (length, how many).
 Fill = list[tuple[int, int]]
@@ -36,28 +43,43 @@ Fill = list[tuple[int, int]]
 class WordIds:
     """Token ids of texts, for tokenizers that drop white space and never join
     what it separates: every word is then tokenized once and looked up after
-    that."""
+    that.
+
+    ``shared`` holds the tokenizer's file and keeps what was learned, so it
+    serves all tasks that a worker runs."""
 
-    def __init__(self, tokenizer_file: str | bytes):
+    def __init__(self, shared: dict):
         from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_str(tokenizer_file.decode()) if isinstance(tokenizer_file, bytes) \
-            else Tokenizer.from_file(tokenizer_file)
-        self.ids: dict[bytes, bytes] = {}
+        if "tokenizer" not in shared:
+            shared["tokenizer"] = Tokenizer.from_str(shared["file"])
+            shared["ids"] = {}
+        self.tokenizer, self.ids = shared["tokenizer"], shared["ids"]
 
-    def _learn(self, words: list[bytes]) -> None:
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        for word, found in zip(words, encoded):
-            self.ids[word] = np.array(found.ids, "<u4").tobytes()
+    def _learn(self, words: list[str]) -> None:
+        """Tokenizes many words as one text and tells them apart by where
+        their tokens start."""
+        for at in range(0, len(words), 1000):
+            group = words[at:at + 1000]
+            found = self.tokenizer.encode(" ".join(group), add_special_tokens=False)
+            data = np.array(found.ids, "<u4").tobytes()
+            starts = np.cumsum([0] + [len(w) + 1 for w in group])
+            ends = np.searchsorted(np.fromiter((o[0] for o in found.offsets), np.int64, len(found.ids)), starts).tolist()
+            for word, first, last in zip(group, ends, ends[1:]):
+                self.ids[word.encode()] = data[4 * first:4 * last]
 
     def __call__(self, text: bytes) -> bytes:
+        if not AFTER_MARK_BYTES.search(text) or not AFTER_MARK.search(text.decode()):
+            # After a letter or digit, a closing full stop or comma is a token of its own.
+            text = text.replace(b", ", b" , ").replace(b". ", b" . ").replace(b".\n", b" .\n")
         words = text.split()
-        new = {w for w in words if w not in self.ids}
-        if new:
-            if len(self.ids) + len(new) > CACHED_WORDS:
+        found = list(map(self.ids.get, words))
+        if None in found:
+            if len(self.ids) > CACHED_WORDS:
                 self.ids.clear()
-                new = set(words)
-            self._learn(list(new))
-        return b"".join(map(self.ids.__getitem__, words))
+                found = [None] * len(words)
+            self._learn([w.decode() for w in {w for w, ids in zip(words, found) if ids is None}])
+            found = map(self.ids.__getitem__, words)
+        return b"".join(found)
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> DataFrame:
@@ -68,12 +90,13 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPAC
     ``capacity`` ids are cut."""
     ship_code()
     small_batches(docs.sparkSession)
-    with open(tokenizer_file, "rb") as f:
-        vocabulary = docs.sparkSession.sparkContext.broadcast(f.read())
+    with open(tokenizer_file, encoding="utf-8") as f:
+        # A worker keeps its copy of a broadcast value from task to task.
+        shared = docs.sparkSession.sparkContext.broadcast({"file": f.read()})
     names = ["piece", "start", "length", "ids_crc32", "nth", "task"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        word_ids = WordIds(vocabulary.value)
+        word_ids = WordIds(shared.value)
         end = np.array([END_ID], "<u4").tobytes()
         task = TaskContext.get().partitionId()
         seen = [0] * (capacity + 1)

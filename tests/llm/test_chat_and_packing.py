@@ -82,6 +82,9 @@ def test_packed_documents_round_trip(spark):
     tokenizer = Tokenizer.from_file(file)
     rng = random.Random(8)
     texts = [None, "", " \n ", "Hello, WORLD's  end x y <|endoftext|> <|EndOfText|> ΣΑΣ İ é", "word " * 9000, "x" * 3000]
+    # Made-up runs of letters and marks that join or stay apart.
+    signs = ["a", "b.", ",", ".", "»", "é", "\u0308", "_", "²", "'s", " ", "\n", "\x85", "!", "12", "ß", "<|", "<|endoftext|>", "İ", "Σ"]
+    texts += ["".join(rng.choice(signs) for _ in range(200)) for _ in range(200)]
     texts += [" ".join(rng.choice(["The", "quick,", "fox's", "é!!", "12th", "ß"]) for _ in range(rng.randint(1, 700))) for _ in range(200)]
     rows = [(i, t, 5) for i, t in enumerate(texts)] + [(None, "no id", 5), (6, texts[6], 5)]
     got = pack_documents(spark.createDataFrame(rows, "doc_id bigint, text string, length int").repartition(7), file).collect()
