@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MILLIS_PER_400_YEARS = 146_097 * 86_400_000
+
 
 def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -64,7 +66,14 @@ def format_event_time(ts_ms: str | Column) -> Column:
     """UTC ``yyyy-MM-dd HH:mm:ss.f``: the fraction keeps its significant
     digits, at least one (1500 ms -> ``...01.5``, 1000 ms -> ``...01.0``)."""
     t = col_of(ts_ms)
-    base = F.date_format(et_millis(t), "yyyy-MM-dd HH:mm:ss")
+    # The calendar repeats every 400 years, so times outside the years 1 to
+    # 9999 are formatted from a time inside them.
+    common = t.between(-62_135_596_800_000, 253_402_300_799_999)
+    near = F.when(common, t).otherwise(F.pmod(t, F.lit(MILLIS_PER_400_YEARS)))
+    cycles = F.floor(t.cast("decimal(38,0)") / MILLIS_PER_400_YEARS)
+    year = F.when(common, F.date_format(et_millis(near), "yyyy")) \
+        .otherwise((F.year(et_millis(near)) + cycles * 400).cast("long").cast("string"))
+    base = F.concat(year, F.date_format(et_millis(near), "-MM-dd HH:mm:ss"))
     millis = F.format_string("%03d", F.pmod(t, F.lit(1000)))
     frac = F.regexp_replace(millis, "0+$", "")
     frac = F.when(frac == "", F.lit("0")).otherwise(frac)

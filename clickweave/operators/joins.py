@@ -128,7 +128,7 @@ def match_rules(pairs: DataFrame, rules: DataFrame, key: str = "user_name",
     r = broadcast_if_small(ranged)
     cond = [pairs[prev] == r["action1"], pairs[action] == r["action2"],
             pairs[order] > r["rule_seq"],
-            r["__next"].isNull() | (pairs[order] < r["__next"])]
+            r["__next"].isNull() | (pairs[order] <= r["__next"])]
     return pairs.join(r, cond, "inner").select(key, order, "action1", "action2")
 
 

@@ -28,22 +28,46 @@ _BLOCK = "__block"
 _AGG = {"sum": F.sum, "max": F.max, "min": F.min}
 
 
+#: Ranges of the order column that hold about equally many rows each.
+QUANTILES = 128
+
+
+def _range_of(column: str, starts: list[int], first: int = 0) -> str:
+    """SQL for the number of the range that a value lies in, by bisection."""
+    if len(starts) == 1:
+        return str(first)
+    half = len(starts) // 2
+    return (f"if({column} < {starts[half]}L, {_range_of(column, starts[:half], first)}, "
+            f"{_range_of(column, starts[half:], first + half)})")
+
+
 def block_of(df: DataFrame, order_col: str,
              rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> Column | None:
-    """Block id of each row: equal-width ranges of ``order_col``.
-
-    One aggregate over the order column (count, min, max) sizes the blocks.
-    ``None`` means one block: the scans then skip the carry step.
-    The column must be integral and non-null.
+    """Block id of each row: ranges of ``order_col`` with about
+    ``rows_per_block`` rows each, never decreasing along it.
+
+    One aggregate over the order column counts the rows and finds its
+    quantiles, so stray values do not widen the blocks of the others.  Tables
+    of more than ``QUANTILES`` blocks cut each range between two quantiles into
+    parts of equal width.  ``None`` means one block: the scans then skip the
+    carry step.  The column must be integral and non-null.
     """
-    n, lo, hi = df.agg(F.count(F.lit(1)), F.min(order_col), F.max(order_col)).first()
-    if not n or lo is None:
-        return None
-    n_blocks = max(1, -(-n // max(1, rows_per_block)))
-    if n_blocks == 1:
+    shares = F.array(*[F.lit(i / QUANTILES) for i in range(QUANTILES + 1)])
+    n, cuts = df.agg(F.count(F.lit(1)), F.percentile_approx(order_col, shares, F.lit(100 * QUANTILES))).first()
+    n_blocks = -(-n // max(1, rows_per_block))
+    if n_blocks <= 1 or not cuts:
         return None
-    width = (hi - lo) // n_blocks + 1
-    return F.expr(f"(`{order_col}` - ({lo}L)) div ({width}L)")
+    step = max(1, QUANTILES // n_blocks)
+    starts = sorted(set(cuts[:-1:step]))
+    parts = max(1, -(-n_blocks // QUANTILES))
+    number = _range_of(f"`{order_col}`", starts)
+    if parts == 1:
+        return F.expr(number).cast("long")
+    ends = [*starts[1:], cuts[-1] + 1]
+    pick = lambda values: F.element_at(F.array(*map(F.lit, values)), F.expr(number) + 1)
+    width = [max(1, -(-(end - start) // parts)) for start, end in zip(starts, ends)]
+    inside = F.call_function("div", F.col(order_col) - pick(starts), pick(width))
+    return F.expr(number) * parts + F.least(F.greatest(inside, F.lit(0)), F.lit(parts - 1))
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame:

@@ -330,6 +330,6 @@ p AS (SELECT seq, user_name, action, lag(action) OVER (PARTITION BY user_name OR
 r AS (SELECT rule_seq, action1, action2, lead(rule_seq) OVER (ORDER BY rule_seq) AS nxt
       FROM action_rules)
 SELECT p.user_name, p.seq, r.action1, r.action2
-FROM p JOIN r ON p.seq > r.rule_seq AND (r.nxt IS NULL OR p.seq < r.nxt)
+FROM p JOIN r ON p.seq > r.rule_seq AND (r.nxt IS NULL OR p.seq <= r.nxt)
 WHERE p.prev = r.action1 AND p.action = r.action2
 """

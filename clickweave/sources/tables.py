@@ -20,8 +20,7 @@ def stream_table(spark: SparkSession, base: str, name: str,
                  files_per_trigger: int | None = None) -> DataFrame:
     """One raw feed as a streaming DataFrame over the files of its folder.
 
-    ``base/name.parquet`` may be a single file or a folder that new files
-    land in; each micro-batch takes at most ``files_per_trigger`` files.
+    ``base/name.parquet`` is a folder that new files land in; each micro-batch takes at most ``files_per_trigger`` files.
     """
     reader = spark.readStream.schema(schemas.TABLES[name])
     if files_per_trigger:
@@ -29,26 +28,19 @@ def stream_table(spark: SparkSession, base: str, name: str,
     return reader.parquet(table_path(base, name))
 
 
-def distinct_records(df: DataFrame, identity: str | list[str]) -> DataFrame:
-    """Drop re-deliveries: rows equal in ``identity`` are copies of one record.
-
-    A batch plan aggregates on the identity with map-side combining, so the
-    shuffle carries each record about once however often it was delivered.
-    """
-    cols = [identity] if isinstance(identity, str) else list(identity)
-    return df.dropDuplicates(cols)
-
-
 def _distinct(spark: SparkSession, base: str, name: str,
               cols: list[str] | None) -> DataFrame:
     """``name`` with one row per record, reading only ``cols`` (plus the
-    identity column) so the scan and the de-duplicating shuffle stay narrow."""
+    identity column) so the scan and the de-duplicating shuffle stay narrow.
+
+    Re-deliveries are equal in all columns.  Comparing whole rows lets Spark
+    aggregate by hash, without a sort, and push filters into the scan."""
     identity = schemas.IDENTITY[name]
     df = read_table(spark, base, name)
     if cols:
         keep = [identity] + [c for c in cols if c != identity]
         df = df.select(*keep)
-    return distinct_records(df, identity)
+    return df.distinct()
 
 
 def clicks(spark: SparkSession, base: str, cols: list[str] | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ Re-deliveries of a click are identical rows, so they are dropped on
 state of a record is evicted once the watermark passes it, and state stays
 bounded however long the stream runs.  Window state is evicted the same
 way.  ``delay_ms`` is how far behind the newest event time a click may
-arrive and still count; with a delay that covers the input's disorder, the
+arrive and still count, so every job asks its caller for it; with a delay that covers the input's disorder, the
 final rows equal those of the batch job of the same name.
 """
 
@@ -62,9 +62,9 @@ def _window_counts(clicks: DataFrame, key: str, size: int) -> DataFrame:
 
 def url_view_count_stream(spark: SparkSession, source: str, folder: str,
                           checkpoint: str, size: int = 10_000,
-                          delay_ms: int = 60_000,
+                          *, delay_ms: int,
                           files_per_trigger: int | None = None,
-                          timeout_s: int = DEFAULT_TIMEOUT_S) -> DataFrame:
+                          timeout_s: int | None = DEFAULT_TIMEOUT_S) -> DataFrame:
     """Views per url and tumbling window, kept up to date: each micro-batch
     writes the windows it changed, and the result holds each window's
     newest count: ``url, cnt, window_start_ms, window_end_ms``."""
@@ -77,9 +77,9 @@ def url_view_count_stream(spark: SparkSession, source: str, folder: str,
 
 def closed_window_counts_stream(spark: SparkSession, source: str, folder: str,
                                 checkpoint: str, size: int = 10_000,
-                                delay_ms: int = 60_000,
+                                *, delay_ms: int,
                                 files_per_trigger: int | None = None,
-                                timeout_s: int = DEFAULT_TIMEOUT_S) -> DataFrame:
+                                timeout_s: int | None = DEFAULT_TIMEOUT_S) -> DataFrame:
     """Views per url and tumbling window, each emitted once, when the
     watermark passes the window's end (the event-time timer of the window
     fires): ``url, cnt, window_start_ms, window_end_ms``.
@@ -94,7 +94,7 @@ def closed_window_counts_stream(spark: SparkSession, source: str, folder: str,
 
 def word_count_stream(spark: SparkSession, source: str, folder: str,
                       checkpoint: str, files_per_trigger: int | None = None,
-                      timeout_s: int = DEFAULT_TIMEOUT_S) -> DataFrame:
+                      timeout_s: int | None = DEFAULT_TIMEOUT_S) -> DataFrame:
     """Occurrences of every word over the text lines that have arrived,
     updated per micro-batch: ``word, cnt``.  Lines split at single spaces,
     Java style, as in the batch word count."""
@@ -129,7 +129,7 @@ def _count_so_far(key: tuple, batches: Iterator[pd.DataFrame],
 
 def running_count_stream(spark: SparkSession, source: str, folder: str,
                          checkpoint: str, files_per_trigger: int | None = None,
-                         timeout_s: int = DEFAULT_TIMEOUT_S) -> DataFrame:
+                         timeout_s: int | None = DEFAULT_TIMEOUT_S) -> DataFrame:
     """Per click, its user's click count so far, kept in keyed state across
     micro-batches: ``seq, user_name, cnt``.
 
@@ -147,23 +147,30 @@ def running_count_stream(spark: SparkSession, source: str, folder: str,
 
 
 def click_archive_stream(spark: SparkSession, source: str, folder: str,
-                         checkpoint: str, delay_ms: int = 60_000,
+                         checkpoint: str, arrival_delay_ms: int = 86_400_000,
                          files_per_trigger: int | None = None,
-                         timeout_s: int = DEFAULT_TIMEOUT_S) -> DataFrame:
+                         timeout_s: int | None = DEFAULT_TIMEOUT_S) -> DataFrame:
     """Distinct clicks appended to Parquet files exactly once: ``seq,
     user_name, url, ts_ms``.  The file sink commits each micro-batch in
     its log together with the source offsets, so a run that fails or is
     stopped and started again with the same checkpoint neither loses nor
-    repeats a click."""
-    clicks = timed_click_stream(spark, source, delay_ms, files_per_trigger) \
-        .select("seq", "user_name", "url", "ts_ms")
+    repeats a click.
+
+    Re-deliveries are recognised by arrival time, which every click has and
+    which rises with ``seq``.  So clicks with a late event time, or none, are
+    archived like any other.  ``arrival_delay_ms`` is how far behind the newest
+    arrival a file may bring clicks."""
+    use_utc(spark)
+    clicks = stream_table(spark, source, "click_log", files_per_trigger) \
+        .withWatermark("ingest_ts", f"{int(arrival_delay_ms)} milliseconds") \
+        .dropDuplicates(["seq", "ingest_ts"]).select("seq", "user_name", "url", "ts_ms")
     append_to_folder(clicks, folder, checkpoint, name="click_archive", timeout_s=timeout_s)
     return spark.read.parquet(folder).select("seq", "user_name", "url", "ts_ms")
 
 
 def relay_lines_stream(spark: SparkSession, source: str, folder: str,
                        checkpoint: str, files_per_trigger: int | None = None,
-                       timeout_s: int = DEFAULT_TIMEOUT_S) -> DataFrame:
+                       timeout_s: int | None = DEFAULT_TIMEOUT_S) -> DataFrame:
     """Raw click text lines as they land, relayed as formatted click
     messages into Parquet files: ``line_id, value``; bad lines are
     dropped."""
@@ -177,7 +184,7 @@ def relay_lines_stream(spark: SparkSession, source: str, folder: str,
 
 def kafka_relay(spark: SparkSession, servers: str, source_topic: str,
                 sink_topic: str, checkpoint: str,
-                timeout_s: int = DEFAULT_TIMEOUT_S):
+                timeout_s: int | None = DEFAULT_TIMEOUT_S):
     """Relay raw click messages from one Kafka topic to another, formatted
     as click messages; bad messages are dropped.  Needs Spark's Kafka
     connector on the classpath.  The message offset stands in for the line
@@ -189,7 +196,7 @@ def kafka_relay(spark: SparkSession, servers: str, source_topic: str,
                 .option("startingOffsets", "earliest").load()
                 .select(F.col("offset").alias("line_id"), "key",
                         F.col("value").cast("string").alias("value")))
-    relayed = relay_click_messages(messages).select("key", "value")
+    relayed = relay_click_messages(messages).select("value")
     query = (relayed.writeStream.format("kafka")
              .option("kafka.bootstrap.servers", servers)
              .option("topic", sink_topic)
@@ -213,9 +220,9 @@ def timed_order_stream(spark: SparkSession, source: str, delay_ms: int,
 
 def interval_join_stream(spark: SparkSession, source: str, folder: str,
                          checkpoint: str, lower: int = -5000, upper: int = 10_000,
-                         delay_ms: int = 60_000,
+                         *, delay_ms: int,
                          files_per_trigger: int | None = None,
-                         timeout_s: int = DEFAULT_TIMEOUT_S) -> DataFrame:
+                         timeout_s: int | None = DEFAULT_TIMEOUT_S) -> DataFrame:
     """Each app payment with the same user's clicks from ``lower`` to
     ``upper`` ms around it, both bounds inclusive, as a stream-stream inner
     join: ``order_id, click_seq, user_name, order_ts_ms, click_ts_ms, url``.
@@ -243,9 +250,9 @@ def interval_join_stream(spark: SparkSession, source: str, folder: str,
 
 
 def window_join_stream(spark: SparkSession, source: str, folder: str,
-                       checkpoint: str, size: int = 5000, delay_ms: int = 60_000,
+                       checkpoint: str, size: int = 5000, *, delay_ms: int,
                        files_per_trigger: int | None = None,
-                       timeout_s: int = DEFAULT_TIMEOUT_S) -> DataFrame:
+                       timeout_s: int | None = DEFAULT_TIMEOUT_S) -> DataFrame:
     """Clicks and app payments of the same user in the same tumbling window,
     as a stream-stream inner join on user and window: ``user_name,
     window_start_ms, click_seq, click_ts_ms, order_id, order_ts_ms``.
@@ -270,9 +277,9 @@ def window_join_stream(spark: SparkSession, source: str, folder: str,
 
 
 def session_count_stream(spark: SparkSession, source: str, folder: str,
-                         checkpoint: str, gap: int = 10, delay_ms: int = 60_000,
+                         checkpoint: str, gap: int = 10, *, delay_ms: int,
                          files_per_trigger: int | None = None,
-                         timeout_s: int = DEFAULT_TIMEOUT_S) -> DataFrame:
+                         timeout_s: int | None = DEFAULT_TIMEOUT_S) -> DataFrame:
     """Clicks per user session, a session closing after more than ``gap`` ms
     without a click: ``user_name, session_start_ms, session_end_ms, cnt``.
 
@@ -294,9 +301,9 @@ def session_count_stream(spark: SparkSession, source: str, folder: str,
 
 def sliding_top_urls_stream(spark: SparkSession, source: str, folder: str,
                             checkpoint: str, n: int = 1, size: int = 10_000,
-                            slide: int = 5_000, delay_ms: int = 60_000,
+                            slide: int = 5_000, *, delay_ms: int,
                             files_per_trigger: int | None = None,
-                            timeout_s: int = DEFAULT_TIMEOUT_S) -> DataFrame:
+                            timeout_s: int | None = DEFAULT_TIMEOUT_S) -> DataFrame:
     """The ``n`` most viewed urls of each sliding window, ranked once the
     window has closed: ``window_start_ms, window_end_ms, rn, url, cnt``.
 
@@ -327,7 +334,7 @@ def sliding_top_urls_stream(spark: SparkSession, source: str, folder: str,
 
 def history_join_stream(spark: SparkSession, source: str, folder: str,
                         checkpoint: str, files_per_trigger: int | None = None,
-                        timeout_s: int = DEFAULT_TIMEOUT_S) -> DataFrame:
+                        timeout_s: int | None = DEFAULT_TIMEOUT_S) -> DataFrame:
     """Every app payment paired with every provider notice of its order,
     whatever their times, as a stream-stream inner join: ``order_id,
     app_seq, provider_seq, app_ts_ms, provider_ts_ms, status``.
@@ -353,25 +360,27 @@ def history_join_stream(spark: SparkSession, source: str, folder: str,
 
 
 def union_click_streams(spark: SparkSession, source: str, folder: str,
-                        checkpoint: str, delay_ms: int = 60_000,
+                        checkpoint: str, click_delay_ms: int = 2_000,
+                        line_delay_ms: int = 5_000,
                         files_per_trigger: int | None = None,
-                        timeout_s: int = DEFAULT_TIMEOUT_S) -> DataFrame:
+                        timeout_s: int | None = DEFAULT_TIMEOUT_S) -> DataFrame:
     """The click table and the parsed text feed as one stream, duplicates
     between them kept: ``source, id, user_name, url, ts_ms``.
 
-    Each input declares a watermark ``delay_ms`` behind its event time; the
+    Each input declares a watermark behind its own event time; the
     union's watermark, which later windows would use, is the smaller of the
     two (Spark's default ``min`` policy), so the slower feed holds it back.
     Re-deliveries within the click table are dropped on ``seq``, and since
-    clicks without a time are kept, that state is not evicted by time."""
-    delay = f"{int(delay_ms)} milliseconds"
+    clicks without a time are kept, that state is not evicted by time.  They
+    are dropped before the watermark is declared, so no click is late."""
     a = (stream_table(spark, source, "click_log", files_per_trigger)
-         .withColumn("et", et_millis("ts_ms")).withWatermark("et", delay)
          .dropDuplicates(["seq"])
+         .withColumn("et", et_millis("ts_ms")).withWatermark("et", f"{int(click_delay_ms)} milliseconds")
          .select(F.lit("click_log").alias("source"), F.col("seq").alias("id"),
                  "user_name", "url", "ts_ms"))
     lines = parse_click_lines(stream_table(spark, source, "click_lines", files_per_trigger))
-    b = (lines.where("ok").withColumn("et", et_millis("ts_ms")).withWatermark("et", delay)
+    b = (lines.where("ok").withColumn("et", et_millis("ts_ms"))
+         .withWatermark("et", f"{int(line_delay_ms)} milliseconds")
          .select(F.lit("click_lines").alias("source"), F.col("line_id").alias("id"),
                  "user_name", "url", "ts_ms"))
     append_to_folder(a.unionByName(b), folder, checkpoint, name="union_streams",
@@ -447,9 +456,9 @@ def _reconcile_order(app_wait: int, provider_wait: int):
 
 def payment_reconcile_stream(spark: SparkSession, source: str, folder: str,
                              checkpoint: str, app_wait: int = 5000,
-                             provider_wait: int = 0, delay_ms: int = 60_000,
+                             provider_wait: int = 0, *, delay_ms: int,
                              files_per_trigger: int | None = None,
-                             timeout_s: int = DEFAULT_TIMEOUT_S) -> DataFrame:
+                             timeout_s: int | None = DEFAULT_TIMEOUT_S) -> DataFrame:
     """App payments reconciled with provider notices per order as they
     arrive: ``order_id, outcome, app_ts_ms, provider_ts_ms``, with the
     outcomes of the batch :func:`clickweave.plans.payments.payment_reconcile`.
@@ -506,7 +515,7 @@ def _pair_with_previous(key: tuple, batches: Iterator[pd.DataFrame],
 
 def behavior_pattern_stream(spark: SparkSession, source: str, folder: str,
                             checkpoint: str, files_per_trigger: int | None = None,
-                            timeout_s: int = DEFAULT_TIMEOUT_S) -> DataFrame:
+                            timeout_s: int | None = DEFAULT_TIMEOUT_S) -> DataFrame:
     """Users whose previous and current action equal the rule in force, as
     actions arrive: ``user_name, seq, action1, action2``.
 

@@ -23,15 +23,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-#: Longest a bounded run may take before it is stopped and reported.
-DEFAULT_TIMEOUT_S = 1800
+#: Longest a run may take before it is stopped and reported; none by default,
+#: as a large backlog takes as long as it takes.
+DEFAULT_TIMEOUT_S: int | None = None
 
 
-def await_done(query: StreamingQuery, timeout_s: int = DEFAULT_TIMEOUT_S) -> StreamingQuery:
+def await_done(query: StreamingQuery, timeout_s: int | None = DEFAULT_TIMEOUT_S) -> StreamingQuery:
     """Wait for an ``availableNow`` query to stop; raise its error, or a
     timeout error after stopping it."""
-    finished = query.awaitTermination(timeout_s)
-    if not finished:
+    finished = query.awaitTermination(timeout_s)  # None without a limit
+    if finished is False:
         query.stop()
         raise TimeoutError(f"stream {query.name or query.id} still running after {timeout_s}s")
     if query.exception() is not None:
@@ -41,7 +42,7 @@ def await_done(query: StreamingQuery, timeout_s: int = DEFAULT_TIMEOUT_S) -> Str
 
 def append_to_folder(stream: DataFrame, folder: str, checkpoint: str,
                      name: str | None = None, partition_by: list[str] | None = None,
-                     timeout_s: int = DEFAULT_TIMEOUT_S) -> StreamingQuery:
+                     timeout_s: int | None = DEFAULT_TIMEOUT_S) -> StreamingQuery:
     """Run ``stream`` in append mode over the available input into Parquet
     files under ``folder``, exactly once per row."""
     writer = (stream.writeStream.format("parquet").outputMode("append")
@@ -56,7 +57,7 @@ def append_to_folder(stream: DataFrame, folder: str, checkpoint: str,
 
 def upsert_batches(stream: DataFrame, folder: str, checkpoint: str,
                    name: str | None = None,
-                   timeout_s: int = DEFAULT_TIMEOUT_S) -> StreamingQuery:
+                   timeout_s: int | None = DEFAULT_TIMEOUT_S) -> StreamingQuery:
     """Run ``stream`` in update mode over the available input; micro-batch
     ``b``'s changed rows go to ``folder/batch=b``.  Overwriting that folder
     makes a replayed batch idempotent."""

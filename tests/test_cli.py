@@ -22,3 +22,17 @@ def test_main_writes_the_job_result(spark, tmp_path):
     got = pq.read_table(out)
     assert got.schema.names == expected.columns
     assert got.num_rows == expected.count()
+
+
+def test_main_passes_parameters_and_runs_stream_jobs(spark, tmp_path):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    main(["windowed.url_view_count", tables, str(tmp_path / "batch"), "--param", "size=3600000"])
+    landing = str(tmp_path / "landing")
+    spark.read.parquet(f"{tables}/click_log.parquet").write.parquet(f"{landing}/click_log.parquet")
+    main(["streaming.url_view_count_stream", landing, str(tmp_path / "stream"), "--checkpoint", str(tmp_path / "at"),
+          "--param", "size=3600000", "--param", "delay_ms=864000000"])
+    batch, stream = (spark.read.parquet(str(tmp_path / x)) for x in ("batch", "stream"))
+    columns = ["url", "window_start_ms", "cnt"]
+    assert batch.count() > 0 and batch.select(columns).exceptAll(stream.select(columns)).isEmpty()
+    with pytest.raises(SystemExit):
+        main(["streaming.url_view_count_stream", tables, str(tmp_path / "x")])

@@ -57,10 +57,8 @@ def test_click_line_parse_edges(spark):
     df = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")
     got = {r.line_id: (r.user_name, r.url, r.ts_ms) for r in
            parse_click_lines(df).where("ok").collect()}
-    assert got == {0: ("u", "/x", 12), 3: ("u", "/x", -7), 6: ("", "", 5),
-                   8: ("\"b\"", "/x", None)} or got == {0: ("u", "/x", 12), 3: ("u", "/x", -7),
-                                                       6: ("", "", 5)}
-    assert trim_controls(F.lit("\t a \x01")) is not None
+    assert got == {0: ("u", "/x", 12), 3: ("u", "/x", -7), 6: ("", "", 5)}
+    assert spark.range(1).select(trim_controls(F.lit("\t a \x01"))).first()[0] == "a"
 
 
 def test_csv_parse_matches_python_csv(spark):

@@ -98,14 +98,12 @@ def test_archive_restart_neither_loses_nor_repeats(spark, odd):
     base, con = odd
     work = _scratch()
     src, out, ckpt = (os.path.join(work, p) for p in ("src", "out", "ckpt"))
-    delay = _disorder(con) + 1
     _land(spark, base, "click_log", "seq", src, parts=range(2))
-    first = jobs.click_archive_stream(spark, src, out, ckpt, delay_ms=delay).count()
+    first = jobs.click_archive_stream(spark, src, out, ckpt, files_per_trigger=1).count()
     assert first > 0
     _land(spark, base, "click_log", "seq", src, parts=range(2, PARTS))
-    got = jobs.click_archive_stream(spark, src, out, ckpt, delay_ms=delay)
-    assert_same(got, con, "SELECT DISTINCT seq, user_name, url, ts_ms FROM click_log "
-                          "WHERE ts_ms IS NOT NULL")
+    got = jobs.click_archive_stream(spark, src, out, ckpt, files_per_trigger=1)
+    assert_same(got, con, "SELECT DISTINCT seq, user_name, url, ts_ms FROM click_log")
 
 
 def test_relay_stream_matches_batch_relay(spark, odd):
