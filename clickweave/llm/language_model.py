@@ -97,8 +97,10 @@ def corpus_counts(docs: DataFrame) -> DataFrame:
 
 
 def trie_runs(counts: DataFrame, capacity: int = TRIE_CAPACITY) -> DataFrame:
-    """``depth, run, n``: the runs of every context length, of the most
-    frequent contexts that fit ``capacity``."""
+    """``key, n``: the runs of every context length, of the most frequent
+    contexts that fit ``capacity``.  ``key`` is a run with the length of its
+    context above bit 56."""
+    key = F.expr("run | shiftleft(cast(depth as bigint), 56)").alias("key")
     depth = F.explode(F.sequence(F.lit(0), F.lit(DEPTH))).alias("depth")
     runs = checkpointed(
         counts.where("run is not null").select(depth, "run", "n")
@@ -116,9 +118,9 @@ def trie_runs(counts: DataFrame, capacity: int = TRIE_CAPACITY) -> DataFrame:
             least = size["power"] + 1
             break
     if not least:
-        return runs
+        return runs.select(key, "n")
     kept = contexts.where(F.col("total") >= 2 ** least).select("depth", "context")
-    return runs.withColumn("context", F.shiftright("run", 8)).join(kept, ["depth", "context"]).select("depth", "run", "n")
+    return runs.withColumn("context", F.shiftright("run", 8)).join(kept, ["depth", "context"]).select(key, "n")
 
 
 class Table:
@@ -154,37 +156,42 @@ class Table:
         return slot, there
 
 
+def _owner(key: np.ndarray) -> np.ndarray:
+    """The context of a run, with the run's depth above bit 56."""
+    return (key & ((1 << 56) - 1)) >> 8 | key >> 56 << 56
+
+
 class ByteModel:
     """Log10 probabilities of bytes after their contexts."""
 
-    def __init__(self, depth: np.ndarray, run: np.ndarray, n: np.ndarray):
-        key = run | depth.astype(np.int64) << 56
+    def __init__(self, key: np.ndarray, n: np.ndarray):
+        """Takes the columns of :func:`trie_runs`."""
         order = np.argsort(key)
         key, n = key[order], n[order].astype(float)
-        run, depth = key & ((1 << 56) - 1), key >> 56
-        owner = run >> 8 | depth << 56
-        contexts, place, kinds = np.unique(owner, return_inverse=True, return_counts=True)
-        total = np.bincount(place, n, len(contexts))
+        # Runs of one context stand together, so contexts come out sorted too.
+        first = _owner(key[:-1]) != _owner(key[1:])
+        starts = np.concatenate(([0], np.flatnonzero(first) + 1)) if len(key) else np.empty(0, np.int64)
+        contexts, kinds = _owner(key[starts]), np.diff(np.append(starts, len(key)))
+        total = np.add.reduceat(n, starts) if len(key) else n
         # What a context's bytes count for in the context shorter by one is excluded there.
-        shorter = lambda x, depth, size: x & ((1 << 8 * size) - 1) | (depth - 1) << 56
         up = np.zeros(len(key))
-        for d in range(1, DEPTH + 1):
-            here = depth == d
-            up[here] = n[np.searchsorted(key, shorter(run[here], d, d))]
-        excluded = np.bincount(place, up, len(contexts))
         below = np.zeros(len(contexts), np.int64)
         for d in range(1, DEPTH + 1):
-            here = contexts >> 56 == d
-            below[here] = np.searchsorted(contexts, shorter(contexts[here], d, d - 1))
-        more_kinds = kinds[below] - kinds if len(below) else kinds
-        room = (total[below] - excluded if len(below) else total) + more_kinds
+            low, high = np.searchsorted(key, [d << 56, d + 1 << 56])
+            up[low:high] = n[np.searchsorted(key, key[low:high] & ((1 << 8 * d) - 1) | d - 1 << 56)]
+            low, high = np.searchsorted(contexts, [d << 56, d + 1 << 56])
+            below[low:high] = np.searchsorted(contexts, contexts[low:high] & ((1 << 8 * (d - 1)) - 1) | d - 1 << 56)
+        excluded = np.add.reduceat(up, starts) if len(key) else up
+        more_kinds = kinds[below] - kinds
+        room = total[below] - excluded + more_kinds
         log = lambda x: np.log10(np.maximum(x, 1))
         open_up = more_kinds > 0
         whole = log(total + kinds)
-        self.runs = Table(key, log(n), log(n) - whole[place])
+        n = log(n)
+        self.runs = Table(key, n, n - np.repeat(whole, kinds))
         self.contexts = Table(contexts, log(kinds) - whole, np.where(open_up, -log(room), 0),
                               np.where(open_up, log(more_kinds) - log(room), 0))
-        seen = int((depth == 0).sum())
+        seen = int(np.searchsorted(key, 1 << 56))
         self.unseen = -float(np.log10(max(1, 256 - seen)))
 
     def score(self, text: bytes) -> float:
@@ -227,12 +234,18 @@ def score_texts(docs: DataFrame, counts: DataFrame, frequent_words: int = FREQUE
     """
     words = counts.where("word is not null")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    runs = trie_runs(counts, trie_capacity).toArrow()  # no more than the trie holds
-    model = ByteModel(*(runs[c].to_numpy() for c in ("depth", "run", "n")))
+    # No more than the trie holds.  Each worker builds its model from these counts once.
+    runs = trie_runs(counts, trie_capacity).toArrow()
+    shared = docs.sparkSession.sparkContext.broadcast({c: runs[c].to_numpy() for c in ("key", "n")})
+    del runs
     top = words.orderBy(F.desc("n"), "word").limit(frequent_words).select("word", "n").toArrow()
     known = dict(zip(top["word"].to_pylist(), np.log10(top["n"].to_numpy() + 1.0).tolist()))
 
     def setup():
+        held = shared.value
+        if "model" not in held:
+            held["model"] = ByteModel(held.pop("key"), held.pop("n"))
+        model = held["model"]
         first = TaskContext.get().partitionId() << 33
         seen = [0]
 

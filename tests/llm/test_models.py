@@ -99,14 +99,14 @@ def test_byte_model_equals_partial_matching(spark):
         assert rows.num_rows <= capacity
         if least is None:  # the smallest power of two that lets the contexts fit
             totals = Counter()
-            for d, run, n in zip(*(rows[c].to_pylist() for c in ("depth", "run", "n"))):
-                totals[d, run >> 8] += n
+            for key, n in zip(rows["key"].to_pylist(), rows["n"].to_pylist()):
+                totals[key >> 56, key % 2**56 >> 8] += n
             least = 2 ** int(math.log2(min(totals.values())))
             assert least > 1
-        model = ByteModel(*(rows[c].to_numpy() for c in ("depth", "run", "n")))
+        model = ByteModel(*(rows[c].to_numpy() for c in ("key", "n")))
         for text in texts:
             assert model.score(text) == pytest.approx(partial_matching(corpus, text, lambda n: n >= least), rel=1e-4), text
-    assert ByteModel(*(np.empty(0, np.int64),) * 3).score(b"ab") == pytest.approx(-3 * math.log10(256))
+    assert ByteModel(*(np.empty(0, np.int64),) * 2).score(b"ab") == pytest.approx(-3 * math.log10(256))
 
 
 def test_word_scores_equal_brute_force(spark):
