@@ -12,7 +12,7 @@
 The job is named as ``module.function`` under :mod:`clickweave.plans`; every
 job there takes ``(spark, tables)`` where ``tables`` is the folder holding
 the raw feeds as ``<name>.parquet``.  Stream jobs are named as
-``streaming.function``; they write to the output themselves and resume from
+``streaming.function``, or ``streaming.late.late_url_count_stream``; they write to the output themselves and resume from
 their checkpoint folder.  ``--param`` sets any other argument of a job.  The session must name shared storage
 in ``spark.checkpoint.dir`` (jobs write intermediates and sink outputs below
 it); ``--work`` sets it when the session has none.
@@ -34,7 +34,8 @@ def resolve(job: str):
         raise SystemExit(f"name the job as module.function, not {job!r}")
     try:
         mod = importlib.import_module(
-            "clickweave.streaming.jobs" if module == "streaming" else f"clickweave.plans.{module}")
+            "clickweave.streaming.jobs" if module == "streaming"
+            else f"clickweave.{module}" if module.startswith("streaming.") else f"clickweave.plans.{module}")
     except ModuleNotFoundError:
         raise SystemExit(f"no job module clickweave.plans.{module}") from None
     fn = getattr(mod, name, None)

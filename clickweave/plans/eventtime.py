@@ -23,13 +23,15 @@ from clickweave.sources.tables import clicks
 
 
 def with_watermark(df: DataFrame, order: str, delay: int, ts: str = "ts_ms",
-                   name: str = "watermark_ms") -> DataFrame:
+                   name: str = "watermark_ms", newest: int | None = None) -> DataFrame:
     """Add ``name``: the bounded-out-of-orderness watermark before each row,
     ``M - delay - 1`` with ``M`` the greatest ``ts`` of the rows earlier in
-    ``order`` (null before the first row).  Rows need a non-null ``ts``."""
+    ``order`` (null before the first row).  Rows need a non-null ``ts``.
+    ``newest`` is the greatest ``ts`` that came before all of ``df``."""
     block = block_of(df, order)
     out = keyed_prefix(df, [], [order], block, {"__m": (F.col(ts), "max")}, inclusive=False)
-    return out.withColumn(name, F.col("__m") - F.lit(delay + 1)).drop("__m")
+    seen = F.greatest(F.col("__m"), F.lit(newest).cast("long"))
+    return out.withColumn(name, seen - F.lit(delay + 1)).drop("__m")
 
 
 def watermark_bounded(spark: SparkSession, base: str, delay: int = 2000) -> DataFrame:
@@ -84,11 +86,11 @@ SELECT seq, url, ts_ms, max(ts_ms) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRE
 
 
 def classify_lateness(df: DataFrame, order: str, size: int, delay: int,
-                      lateness: int, ts: str = "ts_ms") -> DataFrame:
+                      lateness: int, ts: str = "ts_ms", newest: int | None = None) -> DataFrame:
     """Add ``window_start_ms``, ``window_end_ms`` (tumbling) and ``lateness``:
     ``on_time``, ``late_update`` or ``too_late`` against the watermark
-    before each row."""
-    w = with_watermark(df, order, delay, ts, "__wm")
+    before each row, where ``newest`` came before all of them."""
+    w = with_watermark(df, order, delay, ts, "__wm", newest)
     start = floor_to(ts, size)
     last = start + F.lit(size - 1)
     wm = F.col("__wm")

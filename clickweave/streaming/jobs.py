@@ -188,13 +188,13 @@ def kafka_relay(spark: SparkSession, servers: str, source_topic: str,
     """Relay raw click messages from one Kafka topic to another, formatted
     as click messages; bad messages are dropped.  Needs Spark's Kafka
     connector on the classpath.  The message offset stands in for the line
-    id, and the relayed message keeps the source key."""
+    id, and relayed messages carry no key."""
     use_utc(spark)
     messages = (spark.readStream.format("kafka")
                 .option("kafka.bootstrap.servers", servers)
                 .option("subscribe", source_topic)
                 .option("startingOffsets", "earliest").load()
-                .select(F.col("offset").alias("line_id"), "key",
+                .select(F.col("offset").alias("line_id"),
                         F.col("value").cast("string").alias("value")))
     relayed = relay_click_messages(messages).select("value")
     query = (relayed.writeStream.format("kafka")
