@@ -105,16 +105,18 @@ def most_active(df: DataFrame, key: str = "user_name", order: str = "seq",
 
 def count_changelog(df: DataFrame, key: str = "user_name", order: str = "seq",
                     rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
-    """The changelog of a running count per key: ``+I`` for a key's first
-    row, then ``-U`` (old count) and ``+U`` (new count) for every later one.
-    Output ``order, op, key, cnt``; a null key is its own group."""
-    counted = running_count(df, key, order, "__c", rows_per_block)
-    change = F.when(
-        F.col("__c") == 1,
-        F.array(F.struct(F.lit("+I").alias("op"), F.col("__c").alias("cnt"))),
-    ).otherwise(F.array(
-        F.struct(F.lit("-U").alias("op"), (F.col("__c") - 1).alias("cnt")),
-        F.struct(F.lit("+U").alias("op"), F.col("__c").alias("cnt"))))
+    """The changelog of a running count per key: ``order, op, key, cnt``; a
+    null key is its own group."""
+    return count_changes(running_count(df, key, order, "__c", rows_per_block), "__c", key, order)
+
+
+def count_changes(counted: DataFrame, count: str, key: str = "user_name", order: str = "seq") -> DataFrame:
+    """What each row of a running ``count`` changes: ``+I`` for a key's first
+    row, then ``-U`` (old count) and ``+U`` (new count) for every later one."""
+    n = F.col(count)
+    change = F.when(n == 1, F.array(F.struct(F.lit("+I").alias("op"), n.alias("cnt")))) \
+        .otherwise(F.array(F.struct(F.lit("-U").alias("op"), (n - 1).alias("cnt")),
+                           F.struct(F.lit("+U").alias("op"), n.alias("cnt"))))
     return counted.select(order, F.inline(change), key) \
         .select(order, "op", key, "cnt")
 

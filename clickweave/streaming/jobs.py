@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,10 @@ from clickweave.streaming.runner import (DEFAULT_TIMEOUT_S, append_to_folder,
                                          await_done, read_latest, upsert_batches)
 
 
+#: How far behind the newest arrival a file may bring clicks: a day.
+ARRIVAL_DELAY_MS = 86_400_000
+
+
 def timed_click_stream(spark: SparkSession, source: str, delay_ms: int,
                        files_per_trigger: int | None = None) -> DataFrame:
     """Distinct timed clicks of ``source/click_log.parquet`` as a stream with
@@ -48,6 +53,20 @@ def timed_click_stream(spark: SparkSession, source: str, delay_ms: int,
     return s.dropDuplicates(["seq", "et"])
 
 
+def arrived_click_stream(spark: SparkSession, source: str, arrival_delay_ms: int = ARRIVAL_DELAY_MS,
+                         files_per_trigger: int | None = None) -> DataFrame:
+    """Distinct clicks of ``source/click_log.parquet`` as a stream, those with
+    a late event time, or none, included.
+
+    Re-deliveries are recognised by arrival time, which every click has and
+    which rises with ``seq``.  ``arrival_delay_ms`` is how far behind the newest
+    arrival a file may bring clicks."""
+    use_utc(spark)
+    return stream_table(spark, source, "click_log", files_per_trigger) \
+        .withWatermark("ingest_ts", f"{int(arrival_delay_ms)} milliseconds") \
+        .dropDuplicates(["seq", "ingest_ts"])
+
+
 def _window_counts(clicks: DataFrame, key: str, size: int) -> DataFrame:
     """Clicks per key and tumbling event-time window, with the window as
     epoch milliseconds; grouping on ``window(et)`` lets the watermark evict
@@ -106,25 +125,25 @@ def word_count_stream(spark: SparkSession, source: str, folder: str,
 
 
 RUNNING_COUNT_OUT = "seq long, user_name string, cnt long"
-RUNNING_COUNT_STATE = "cnt long, last_seq long"
+RUNNING_COUNT_STATE = "cnt long"
 
 
 def _count_so_far(key: tuple, batches: Iterator[pd.DataFrame],
                   state: GroupState) -> Iterator[pd.DataFrame]:
     """One user's clicks of one micro-batch, numbered after the clicks of
-    earlier batches.  A seq at or below the last one counted is a
-    re-delivery and is skipped, so the state is two numbers per user."""
-    cnt, last = state.get if state.exists else (0, None)
-    rows = pd.concat(list(batches), ignore_index=True)
-    seqs = rows["seq"].drop_duplicates().sort_values()
-    if last is not None:
-        seqs = seqs[seqs > last]
-    if seqs.empty:
-        return
-    counts = cnt + pd.Series(range(1, len(seqs) + 1), index=seqs.index, dtype="int64")
-    state.update((int(counts.iloc[-1]), int(seqs.iloc[-1])))
-    yield pd.DataFrame({"seq": seqs.astype("int64").to_numpy(), "user_name": key[0],
-                        "cnt": counts.to_numpy()})
+    earlier batches.  The state is one number per user."""
+    (cnt,) = state.get if state.exists else (0,)
+    seqs = np.sort(np.concatenate([rows["seq"].to_numpy("int64") for rows in batches]))
+    state.update((cnt + len(seqs),))
+    yield pd.DataFrame({"seq": seqs, "user_name": pd.Series([key[0]] * len(seqs), dtype=object),
+                        "cnt": np.arange(cnt + 1, cnt + len(seqs) + 1)})
+
+
+def counted_clicks(clicks: DataFrame) -> DataFrame:
+    """Each click of a stream of distinct ones with its user's count so far:
+    ``seq, user_name, cnt``.  A missing name is a user of its own."""
+    return clicks.select("seq", "user_name").groupBy("user_name").applyInPandasWithState(
+        _count_so_far, RUNNING_COUNT_OUT, RUNNING_COUNT_STATE, "append", GroupStateTimeout.NoTimeout)
 
 
 def running_count_stream(spark: SparkSession, source: str, folder: str,
@@ -133,37 +152,30 @@ def running_count_stream(spark: SparkSession, source: str, folder: str,
     """Per click, its user's click count so far, kept in keyed state across
     micro-batches: ``seq, user_name, cnt``.
 
-    Clicks must arrive in seq order per user (files land in seq order);
-    the count of a click is then the one the batch job gives it.  A
-    micro-batch hands each user's new clicks to one pandas call, so
-    ``files_per_trigger`` bounds what a hot user puts in one task."""
-    s = stream_table(spark, source, "click_log", files_per_trigger) \
-        .where(F.col("user_name").isNotNull()).select("seq", "user_name")
-    counted = s.groupBy("user_name").applyInPandasWithState(
-        _count_so_far, RUNNING_COUNT_OUT, RUNNING_COUNT_STATE, "append",
-        GroupStateTimeout.NoTimeout)
+    If files land in seq order, the count of a click is the one the batch
+    job gives it; otherwise clicks count in the order in which their files
+    landed, and none is lost.  A micro-batch hands each user's new clicks to
+    one pandas call, so ``files_per_trigger`` bounds what a hot user puts in
+    one task."""
+    s = arrived_click_stream(spark, source, files_per_trigger=files_per_trigger) \
+        .where(F.col("user_name").isNotNull())
+    counted = counted_clicks(s)
     append_to_folder(counted, folder, checkpoint, name="running_count", timeout_s=timeout_s)
     return spark.read.parquet(folder).select("seq", "user_name", "cnt")
 
 
 def click_archive_stream(spark: SparkSession, source: str, folder: str,
-                         checkpoint: str, arrival_delay_ms: int = 86_400_000,
+                         checkpoint: str, arrival_delay_ms: int = ARRIVAL_DELAY_MS,
                          files_per_trigger: int | None = None,
                          timeout_s: int | None = DEFAULT_TIMEOUT_S) -> DataFrame:
     """Distinct clicks appended to Parquet files exactly once: ``seq,
     user_name, url, ts_ms``.  The file sink commits each micro-batch in
     its log together with the source offsets, so a run that fails or is
     stopped and started again with the same checkpoint neither loses nor
-    repeats a click.
-
-    Re-deliveries are recognised by arrival time, which every click has and
-    which rises with ``seq``.  So clicks with a late event time, or none, are
-    archived like any other.  ``arrival_delay_ms`` is how far behind the newest
-    arrival a file may bring clicks."""
-    use_utc(spark)
-    clicks = stream_table(spark, source, "click_log", files_per_trigger) \
-        .withWatermark("ingest_ts", f"{int(arrival_delay_ms)} milliseconds") \
-        .dropDuplicates(["seq", "ingest_ts"]).select("seq", "user_name", "url", "ts_ms")
+    repeats a click.  Clicks with a late event time, or none, are archived
+    like any other."""
+    clicks = arrived_click_stream(spark, source, arrival_delay_ms, files_per_trigger) \
+        .select("seq", "user_name", "url", "ts_ms")
     append_to_folder(clicks, folder, checkpoint, name="click_archive", timeout_s=timeout_s)
     return spark.read.parquet(folder).select("seq", "user_name", "url", "ts_ms")
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from clickweave.plans.eventtime import classify_lateness
 from clickweave.plans.tables import parse_click_lines
 from clickweave.sources.tables import stream_table
-from clickweave.streaming.runner import DEFAULT_TIMEOUT_S, await_done
+from clickweave.streaming.runner import DEFAULT_TIMEOUT_S, await_done, held_rows
 
 WINDOW = ["url", "window_start_ms", "window_end_ms"]
 #: Counts of a window, how many of its late rows were emitted before this
@@ -70,8 +70,7 @@ def late_url_count_stream(spark: SparkSession, source: str, folder: str, checkpo
 
     def count(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        held = session.read.schema(OPEN_WINDOWS).parquet(at("open", batch_id - 1)) if batch_id \
-            else session.createDataFrame([], OPEN_WINDOWS)
+        held = held_rows(session, f"{folder}/open", batch_id, OPEN_WINDOWS)
         # The window of the newest click is always open.
         newest = held.agg(F.max("newest_ms")).first()[0]
         before = watermark(newest)

@@ -42,12 +42,17 @@ def await_done(query: StreamingQuery, timeout_s: int | None = DEFAULT_TIMEOUT_S)
 
 def append_to_folder(stream: DataFrame, folder: str, checkpoint: str,
                      name: str | None = None, partition_by: list[str] | None = None,
-                     timeout_s: int | None = DEFAULT_TIMEOUT_S) -> StreamingQuery:
-    """Run ``stream`` in append mode over the available input into Parquet
-    files under ``folder``, exactly once per row."""
-    writer = (stream.writeStream.format("parquet").outputMode("append")
+                     timeout_s: int | None = DEFAULT_TIMEOUT_S, file_format: str = "parquet",
+                     max_rows_per_file: int = 0, every: str | None = None) -> StreamingQuery:
+    """Run ``stream`` in append mode over the available input into files
+    under ``folder``, exactly once per row.
+
+    With ``every`` (such as ``5 minutes``) it does not stop at the end of the
+    input but goes on, with a micro-batch, and so new files, at that pace."""
+    writer = (stream.writeStream.format(file_format).outputMode("append")
               .option("path", folder).option("checkpointLocation", checkpoint)
-              .trigger(availableNow=True))
+              .option("maxRecordsPerFile", max_rows_per_file))
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if name:
@@ -71,6 +76,14 @@ def upsert_batches(stream: DataFrame, folder: str, checkpoint: str,
     return await_done(writer.start(), timeout_s)
 
 
+def held_rows(spark: SparkSession, folder: str, batch_id: int, schema: str) -> DataFrame:
+    """What the micro-batch before ``batch_id`` left in ``folder`` for the
+    next one; a replayed micro-batch finds the same rows."""
+    if not batch_id:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{folder}/batch={batch_id - 1}")
+
+
 def read_latest(spark: SparkSession, folder: str, keys: list[str]) -> DataFrame:
     """The rows of an :func:`upsert_batches` folder with, per key, only the
     row of the newest batch: a map-side-combined aggregate on the keys."""
