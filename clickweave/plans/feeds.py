@@ -25,9 +25,12 @@ from clickweave.sources.tables import clicks, read_table
 # --- ingest and validation ---------------------------------------------------
 
 
-def click_lines_ingest(spark: SparkSession, base: str) -> DataFrame:
+def click_lines_ingest(spark: SparkSession, base: str, rejects: str | None = None) -> DataFrame:
     """Typed clicks from the good lines of the text feed: ``line_id,
-    user_name, url, ts_ms``.  :func:`click_lines_rejects` holds the rest."""
+    user_name, url, ts_ms``.  The other lines are written to the folder
+    ``rejects``, if one is given."""
+    if rejects:
+        click_lines_rejects(spark, base).write.parquet(rejects)
     return parsed_clicks(spark, base)
 
 
@@ -41,10 +44,13 @@ CLICK_LINES_INGEST_SQL = "WITH " + PARSED_CLICKS_SQL + \
     "SELECT line_id, user_name, url, ts_ms FROM parsed"
 
 
-def click_log_clean(spark: SparkSession, base: str) -> DataFrame:
+def click_log_clean(spark: SparkSession, base: str, quarantine: str | None = None) -> DataFrame:
     """Complete distinct clicks with their event time: ``seq, user_name,
-    url, ts_ms, et, ingest_ts``; values exactly as delivered."""
+    url, ts_ms, et, ingest_ts``; values exactly as delivered.  Incomplete
+    clicks are written to the folder ``quarantine``, if one is given."""
     use_utc(spark)
+    if quarantine:
+        click_log_quarantine(spark, base).write.parquet(quarantine)
     c = clicks(spark, base)
     complete = c.where(F.col("user_name").isNotNull() & F.col("url").isNotNull()
                        & F.col("ts_ms").isNotNull())
@@ -156,18 +162,16 @@ def route_clicks(df: DataFrame, first: str, second: str) -> DataFrame:
     return df.withColumn("route", route)
 
 
-def split_outputs(df: DataFrame, first: str, second: str) -> dict[str, DataFrame]:
-    """Each route as its own output frame, keyed by route name."""
-    routed = route_clicks(df, first, second)
-    return {r: routed.where(F.col("route") == r) for r in ("first", "second", "main")}
-
-
 def split_stream(spark: SparkSession, base: str, first: str = "harvest_bot",
-                 second: str = "ustny_79") -> DataFrame:
+                 second: str = "ustny_79", routes: str | None = None) -> DataFrame:
     """Every distinct click with its route: ``seq, user_name, url, ts_ms,
-    route``."""
-    c = clicks(spark, base, ["seq", "user_name", "url", "ts_ms"])
-    return route_clicks(c, first, second)
+    route``.  With a folder ``routes``, each route is written to its own output
+    ``routes/route=<name>``, in one pass, and the result is read from there."""
+    routed = route_clicks(clicks(spark, base, ["seq", "user_name", "url", "ts_ms"]), first, second)
+    if not routes:
+        return routed
+    routed.write.partitionBy("route").parquet(routes)
+    return spark.read.schema(routed.schema).parquet(routes)
 
 
 SPLIT_STREAM_SQL = """

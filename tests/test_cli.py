@@ -36,3 +36,18 @@ def test_main_passes_parameters_and_runs_stream_jobs(spark, tmp_path):
     assert batch.count() > 0 and batch.select(columns).exceptAll(stream.select(columns)).isEmpty()
     with pytest.raises(SystemExit):
         main(["streaming.url_view_count_stream", tables, str(tmp_path / "x")])
+
+
+def test_main_writes_second_outputs(spark, tmp_path):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    read = lambda name: spark.read.parquet(str(tmp_path / name))
+    for job, parameter, source, key in [("feeds.click_lines_ingest", "rejects", "click_lines", "line_id"),
+                                        ("feeds.click_log_clean", "quarantine", "click_log", "seq")]:
+        main([job, tables, str(tmp_path / job), "--param", f"{parameter}={tmp_path / parameter}"])
+        kept, other = read(job).select(key), read(parameter).select(key)
+        assert not other.isEmpty() and kept.intersect(other).isEmpty()
+        expected = spark.read.parquet(f"{tables}/{source}.parquet").select(key).distinct()
+        assert kept.union(other).exceptAll(expected).isEmpty() and expected.exceptAll(kept.union(other)).isEmpty()
+    main(["feeds.split_stream", tables, str(tmp_path / "all"), "--param", f"routes={tmp_path / 'routes'}"])
+    assert read("all").count() == read("routes").count()
+    assert read("routes/route=first").select("user_name").distinct().collect() == [("harvest_bot",)]
