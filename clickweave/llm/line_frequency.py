@@ -86,8 +86,9 @@ def apply_quality_rules(docs: DataFrame, max_share: float = MAX_SHARE, min_docum
                        F.monotonically_increasing_id().alias("row"))
     measured = checkpointed(text_measures(rows), "measures")
     found = measured.select("row", "source", "text_hash", F.inline("lines"))
-    hosts = measured.groupBy("source").agg(F.greatest(F.lit(float(min_documents)), F.count("*") * max_share).alias("most")) \
-        .withColumnRenamed("source", "host")
+    # Both sides of the share count distinct texts.
+    hosts = measured.select("source", "text_hash").distinct().groupBy(F.col("source").alias("host")) \
+        .agg(F.greatest(F.lit(float(min_documents)), F.count("*") * max_share).alias("most"))
     counted = found.groupBy("source", "line").agg(F.count_distinct("text_hash").alias("documents")) \
         .where(F.col("documents") > min_documents)
     furniture = checkpointed(

@@ -46,6 +46,16 @@ def test_furniture_depletes_documents_of_its_host_only(spark):
     assert got == {i: i >= 100 for i, *_ in rows}
 
 
+def test_copies_do_not_raise_the_limit_of_their_host(spark):
+    own = lambda i, n: " ".join(f"w{i}x{k}" for k in range(n))
+    menu = own("menu", 60)
+    rows = [(i, f"{menu}\n{own(i, 5)}", "a", "") for i in range(30)]
+    rows += [(100 + i, own("copy", 80), "a", "") for i in range(4000)]  # 1 % of all rows is more than 30
+    got = apply_quality_rules(spark.createDataFrame(rows, DOCS))
+    assert got.where("doc_id < 100 and kept").count() == 0
+    assert got.where("doc_id >= 100 and kept").count() == 4000
+
+
 def test_lines_on_many_sites_go_from_all_but_the_first_document(spark):
     rows = []
     for i in range(40):
