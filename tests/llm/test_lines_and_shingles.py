@@ -42,8 +42,12 @@ def test_furniture_depletes_documents_of_its_host_only(spark):
     rows += [(100 + i, f"{menu.upper()} \n{own(100 + i, 90)}", "a", "") for i in range(5)]  # mostly own text
     rows += [(200 + i, f"{menu}\n{own(200 + i, 5)}", "b", "") for i in range(10)]   # rare on this host
     rows += [(300 + i, own("copy", 80), None, "") for i in range(40)]        # one text, crawled often
-    got = {r.doc_id: r.kept for r in apply_quality_rules(spark.createDataFrame(rows, DOCS)).collect()}
-    assert got == {i: i >= 100 for i, *_ in rows}
+    rows += [(None, f"\n{menu}\n\n{own(400, 90)}\n", "a", "")] * 2 + [(401, None, None, "")]
+    found = apply_quality_rules(spark.createDataFrame(rows, DOCS)).collect()
+    assert len(found) == len(rows)
+    assert {r.doc_id: r.kept for r in found} == {i: i is None or 100 <= i < 401 for i, *_ in rows}
+    without = lambda text: "\n".join(x for x in text.split("\n") if x.strip().lower() != menu)
+    assert {r.doc_id: r.clean_text for r in found} == {i: without(t) if t and s == "a" else t for i, t, s, _ in rows}
 
 
 def test_copies_do_not_raise_the_limit_of_their_host(spark):
