@@ -3,13 +3,15 @@
 The notices are indexed as one generalised suffix automaton over their words.
 Reading a text word by word gives its matching statistics: at every word, the
 longest run ending there that also stands in some notice.  Runs that cannot be
-extended are chained, in order, into spans of a notice; a span is reported when
-it covers enough of the notice.  Short exact phrases are notices too, found at
+extended are chained, in order, into spans of a notice, so that each chain
+covers as much of it as possible; a span is reported when that is enough.  Short exact phrases are notices too, found at
 every place where all their words stand.
 """
 
 from __future__ import annotations
 
+from bisect import bisect
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,8 +64,8 @@ class NoticeAutomaton:
     def __init__(self, notices: list[list[str]]):
         self.vocabulary = {w: i for i, w in enumerate(sorted({w for n in notices for w in n}))}
         self.length, self.link, self.step = [0], [-1], [{}]
-        #: Per state: notice -> a place in it where the state's words end.
-        self.ends: list[dict[int, int]] = [{}]
+        #: Per state: notice -> all places in it where the state's words end.
+        self.ends: list[dict[int, list[int]]] = [{}]
         reached = []
         for k, notice in enumerate(notices):
             state = 0
@@ -71,8 +73,8 @@ class NoticeAutomaton:
                 state = self._extend(state, self.vocabulary[word])
                 reached.append((state, k, end))
         for state, k, end in reached:
-            while state > 0 and k not in self.ends[state]:
-                self.ends[state][k] = end
+            while state > 0:
+                self.ends[state].setdefault(k, []).append(end)
                 state = self.link[state]
 
     def _new(self, length: int, link: int, step: dict[int, int]) -> int:
@@ -137,29 +139,36 @@ def _scanner(phrases: dict[str, str], notices: list[tuple[str, str]], min_run: i
 
     def chain(runs: list[tuple[int, int, int]]) -> tuple[list[dict], float]:
         """Spans of notices from runs (text end, words, state) in text order."""
-        spans, best, open_chains = [], 0.0, {}
-
-        def close(k: int) -> None:
-            nonlocal best
-            start, end, _, covered = open_chains.pop(k)
-            share = min(1.0, covered / len(texts[k][1]))
-            best = max(best, share)
-            if share >= min_coverage:
-                spans.append({"label": texts[k][0], "first_word": start, "last_word": end - 1,
-                              "coverage": share})
-
+        # Per notice: (words covered, text start, text end, notice end) of the best chain to each run.
+        chains: dict[int, list[tuple[int, int, int, int]]] = {}
+        near: dict[int, int] = {}  # the first chain that may still be extended
         for end, n, state in runs:
-            for k, at in ends[state].items():
-                if k in open_chains:
-                    start, text_end, notice_end, covered = open_chains[k]
-                    if at > notice_end and end - n - text_end <= max_gap:
-                        new = min(n, at - notice_end, end - text_end)
-                        open_chains[k] = (start, end, at, covered + new)
-                        continue
-                    close(k)
-                open_chains[k] = (end - n, end, at, n)
-        for k in list(open_chains):
-            close(k)
+            for k, places in ends[state].items():
+                known = chains.setdefault(k, [])
+                first = near.get(k, 0)
+                # Runs start in text order, so what is too far back now stays so.
+                while first < len(known) and end - n - known[first][2] > max_gap:
+                    first += 1
+                near[k] = first
+                before = known[first:]
+                for at in places:
+                    known.append(max([(n, end - n, end, at)] + [
+                        (covered + min(n, at - notice_end, end - text_end), start, end, at)
+                        for covered, start, text_end, notice_end in before if at > notice_end]))
+        spans, best = [], 0.0
+        for k, known in chains.items():
+            size = len(texts[k][1])
+            best = max(best, min(1.0, max(known)[0] / size))
+            taken: list[tuple[int, int]] = []
+            for covered, start, end, _ in sorted(known, key=lambda x: (-x[0], x[2], -x[1])):
+                if covered < min_coverage * size:
+                    break
+                i = bisect(taken, (start, end))
+                if (i and taken[i - 1][1] > start) or (i < len(taken) and taken[i][0] < end):
+                    continue
+                taken.insert(i, (start, end))
+                spans.append({"label": texts[k][0], "first_word": start, "last_word": end - 1,
+                              "coverage": min(1.0, covered / size)})
         return sorted(spans, key=lambda x: (x["first_word"], x["label"], x["last_word"])), best
 
     def scan(text: bytes) -> tuple:

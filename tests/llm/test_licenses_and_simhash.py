@@ -34,6 +34,18 @@ def test_licence_phrases_and_notices(spark):
     assert scan_licenses(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_a_fragment_before_a_notice_does_not_hide_it(spark):
+    gpl = NOTICES[3][1]
+    rows = [(1, f"GNU General Public License\n\n{gpl}", ""), (2, f"{gpl} {gpl}", "")]
+    got = {r.doc_id: r for r in scan_licenses(spark.createDataFrame(rows, DOCS)).collect()}
+    spans = lambda r: [(s.label, s.first_word, s.last_word, s.coverage) for s in r.spans]
+    assert spans(got[1]) == [("gpl-3", 4, 45, 1)]
+    assert spans(got[2]) == [("gpl-3", 0, 41, 1), ("gpl-3", 42, 83, 1)]
+    # The run "a b c" stands twice in this notice; its second place is the one that continues the chain.
+    twice = scan_licenses(spark.createDataFrame([(1, "p q r s other a b c", "")], DOCS), {}, [("made-up", "a b c p q r s a b c")])
+    assert spans(twice.first()) == [("made-up", 0, 7, 0.7)]
+
+
 def test_licence_phrases_equal_brute_force(spark):
     rng = random.Random(5)
     words = "under the mit license apache version 2 cc by nc x".split()
