@@ -4,7 +4,9 @@ Every run of two to four bytes inside a word, its edges included, is hashed to
 an embedding.  A text is the average of its embeddings, and a linear softmax
 turns that into languages.  Embeddings and softmax are trained together by
 stochastic gradient descent.  A temperature fitted on texts kept from training
-makes the probabilities honest, and texts below a threshold are rejected.
+makes the probabilities honest.  A text is rejected if its two best languages
+are too close.  How close that is comes from models that never saw some of the
+languages: it is what best tells texts of those from texts of the others.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ WIDTH = 16
 MAX_PER_LANGUAGE = 1000
 #: Share of right answers among the texts that are not rejected.
 PRECISION = 0.99
+#: Models fitted without some of the languages, at most.
+LEFT_OUT_FITS = 4
 UNKNOWN = "und"
 #: Bytes looked at together; longer texts are read in parts.
 PART = 1 << 19
@@ -65,7 +69,9 @@ def subword_counts(text: bytes) -> tuple[list[int], list[int]]:
     return used.tolist(), counts[used].tolist()
 
 
-class LanguageModel:
+class LinearModel:
+    """Logits of languages, from the average of a text's subwords."""
+
     def __init__(self, rows: list[tuple[str, np.ndarray, np.ndarray]], epochs: int = 6, rate: float = 0.5, seed: int = 3):
         rng = np.random.default_rng(seed)
         self.languages = sorted({r[0] for r in rows})
@@ -87,20 +93,54 @@ class LanguageModel:
             bias -= 0.1 * step * p
         # Averaging and the softmax are linear, so each subword carries its own logits.
         self.logits, self.bias = (embeddings @ softmax).astype(np.float32), bias
-        self.temperature, self.threshold = self._calibrate(held or train, target)
+        #: Texts that were not trained on, if there are enough.
+        self.held = held or train
+
+    def of_rows(self, rows) -> np.ndarray:
+        return np.array([w @ self.logits[u] + self.bias for _, u, w in rows])
+
 
-    def _calibrate(self, rows, target) -> tuple[float, float]:
-        logits = np.array([w @ self.logits[u] + self.bias for _, u, w in rows])
-        truth = np.array([target[x] for x, _, _ in rows])
+class LanguageModel(LinearModel):
+    def __init__(self, rows: list[tuple[str, np.ndarray, np.ndarray]]):
+        super().__init__(rows)
+        self.temperature, precise = self._calibrate()
+        self.least_lead = max(precise, self._lead_of_known(rows))
+        del self.held
+
+    def _calibrate(self) -> tuple[float, float]:
+        """The temperature, and the least lead at which answers are precise."""
+        logits = self.of_rows(self.held)
+        truth = np.array([self.languages.index(x) for x, _, _ in self.held])
         loss = lambda t: -np.log(_softmax(logits / t)[np.arange(len(truth)), truth] + 1e-12).mean()
         temperature = min(np.geomspace(0.1, 10, 60), key=loss)
-        p = _softmax(logits / temperature)
-        sure, right = p.max(1), p.argmax(1) == truth
-        order = np.argsort(-sure, kind="stable")
+        lead, right = _lead(logits), logits.argmax(1) == truth
+        order = np.argsort(-lead, kind="stable")
         good = np.cumsum(right[order]) / np.arange(1, len(order) + 1) >= PRECISION
         last = int(np.flatnonzero(good).max()) if good.any() else 0
-        # Everything may stay: then only what is no better than a guess is rejected.
-        return float(temperature), 1 / len(target) if last == len(order) - 1 else float(sure[order[last]])
+        return float(temperature), 0.0 if last == len(order) - 1 else float(lead[order[last]])
+
+    def _lead_of_known(self, rows) -> float:
+        """The lead that best tells texts of known languages from others."""
+        if len(self.languages) == 1:
+            return 0.0
+        known, strange = [], []
+        if len(self.languages) == 2:
+            # None can be left out; texts with their subwords exchanged stand in for another language.
+            other = np.random.default_rng(5).permutation(BUCKETS)
+            known.append(_lead(self.of_rows(self.held)))
+            strange.append(_lead(self.of_rows([(x, other[u], w) for x, u, w in self.held])))
+        else:
+            fits = min(LEFT_OUT_FITS, len(self.languages))
+            for i in range(fits):
+                left_out = set(self.languages[i::fits])
+                model = LinearModel([r for r in rows if r[0] not in left_out])
+                known.append(_lead(model.of_rows(model.held)))
+                strange.append(_lead(model.of_rows([r for r in rows if r[0] in left_out])))
+        known, strange = np.sort(np.concatenate(known)), np.sort(np.concatenate(strange))
+        seen = np.unique(np.concatenate([[0.0], known, strange]))
+        between = (seen[1:] + seen[:-1]) / 2
+        told = np.searchsorted(strange, between) / len(strange) - np.searchsorted(known, between) / len(known)
+        return float(between[told.argmax()]) if len(between) else 0.0
 
     def predict(self, text: bytes) -> tuple[str, float, bool]:
         if not has_letter(text):
@@ -109,9 +149,18 @@ class LanguageModel:
         for part in subwords(text):
             total += self.logits[part].sum(0, dtype=np.float64)
             n += len(part)
-        p = _softmax((total / max(n, 1) + self.bias) / self.temperature)
+        logits = total / max(n, 1) + self.bias
+        p = _softmax(logits / self.temperature)
         best = int(p.argmax())
-        return self.languages[best], float(p[best]), bool(p[best] >= self.threshold)
+        return self.languages[best], float(p[best]), bool(_lead(logits) >= self.least_lead)
+
+
+def _lead(logits: np.ndarray) -> np.ndarray:
+    """How far the best logit is above the second; a single one has no rival."""
+    if logits.shape[-1] < 2:
+        return np.full(logits.shape[:-1], np.inf)
+    top = np.sort(logits, -1)
+    return top[..., -1] - top[..., -2]
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
@@ -142,7 +191,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
     ``score`` and ``accepted``.
 
     Whole texts are read.  A text that is null or has no letter is ``und``
-    with score 0 and never accepted; so is every text without a model.
+    with score 0 and never accepted; so is every text without a model.  A text
+    in a language that the model does not know is not accepted either, but a
+    model of a single language cannot tell others from it.
     Repeated rows are treated alike; an empty table gives an empty table."""
     def setup():
         return model.predict if model else lambda text: (UNKNOWN, 0.0, False)

@@ -29,6 +29,17 @@ def test_languages_of_held_out_documents(spark, tables):
     assert sum(r.accepted for r in got) >= 0.98 * len(got)
 
 
+def test_texts_of_an_unknown_language_are_rejected(spark, tables):
+    docs = spark.read.parquet(f"{tables}/documents.parquet").where("lang is not null and text is not null")
+    trained = fold(F.col("doc_id"), 3) != 1
+    for unknown in ("de", "fr"):
+        model = fit_languages(docs.where(trained & (F.col("lang") != unknown)))
+        got = identify_languages(docs.where(~trained).select("lang", "text"), model).collect()
+        strange, clean = ([r.accepted for r in got if (r.lang == unknown) == x] for x in (True, False))
+        assert len(strange) > 20 and sum(strange) <= 0.05 * len(strange)
+        assert sum(clean) >= 0.98 * len(clean)
+
+
 def test_languages_of_odd_texts(spark):
     # Made-up languages: each uses letters of its own.
     rng = random.Random(1)
