@@ -7,6 +7,9 @@ and each is sketched by the smallest hashes of its shingles: all of them for a
 short item, a fixed number for a long one.  The share of a sketch that a
 document holds estimates the containment.  Items that pass are compared with
 the document shingle by shingle.
+
+An item with fewer words than a shingle is searched as a whole.  Scripts that
+put no spaces between words count each character as a word.
 """
 
 from __future__ import annotations
@@ -26,9 +29,15 @@ SKETCH_SIZE = 16
 CANDIDATE_SHARE = 0.25
 
 
+#: A character of a script without spaces, with its marks.
+UNSPACED = "[\\p{IsHan}\\p{IsHiragana}\\p{IsKatakana}\\p{IsThai}\\p{IsLao}\\p{IsKhmer}\\p{IsMyanmar}\\p{IsTibetan}]"
+
+
 def plain_words(text: Column) -> Column:
     """Lower-case words of letters, marks and digits."""
-    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), "[^\\p{L}\\p{M}\\p{N}]+"), "")
+    text = F.lower(F.coalesce(text, F.lit("")))
+    spaced = F.when(text.rlike(UNSPACED), F.regexp_replace(text, f"({UNSPACED}\\p{{M}}*)", " $1 ")).otherwise(text)
+    return F.array_remove(F.split(spaced, "[^\\p{L}\\p{M}\\p{N}]+"), "")
 
 
 def shingles(words: Column, size: int, join) -> Column:
@@ -39,6 +48,18 @@ def shingles(words: Column, size: int, join) -> Column:
     return F.when(F.size(words) >= size, F.array_distinct(made))
 
 
+def item_shingles(words: Column, join) -> Column:
+    """The shingles of an item; a shorter one has its whole word sequence."""
+    return F.coalesce(*[shingles(words, size, join) for size in range(SHINGLE_WORDS, 0, -1)])
+
+
+def text_shingles(words: Column, sizes: list[int], join) -> Column:
+    """The runs of a document of every size in ``sizes``."""
+    if len(sizes) == 1:
+        return shingles(words, sizes[0], join)
+    return F.flatten(F.filter(F.array(*[shingles(words, size, join) for size in sizes]), lambda x: x.isNotNull()))
+
+
 def joined(*words: Column) -> Column:
     return F.concat_ws(" ", *words)
 
@@ -46,7 +67,7 @@ def joined(*words: Column) -> Column:
 def item_sketches(items: DataFrame, sketch_size: int = SKETCH_SIZE) -> DataFrame:
     """``item, shingle, least``: the sketch of every item, and how many of its
     hashes a candidate must hold.  The size of the item sets both."""
-    hashes = F.sort_array(shingles(F.col("words"), SHINGLE_WORDS, F.xxhash64))
+    hashes = F.sort_array(item_shingles(F.col("words"), F.xxhash64))
     partitioned = items.select("item", hashes.alias("hashes")).where("hashes is not null") \
         .withColumn("sketch", F.slice("hashes", 1, sketch_size))
     return partitioned.select("item", F.explode("sketch").alias("shingle"),
@@ -57,22 +78,26 @@ def find_contamination(docs: DataFrame, items: DataFrame, min_containment: float
                        sketch_size: int = SKETCH_SIZE) -> DataFrame:
     """``doc_id, text_hash, item_id, containment, n_shingles`` for every
     document and item of which the document holds at least ``min_containment``
-    of the distinct five-word shingles.
+    of the distinct five-word shingles.  An item of fewer words is found where
+    they stand one after another; an item of one common word is thus found in
+    many documents.
 
     ``docs`` has ``doc_id`` and ``text``, ``items`` has ``item_id`` and
     ``text``; other columns are ignored.  Case and punctuation do not count.
 
-    Items of fewer than five words, null and empty ones have no shingle and
-    are never found: such a short text proves nothing.  Rows that share an id
-    are told apart by their texts, and repeated rows give one result.  An empty
-    table on either side gives an empty table.
+    Items without a word, null ones included, are never found.  Rows that share
+    an id are told apart by their texts, and repeated rows give one result.  An
+    empty table on either side gives an empty table.
     """
     known = items.select(F.struct("item_id", F.xxhash64("text").alias("hash")).alias("item"),
                          plain_words(F.col("text")).alias("words")).distinct()
+    # Documents are cut only into runs as long as some item needs.
+    lengths = known.select(F.least(F.size("words"), F.lit(SHINGLE_WORDS)).alias("n")).where("n > 0").distinct()
+    sizes = sorted(r["n"] for r in lengths.collect()) or [SHINGLE_WORDS]
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     split = texts.select("doc_id", "text_hash", plain_words(F.col("text")).alias("words"))
     hashed = split.select("doc_id", "text_hash",
-                          F.explode(shingles(F.col("words"), SHINGLE_WORDS, F.xxhash64)).alias("shingle"))
+                          F.explode(text_shingles(F.col("words"), sizes, F.xxhash64)).alias("shingle"))
     sketches = checkpointed(item_sketches(known, sketch_size), "sketches")
     candidates = checkpointed(
         hashed.join(broadcast_if_small(sketches), "shingle")
@@ -83,8 +108,8 @@ def find_contamination(docs: DataFrame, items: DataFrame, min_containment: float
     same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))
     exact = texts.join(broadcast_if_small(suspects), same, "left_semi") \
         .select("doc_id", "text_hash", plain_words(F.col("text")).alias("words")) \
-        .select("doc_id", "text_hash", F.explode(shingles(F.col("words"), SHINGLE_WORDS, joined)).alias("shingle"))
-    whole = known.select("item", shingles(F.col("words"), SHINGLE_WORDS, joined).alias("all")) \
+        .select("doc_id", "text_hash", F.explode(text_shingles(F.col("words"), sizes, joined)).alias("shingle"))
+    whole = known.select("item", item_shingles(F.col("words"), joined).alias("all")) \
         .select("item", F.size("all").alias("n_shingles"), F.explode("all").alias("shingle"))
     held = exact.join(broadcast_if_small(whole), "shingle") \
         .groupBy("doc_id", "text_hash", "item", "n_shingles").agg(F.count_distinct("shingle").alias("held")) \

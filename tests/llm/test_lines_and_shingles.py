@@ -133,3 +133,12 @@ def test_contamination_equals_brute_force(spark):
     assert left.where("doc_id >= 1000").count() == sum(d is not None and d >= 1000 and d not in dirty for d, _ in docs)
     assert find_contamination(frame.limit(0), bench).count() == 0
     assert remove_contaminated(frame, bench.limit(0)).count() == len(docs)
+
+
+def test_short_and_unspaced_items_are_found(spark):
+    items = [(1, "Blue whale"), (2, "水在一个大气压下的沸点是多少度"), (3, "น้ำเดือดที่กี่องศา"), (4, "osmium"), (5, " ?! "), (6, "one two three four five six")]
+    docs = [(1, "The blue, whale sings"), (2, "whale blue"), (3, "问题：水在一个大气压下的沸点是多少度？答案"), (4, "水的沸点"),
+            (5, "ถามว่าน้ำเดือดที่กี่องศาครับ"), (6, "Osmium"), (7, "so one two three four five six"), (8, None), (9, "one two")]
+    frame = spark.createDataFrame([(d, t, "s", "l") for d, t in docs], DOCS)
+    got = find_contamination(frame, spark.createDataFrame(items, "item_id bigint, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.containment) for r in got) == [(1, 1, 1), (3, 2, 1), (5, 3, 1), (6, 4, 1), (7, 6, 1)]
