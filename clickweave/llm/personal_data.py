@@ -175,5 +175,5 @@ def personal_data(spark, tables: str) -> DataFrame:
     by_form = F.filter("spans", lambda s: s.kind.isin(PATTERN_KINDS))
     return found.select(
         "doc_id",
-        *[F.size(F.filter("spans", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{k}") for k in PATTERN_KINDS],
+        *[F.size(F.expr(f"filter(spans, s -> s.kind = '{k}')")).cast("long").alias(f"n_{k}") for k in PATTERN_KINDS],
         F.sha2(listed(by_form), 256).alias("base_sha256"), listed("spans").alias("spans"))

@@ -1,12 +1,15 @@
 """Personal data is found where plain patterns find it, and where a cue
 announces it."""
 
+import hashlib
 import random
 import re
 
 import pytest
 
-from clickweave.llm.personal_data import PATTERN_KINDS, find_personal_data, finder, mask_personal_data, passes_luhn
+from clickweave.llm.personal_data import (PATTERN_KINDS, find_personal_data, finder, mask_personal_data, passes_luhn,
+                                          personal_data)
+from support import data_dir
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -81,3 +84,15 @@ def test_odd_rows(spark):
     masked = {r.doc_id: r.masked for r in mask_personal_data(docs).where("doc_id in (1, 4)").collect()}
     assert masked == {1: "", 4: "ip <ip>"}
     assert find_personal_data(docs.limit(0)).collect() == []
+
+
+def test_every_document_has_the_matches_of_the_plain_patterns(spark):
+    base = data_dir("odd")
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{base}/documents.parquet").collect()}
+    rows = personal_data(spark, base).collect()
+    assert {r.doc_id for r in rows} == set(texts)
+    for r in rows:
+        want = plain(texts[r.doc_id])
+        listed = ",".join(f"{k}:{a}:{b}" for k in PATTERN_KINDS for a, b in want[k])
+        assert [r[f"n_{k}"] for k in PATTERN_KINDS] == [len(want[k]) for k in PATTERN_KINDS]
+        assert r.base_sha256 == hashlib.sha256(listed.encode()).hexdigest() and r.spans.startswith(listed)
