@@ -52,6 +52,7 @@ WORD_LINES = StructType([
 #: Table name -> schema, for the readers.
 TABLES = {
     "click_log": CLICK_LOG,
+    "skewed_clicks": CLICK_LOG,
     "click_lines": CLICK_LINES,
     "app_payments": APP_PAYMENTS,
     "provider_payments": PROVIDER_PAYMENTS,
@@ -63,6 +64,7 @@ TABLES = {
 #: The column whose equal values mark re-deliveries of one record.
 IDENTITY = {
     "click_log": "seq",
+    "skewed_clicks": "seq",
     "app_payments": "order_id",
     "provider_payments": "seq",
     "action_log": "seq",

@@ -37,10 +37,6 @@ from clickweave.streaming.runner import (DEFAULT_TIMEOUT_S, append_to_folder,
                                          await_done, read_latest, upsert_batches)
 
 
-#: How far behind the newest arrival a file may bring clicks: a day.
-ARRIVAL_DELAY_MS = 86_400_000
-
-
 def timed_click_stream(spark: SparkSession, source: str, delay_ms: int,
                        files_per_trigger: int | None = None) -> DataFrame:
     """Distinct timed clicks of ``source/click_log.parquet`` as a stream with
@@ -53,17 +49,20 @@ def timed_click_stream(spark: SparkSession, source: str, delay_ms: int,
     return s.dropDuplicates(["seq", "et"])
 
 
-def arrived_click_stream(spark: SparkSession, source: str, arrival_delay_ms: int = ARRIVAL_DELAY_MS,
-                         files_per_trigger: int | None = None) -> DataFrame:
-    """Distinct clicks of ``source/click_log.parquet`` as a stream, those with
-    a late event time, or none, included.
+def arrived_click_stream(spark: SparkSession, source: str, arrival_delay_ms: int | None = None,
+                         files_per_trigger: int | None = None, table: str = "click_log") -> DataFrame:
+    """Distinct clicks of ``source/<table>.parquet`` as a stream, those with a
+    late event time, or none, included.
 
-    Re-deliveries are recognised by arrival time, which every click has and
-    which rises with ``seq``.  ``arrival_delay_ms`` is how far behind the newest
-    arrival a file may bring clicks."""
+    Every ``seq`` is remembered, in the state store on disk, so a click counts
+    once whenever its file lands.  Where files never come later than
+    ``arrival_delay_ms`` behind the newest arrival, giving that limit bounds the
+    state; clicks of files that do come later are then dropped."""
     use_utc(spark)
-    return stream_table(spark, source, "click_log", files_per_trigger) \
-        .withWatermark("ingest_ts", f"{int(arrival_delay_ms)} milliseconds") \
+    clicks = stream_table(spark, source, table, files_per_trigger)
+    if arrival_delay_ms is None:
+        return clicks.dropDuplicates(["seq"])
+    return clicks.withWatermark("ingest_ts", f"{int(arrival_delay_ms)} milliseconds") \
         .dropDuplicates(["seq", "ingest_ts"])
 
 
@@ -165,7 +164,7 @@ def running_count_stream(spark: SparkSession, source: str, folder: str,
 
 
 def click_archive_stream(spark: SparkSession, source: str, folder: str,
-                         checkpoint: str, arrival_delay_ms: int = ARRIVAL_DELAY_MS,
+                         checkpoint: str, arrival_delay_ms: int | None = None,
                          files_per_trigger: int | None = None,
                          timeout_s: int | None = DEFAULT_TIMEOUT_S) -> DataFrame:
     """Distinct clicks appended to Parquet files exactly once: ``seq,

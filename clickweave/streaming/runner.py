@@ -61,15 +61,15 @@ def append_to_folder(stream: DataFrame, folder: str, checkpoint: str,
 
 
 def upsert_batches(stream: DataFrame, folder: str, checkpoint: str,
-                   name: str | None = None,
-                   timeout_s: int | None = DEFAULT_TIMEOUT_S) -> StreamingQuery:
+                   name: str | None = None, timeout_s: int | None = DEFAULT_TIMEOUT_S,
+                   mode: str = "update") -> StreamingQuery:
     """Run ``stream`` in update mode over the available input; micro-batch
     ``b``'s changed rows go to ``folder/batch=b``.  Overwriting that folder
     makes a replayed batch idempotent."""
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
 
-    writer = (stream.writeStream.outputMode("update").foreachBatch(write)
+    writer = (stream.writeStream.outputMode(mode).foreachBatch(write)
               .option("checkpointLocation", checkpoint).trigger(availableNow=True))
     if name:
         writer = writer.queryName(name)

@@ -7,8 +7,13 @@ import datetime as dt
 import decimal
 import math
 import os
+import tempfile
+import time
 
 import duckdb
+from pyspark.sql import functions as F
+
+from clickweave.sources.tables import read_table, table_path
 
 TABLES = ["click_log", "click_lines", "app_payments", "provider_payments",
           "action_log", "action_rules", "word_lines"]
@@ -80,3 +85,29 @@ def assert_same(df, con, sql: str) -> None:
     if got != want:
         bad = [(g, w) for g, w in zip(got, want) if g != w][:3]
         raise AssertionError(f"rows differ, first: {bad}")
+
+
+def land_in_order(spark, base, name, order, source, parts, of) -> None:
+    """Append some of ``of`` equal ranges of ``order`` to the feed ``name`` in
+    ``source``, each as a file of its own, one after the other."""
+    rows = read_table(spark, base, name)
+    low, high = rows.agg(F.min(order), F.max(order)).first()
+    step = (high - low) // of + 1
+    for i in parts:
+        start = low + i * step
+        rows.where((F.col(order) >= start) & (F.col(order) < start + step)).coalesce(1) \
+            .write.mode("append").parquet(table_path(source, name))
+        time.sleep(0.05)
+
+
+def run_in_two(spark, base, job, feeds, parts=4, last=None, **options):
+    """The result of a stream job that stops after half of the files of ``feeds``
+    (name and order column) and is started again for the others, then with the
+    options ``last`` too."""
+    work = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    source, out, checkpoint = (os.path.join(work, x) for x in ("source", "out", "checkpoint"))
+    for half, more in ((range(parts // 2), {}), (range(parts // 2, parts), last or {})):
+        for name, order in feeds:
+            land_in_order(spark, base, name, order, source, half, parts)
+        result = job(spark, source, out, checkpoint, files_per_trigger=1, **options, **more)
+    return result
