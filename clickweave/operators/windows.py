@@ -66,13 +66,19 @@ def window_pv_uv(df: DataFrame, size: int, slide: int | None = None,
         .agg(F.count(F.lit(1)).alias("pv"), F.count_distinct(user).alias("uv"))
 
 
+def with_cumulating_window(df: DataFrame, step: int, size: int, ts: str = "ts_ms") -> DataFrame:
+    """Add ``window_start_ms`` and ``window_end_ms``: one row per cumulating
+    window ``[s, s + k*step)`` of the ``size`` window that contains the row's
+    time.  Rows with a null time are dropped."""
+    return (df.where(F.col(ts).isNotNull()).withColumn("window_start_ms", floor_to(ts, size))
+            .withColumn("window_end_ms", F.explode(cumulate_ends(ts, step, size))))
+
+
 def cumulate_count(df: DataFrame, key: str, step: int, size: int,
                    ts: str = "ts_ms") -> DataFrame:
     """Cumulating windows ``[s, s + k*step)`` of each ``size`` window: count
     per key over each prefix of the window that holds at least one row."""
-    timed = df.where(F.col(ts).isNotNull())
-    return (timed.withColumn("window_start_ms", floor_to(ts, size))
-            .withColumn("window_end_ms", F.explode(cumulate_ends(ts, step, size)))
+    return (with_cumulating_window(df, step, size, ts)
             .groupBy(key, "window_start_ms", "window_end_ms")
             .agg(F.count(F.lit(1)).alias("cnt")))
 

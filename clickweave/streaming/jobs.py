@@ -6,13 +6,15 @@ has landed with ``trigger(availableNow=True)`` and writes through one of
 the sinks of :mod:`clickweave.streaming.runner`, so a job restarted with
 the same checkpoint folder resumes exactly where it stopped.
 
-Re-deliveries of a click are identical rows, so they are dropped on
-``(seq, event time)`` under the event-time watermark: the de-duplicating
-state of a record is evicted once the watermark passes it, and state stays
-bounded however long the stream runs.  Window state is evicted the same
-way.  ``delay_ms`` is how far behind the newest event time a click may
-arrive and still count, so every job asks its caller for it; with a delay that covers the input's disorder, the
-final rows equal those of the batch job of the same name.
+Re-deliveries of a click are identical rows.  Window counts, rankings and
+payment outcomes drop none but these, whatever file brings a row
+(:func:`arrived_click_stream`).  Joins and sessions run on Spark's own
+event-time state (:func:`timed_click_stream`), where rows more than ``delay_ms``
+behind the newest event time are dropped and state is evicted at that age.
+
+``delay_ms`` has no default, as only the caller knows the input.  With a delay
+that covers its disorder, the final rows equal those of the batch job of the same
+name.
 """
 
 from __future__ import annotations
@@ -26,15 +28,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from clickweave.functions.text import java_split
-from clickweave.functions.time import et_millis
+from clickweave.functions.time import et_millis, floor_to
 from clickweave.operators.joins import match_rules
 from clickweave.operators.ranking import rank_within
+from clickweave.operators.windows import window_count, with_cumulating_window, with_window
 from clickweave.plans.sinks import relay_click_messages
 from clickweave.plans.tables import parse_click_lines
 from clickweave.session import use_utc
 from clickweave.sources.tables import read_table, stream_table
-from clickweave.streaming.runner import (DEFAULT_TIMEOUT_S, append_to_folder,
-                                         await_done, read_latest, upsert_batches)
+from clickweave.streaming.runner import (DEFAULT_TIMEOUT_S, append_to_folder, await_done,
+                                         close_groups, read_latest, upsert_batches)
 
 
 def timed_click_stream(spark: SparkSession, source: str, delay_ms: int,
@@ -66,48 +69,77 @@ def arrived_click_stream(spark: SparkSession, source: str, arrival_delay_ms: int
         .dropDuplicates(["seq", "ingest_ts"])
 
 
-def _window_counts(clicks: DataFrame, key: str, size: int) -> DataFrame:
-    """Clicks per key and tumbling event-time window, with the window as
-    epoch milliseconds; grouping on ``window(et)`` lets the watermark evict
-    closed windows."""
-    w = F.window("et", f"{int(size)} milliseconds")
-    counted = clicks.where(F.col(key).isNotNull()).groupBy(key, w.alias("w")) \
-        .agg(F.count(F.lit(1)).alias("cnt"))
-    return counted.select(key, "cnt",
-                          F.unix_millis("w.start").alias("window_start_ms"),
-                          F.unix_millis("w.end").alias("window_end_ms"))
-
-
 def url_view_count_stream(spark: SparkSession, source: str, folder: str,
                           checkpoint: str, size: int = 10_000,
-                          *, delay_ms: int,
                           files_per_trigger: int | None = None,
                           timeout_s: int | None = DEFAULT_TIMEOUT_S) -> DataFrame:
-    """Views per url and tumbling window, kept up to date: each micro-batch
-    writes the windows it changed, and the result holds each window's
-    newest count: ``url, cnt, window_start_ms, window_end_ms``."""
-    clicks = timed_click_stream(spark, source, delay_ms, files_per_trigger)
-    upsert_batches(_window_counts(clicks, "url", size), folder, checkpoint,
-                   name="url_view_count", timeout_s=timeout_s)
-    return read_latest(spark, folder, ["url", "window_start_ms", "window_end_ms"]) \
-        .select("url", "cnt", "window_start_ms", "window_end_ms")
+    """Views per url and tumbling window, kept up to date: ``url, cnt,
+    window_start_ms, window_end_ms``.
+
+    Each micro-batch writes the counts of its own clicks, and the result adds
+    them up.  So a click counts however late it is, and no window is kept in
+    memory."""
+    clicks = arrived_click_stream(spark, source, files_per_trigger=files_per_trigger).where(F.col("url").isNotNull())
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        window_count(batch, "url", size).write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
+
+    await_done(clicks.writeStream.foreachBatch(count).option("checkpointLocation", checkpoint)
+               .trigger(availableNow=True).queryName("url_view_count").start(), timeout_s)
+    return _added_up(spark.read.parquet(folder), "url").select("url", "cnt", "window_start_ms", "window_end_ms")
+
+
+def _added_up(counts: DataFrame, key: str) -> DataFrame:
+    return counts.groupBy(key, "window_start_ms", "window_end_ms").agg(F.sum("cnt").alias("cnt"))
+
+
+def _closing_counts(spark: SparkSession, windowed: DataFrame, key: str, folder: str, checkpoint: str, give, **options) -> None:
+    """Count the rows of ``windowed``, a stream with ``window_start_ms`` and
+    ``window_end_ms``, per ``key`` and window.  ``give`` gets windows as they
+    close, see :func:`clickweave.streaming.runner.close_groups`."""
+    names = [key, "window_start_ms", "window_end_ms"]
+
+    def merge(held: DataFrame, batch: DataFrame) -> DataFrame:
+        new = batch.select(*names, F.lit(1).cast("long").alias("cnt"), F.col("ts_ms").alias("newest_ms"))
+        return held.unionByName(new).groupBy(*names).agg(F.sum("cnt").alias("cnt"), F.max("newest_ms").alias("newest_ms"))
+
+    close_groups(spark, windowed, folder, checkpoint,
+                 f"{key} string, window_start_ms long, window_end_ms long, cnt long, newest_ms long",
+                 merge=merge, closed=lambda time: F.col("window_end_ms") <= time, give=give, **options)
 
 
 def closed_window_counts_stream(spark: SparkSession, source: str, folder: str,
                                 checkpoint: str, size: int = 10_000,
-                                *, delay_ms: int,
+                                *, delay_ms: int, end_of_input: bool = False,
                                 files_per_trigger: int | None = None,
                                 timeout_s: int | None = DEFAULT_TIMEOUT_S) -> DataFrame:
-    """Views per url and tumbling window, each emitted once, when the
-    watermark passes the window's end (the event-time timer of the window
-    fires): ``url, cnt, window_start_ms, window_end_ms``.
+    """Views per url and tumbling window, each written once, when the window
+    closes: ``url, cnt, window_start_ms, window_end_ms``.
 
-    Append mode writes every closed window exactly once; windows still open
-    when the input runs out stay in state until later input closes them."""
-    clicks = timed_click_stream(spark, source, delay_ms, files_per_trigger)
-    append_to_folder(_window_counts(clicks, "url", size), folder, checkpoint,
-                     name="closed_window_counts", timeout_s=timeout_s)
-    return spark.read.parquet(folder).select("url", "cnt", "window_start_ms", "window_end_ms")
+    A window closes when a click ``delay_ms`` newer than its end has come, or
+    with ``end_of_input``.  A click that comes later still is written as a count
+    of its own, which the result adds."""
+    clicks = arrived_click_stream(spark, source, files_per_trigger=files_per_trigger).where(F.col("url").isNotNull())
+    _closing_counts(spark, with_window(clicks, size), "url", folder, checkpoint,
+                    lambda windows, *_: {"counts": windows.drop("newest_ms")},
+                    delay_ms=delay_ms, end_of_input=end_of_input, name="closed_window_counts", timeout_s=timeout_s)
+    return _added_up(spark.read.parquet(f"{folder}/counts"), "url").select("url", "cnt", "window_start_ms", "window_end_ms")
+
+
+def cumulating_counts_stream(spark: SparkSession, source: str, folder: str, checkpoint: str,
+                             step: int = 10_000, size: int = 30_000, *, delay_ms: int, end_of_input: bool = False,
+                             files_per_trigger: int | None = None,
+                             timeout_s: int | None = DEFAULT_TIMEOUT_S) -> DataFrame:
+    """Clicks per user over the first ``step``, ``2*step``, ... ms of each
+    ``size`` window, each count written once its part of the window has passed,
+    while the window is still open: ``user_name, window_start_ms, window_end_ms,
+    cnt``.  Times are whole seconds.  Late clicks count as in
+    :func:`closed_window_counts_stream`."""
+    clicks = arrived_click_stream(spark, source, files_per_trigger=files_per_trigger).withColumn("et_ms", floor_to("ts_ms", 1000))
+    _closing_counts(spark, with_cumulating_window(clicks, step, size, "et_ms"), "user_name", folder, checkpoint,
+                    lambda windows, *_: {"counts": windows.drop("newest_ms")},
+                    delay_ms=delay_ms, end_of_input=end_of_input, name="cumulating_counts", timeout_s=timeout_s)
+    return _added_up(spark.read.parquet(f"{folder}/counts"), "user_name").select("user_name", "window_start_ms", "window_end_ms", "cnt")
 
 
 def word_count_stream(spark: SparkSession, source: str, folder: str,
@@ -312,35 +344,26 @@ def session_count_stream(spark: SparkSession, source: str, folder: str,
 
 def sliding_top_urls_stream(spark: SparkSession, source: str, folder: str,
                             checkpoint: str, n: int = 1, size: int = 10_000,
-                            slide: int = 5_000, *, delay_ms: int,
+                            slide: int = 5_000, *, delay_ms: int, end_of_input: bool = False,
                             files_per_trigger: int | None = None,
                             timeout_s: int | None = DEFAULT_TIMEOUT_S) -> DataFrame:
-    """The ``n`` most viewed urls of each sliding window, ranked once the
+    """The ``n`` most viewed urls of each sliding window, ranked once, when the
     window has closed: ``window_start_ms, window_end_ms, rn, url, cnt``.
 
-    Counts per url and window run in append mode, so a window's counts all
-    leave state in the micro-batch whose watermark passes the window's end,
-    and only then.  Each such batch is ranked on its own and written to
-    ``folder/batch=<id>``; a replayed batch overwrites its folder, so each
-    closed window is ranked exactly once on its final counts."""
-    clicks = timed_click_stream(spark, source, delay_ms, files_per_trigger) \
-        .where(F.col("url").isNotNull())
-    w = F.window("et", f"{int(size)} milliseconds", f"{int(slide)} milliseconds")
-    counts = clicks.groupBy("url", w.alias("w")).agg(F.count(F.lit(1)).alias("cnt")) \
-        .select("url", "cnt", F.unix_millis("w.start").alias("window_start_ms"),
-                F.unix_millis("w.end").alias("window_end_ms"))
-
-    def rank_closed(batch: DataFrame, batch_id: int) -> None:
-        ranked = rank_within(batch, ["window_start_ms"],
-                             [F.col("cnt").desc(), F.col("url").asc()], n)
-        ranked.select("window_start_ms", "window_end_ms", F.col("rn").cast("int").alias("rn"),
-                      "url", "cnt").write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
-
-    query = (counts.writeStream.outputMode("append").foreachBatch(rank_closed)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True)
-             .queryName("sliding_top_urls").start())
-    await_done(query, timeout_s)
-    return spark.read.parquet(folder).select("window_start_ms", "window_end_ms", "rn", "url", "cnt")
+    A window closes when a click ``delay_ms`` newer than its end has come, or
+    with ``end_of_input``.  Counts of clicks that come later still go to
+    ``folder/late``, as the ranking stands."""
+    clicks = arrived_click_stream(spark, source, files_per_trigger=files_per_trigger).where(F.col("url").isNotNull())
+
+    def rank(windows: DataFrame, before: int | None, _: int) -> dict[str, DataFrame]:
+        late = F.lit(False) if before is None else F.col("window_end_ms") <= before
+        ranked = rank_within(windows.where(~late), ["window_start_ms"], [F.col("cnt").desc(), F.col("url").asc()], n)
+        return {"ranked": ranked.select("window_start_ms", "window_end_ms", F.col("rn").cast("int").alias("rn"), "url", "cnt"),
+                "late": windows.where(late).drop("newest_ms")}
+
+    _closing_counts(spark, with_window(clicks, size, slide), "url", folder, checkpoint, rank,
+                    delay_ms=delay_ms, end_of_input=end_of_input, name="sliding_top_urls", timeout_s=timeout_s)
+    return spark.read.parquet(f"{folder}/ranked").select("window_start_ms", "window_end_ms", "rn", "url", "cnt")
 
 
 def history_join_stream(spark: SparkSession, source: str, folder: str,
@@ -399,106 +422,62 @@ def union_click_streams(spark: SparkSession, source: str, folder: str,
     return spark.read.parquet(folder).select("source", "id", "user_name", "url", "ts_ms")
 
 
-RECONCILE_OUT = "order_id string, outcome string, app_ts_ms long, provider_ts_ms long"
-RECONCILE_STATE = "a long, p long, a_done boolean, p_done boolean"
-
-
-def _reconcile_order(app_wait: int, provider_wait: int):
-    """The keyed function of :func:`payment_reconcile_stream` for the given
-    waits.  Rows reach it only when their event time is past the watermark,
-    so once the watermark reaches a side's earliest time no earlier row of
-    that side can come, and once it is ``app_wait`` past the app time (or
-    ``provider_wait`` past the provider time) no partner that matches can
-    come either.  Each outcome is emitted at the first watermark where it
-    is final, by an event-time timer set for that moment."""
-    def fn(key: tuple, batches: Iterator[pd.DataFrame],
-           state: GroupState) -> Iterator[pd.DataFrame]:
-        a, p, a_done, p_done = state.get if state.exists else (None, None, False, False)
-        if not state.hasTimedOut:
-            for rows in batches:
-                for side, old in (("a", a), ("p", p)):
-                    ts = rows.loc[rows["side"] == side, "ts_ms"]
-                    if not ts.empty:
-                        low = int(ts.min())
-                        new = low if old is None else min(old, low)
-                        if side == "a":
-                            a = new
-                        else:
-                            p = new
-        wm = state.getCurrentWatermarkMs()
-        out, due = [], None
-        if a is not None and p is not None and not a_done and not p_done:
-            if wm > max(a, p):
-                if a - provider_wait <= p <= a + app_wait:
-                    out.append(("matched", a, p))
-                else:
-                    out += [("app_only", a, None), ("provider_only", None, p)]
-                a_done = p_done = True
-            else:
-                due = max(a, p)
-        elif a is not None and not a_done:
-            limit = a if p_done else a + app_wait
-            if wm > limit:
-                out.append(("app_only", a, None))
-                a_done = True
-            else:
-                due = limit
-        elif p is not None and not p_done:
-            limit = p if a_done else p + provider_wait
-            if wm > limit:
-                out.append(("provider_only", None, p))
-                p_done = True
-            else:
-                due = limit
-        # decided sides stay in state, so a later repeat of a reported
-        # side changes nothing, as in the batch job
-        state.update((a, p, a_done, p_done))
-        if due is not None:
-            state.setTimeoutTimestamp(due)
-        if out:
-            order = key[0]
-            yield pd.DataFrame({
-                "order_id": [order] * len(out),
-                "outcome": [o[0] for o in out],
-                "app_ts_ms": pd.array([o[1] for o in out], dtype="Int64"),
-                "provider_ts_ms": pd.array([o[2] for o in out], dtype="Int64")})
-    return fn
-
-
 def payment_reconcile_stream(spark: SparkSession, source: str, folder: str,
                              checkpoint: str, app_wait: int = 5000,
-                             provider_wait: int = 0, *, delay_ms: int,
+                             provider_wait: int = 0, *, delay_ms: int, end_of_input: bool = False,
                              files_per_trigger: int | None = None,
                              timeout_s: int | None = DEFAULT_TIMEOUT_S) -> DataFrame:
     """App payments reconciled with provider notices per order as they
     arrive: ``order_id, outcome, app_ts_ms, provider_ts_ms``, with the
     outcomes of the batch :func:`clickweave.plans.payments.payment_reconcile`.
 
-    Both feeds are one tagged union keyed on the order, with keyed state of
-    four values per order: each side's earliest time and whether it has
-    been reported.  Each outcome is appended once, when the watermark shows
-    it can no longer change.  Re-deliveries need no de-duplication, since
-    an earliest time ignores copies.  Rows without an order id are kept
-    apart per side, as a join never pairs them."""
+    An order waits until no row that could change its outcome is expected,
+    ``delay_ms`` behind the newest time of both feeds, or until ``end_of_input``.
+    It is then written and freed.  A side counts once: what comes for it after
+    that is told apart by the outcomes already written, whose order ids each
+    micro-batch reads."""
     use_utc(spark)
 
-    def side(name: str, tag: str) -> DataFrame:
-        s = stream_table(spark, source, name, files_per_trigger) \
-            .where(F.col("ts_ms").isNotNull())
-        return s.select("order_id", F.lit(tag).alias("side"), "ts_ms",
-                        F.when(F.col("order_id").isNull(), F.lit(tag)).otherwise(F.lit(""))
-                        .alias("lane"),
-                        et_millis("ts_ms").alias("et")) \
-            .withWatermark("et", f"{int(delay_ms)} milliseconds")
-
-    tagged = side("app_payments", "a").unionByName(side("provider_payments", "p"))
-    outcomes = tagged.groupBy("order_id", "lane").applyInPandasWithState(
-        _reconcile_order(app_wait, provider_wait), RECONCILE_OUT, RECONCILE_STATE,
-        "append", GroupStateTimeout.EventTimeTimeout)
-    append_to_folder(outcomes, folder, checkpoint, name="payment_reconcile",
-                     timeout_s=timeout_s)
-    return spark.read.parquet(folder).select(
-        "order_id", "outcome", "app_ts_ms", "provider_ts_ms")
+    def side(name: str, own: str, other: str) -> DataFrame:
+        # Rows without an order id are kept apart per side, as a join never pairs them.
+        return stream_table(spark, source, name, files_per_trigger).where(F.col("ts_ms").isNotNull()).select(
+            "order_id", F.when(F.col("order_id").isNull(), F.lit(name)).alias("lane"),
+            F.col("ts_ms").alias(own), F.lit(None).cast("long").alias(other), F.col("ts_ms").alias("newest_ms"))
+
+    order = ["order_id", "lane"]
+    app, provider = F.col("app_ts_ms"), F.col("provider_ts_ms")
+    schema = "order_id string, lane string, app_ts_ms long, provider_ts_ms long"
+    folders = f"{folder}/outcomes"
+
+    def merge(held: DataFrame, batch: DataFrame) -> DataFrame:
+        return held.unionByName(batch).groupBy(*order).agg(
+            F.min("app_ts_ms").alias("app_ts_ms"), F.min("provider_ts_ms").alias("provider_ts_ms"), F.max("newest_ms").alias("newest_ms"))
+
+    def closed(time: int):
+        return F.greatest(app + F.when(provider.isNull(), app_wait).otherwise(0),
+                          provider + F.when(app.isNull(), provider_wait).otherwise(0)) < time
+
+    def give(orders: DataFrame, before: int | None, batch_id: int) -> dict[str, DataFrame]:
+        if batch_id > 0:
+            same = F.col("o.order_id").eqNullSafe(F.col("w.order_id")) & F.col("o.lane").eqNullSafe(F.col("w.lane"))
+            written = spark.read.schema(schema + ", batch int").parquet(folders).where(F.col("batch") < batch_id).alias("w") \
+                .join(orders.alias("o"), same, "left_semi").groupBy(*order) \
+                .agg(F.count("app_ts_ms").alias("apps"), F.count("provider_ts_ms").alias("providers"))
+            fresh = lambda ts, times: F.when(F.coalesce(F.col(times), F.lit(0)) == 0, F.col(ts)).alias(ts)
+            orders = orders.alias("o").join(written.alias("w"), same, "left") \
+                .select("o.order_id", "o.lane", fresh("app_ts_ms", "apps"), fresh("provider_ts_ms", "providers"))
+        row = lambda outcome, a, p: F.struct(F.lit(outcome).alias("outcome"), a.alias("app_ts_ms"), p.alias("provider_ts_ms"))
+        none = F.lit(None).cast("long")
+        matched = F.coalesce(provider.between(app - provider_wait, app + app_wait), F.lit(False))
+        rows = F.when(matched, F.array(row("matched", app, provider))).otherwise(F.filter(
+            F.array(row("app_only", app, none), row("provider_only", none, provider)),
+            lambda x: x["app_ts_ms"].isNotNull() | x["provider_ts_ms"].isNotNull()))
+        return {"outcomes": orders.select(*order, F.explode(rows).alias("row")).select(*order, "row.*")}
+
+    feeds = side("app_payments", "app_ts_ms", "provider_ts_ms").unionByName(side("provider_payments", "provider_ts_ms", "app_ts_ms"))
+    close_groups(spark, feeds, folder, checkpoint, schema + ", newest_ms long", merge=merge, closed=closed, give=give,
+                 delay_ms=delay_ms, end_of_input=end_of_input, name="payment_reconcile", timeout_s=timeout_s)
+    return spark.read.parquet(folders).select("order_id", "outcome", "app_ts_ms", "provider_ts_ms")
 
 
 ACTION_PAIR_OUT = "user_name string, seq long, prev_action string, action string"

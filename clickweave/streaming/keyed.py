@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from clickweave.functions.time import et_millis
-from clickweave.session import ship_code
+from clickweave.session import RECOMMENDED_CONF, ship_code
 from clickweave.streaming.jobs import arrived_click_stream
 from clickweave.streaming.runner import DEFAULT_TIMEOUT_S, append_to_folder, read_latest, upsert_batches
 
@@ -39,6 +39,8 @@ def by_user(clicks: DataFrame, processor: StatefulProcessor, schema: str, timers
     user.  With ``timers`` it may set event-time timers, and ``clicks`` must have
     a watermark."""
     ship_code()
+    # The only state store that can hold several states of a key, and timers.
+    clicks.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", RECOMMENDED_CONF["spark.sql.streaming.stateStore.providerClass"])
     return clicks.groupBy("user_name").transformWithStateInPandas(
         processor, schema, "Append", "EventTime" if timers else "None")
 

@@ -15,11 +15,17 @@ Two sinks cover the output modes:
   ``batch=<id>`` folder, overwriting it when a failed batch is replayed.
   :func:`read_latest` keeps, per key, the row of the newest batch, which
   is the final value of every key once the input is consumed.
+
+Spark's own windows drop rows behind the watermark.  :func:`close_groups` keeps
+open groups as a table instead, drops nothing, and can close all of them when
+the input ends.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -92,3 +98,52 @@ def read_latest(spark: SparkSession, folder: str, keys: list[str]) -> DataFrame:
     latest = rows.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col("batch")).alias("__v"))
     return latest.select(*keys, *[F.col(f"__v.{c}").alias(c) for c in values])
+
+
+def close_groups(spark: SparkSession, stream: DataFrame, folder: str, checkpoint: str, schema: str, *,
+                 merge: Callable[[DataFrame, DataFrame], DataFrame], closed: Callable[[int], Column],
+                 give: Callable[[DataFrame, int | None, int], dict[str, DataFrame]], delay_ms: int,
+                 end_of_input: bool, name: str, timeout_s: int | None = DEFAULT_TIMEOUT_S) -> StreamingQuery:
+    """Gather the rows of ``stream`` in groups and give each group's result once
+    it has closed.
+
+    ``schema`` is that of a group; its column ``newest_ms`` is the newest event
+    time among its rows.  ``merge(open groups, new rows)`` gives the groups after a
+    micro-batch.  ``closed(time)`` tells which of them are closed once no row
+    before ``time`` is expected, which is ``delay_ms`` behind the newest one.
+    ``give(groups, time, batch id)`` turns closed groups into output rows, by the
+    name of the folder they go to; ``time`` is that before the micro-batch, so
+    what had closed by then comes from a row that was later than ``delay_ms``.
+
+    Groups lie in ``folder/groups/batch=<id>``, where a replayed micro-batch finds
+    the same ones.  ``end_of_input`` closes all; if more input comes later, its
+    first micro-batch replaces what that gave."""
+    def groups(batch_id: int) -> tuple[DataFrame, int | None]:
+        rows = spark.read.schema(schema).parquet(f"{folder}/groups/batch={batch_id}")
+        newest = rows.agg(F.max("newest_ms")).first()[0]
+        return rows, None if newest is None else newest - delay_ms
+
+    def write(rows: DataFrame, before: int | None, batch_id: int) -> None:
+        for part, given in give(rows, before, batch_id).items():
+            given.write.mode("overwrite").parquet(f"{folder}/{part}/batch={batch_id}")
+
+    def advance(batch: DataFrame, batch_id: int) -> None:
+        held, before = groups(batch_id - 1)
+        if before is not None:
+            held = held.where(~closed(before))
+        merged = merge(held, batch)
+        merged.withColumn("newest_ms", F.greatest("newest_ms", F.lit(None if before is None else before + delay_ms).cast("long"))) \
+            .write.mode("overwrite").parquet(f"{folder}/groups/batch={batch_id}")
+        rows, after = groups(batch_id)
+        write(rows.where(F.lit(False) if after is None else closed(after)), before, batch_id)
+
+    none = spark.createDataFrame([], schema)
+    none.write.mode("overwrite").parquet(f"{folder}/groups/batch=-1")
+    write(none, None, -1)
+    query = await_done(stream.writeStream.foreachBatch(advance).option("checkpointLocation", checkpoint)
+                       .trigger(availableNow=True).queryName(name).start(), timeout_s)
+    if end_of_input:
+        last = spark.read.parquet(f"{folder}/groups").agg(F.max("batch")).first()[0]
+        rows, before = groups(last)
+        write(rows if before is None else rows.where(~closed(before)), before, last + 1)
+    return query

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from clickweave.plans import eventtime
 from clickweave.sources.tables import read_table, table_path
-from clickweave.streaming.late import late_url_count_stream
-from support import assert_same, data_dir, duck
+from clickweave.streaming.late import late_click_events_stream, late_url_count_stream
+from support import assert_same, data_dir, duck, run_in_two, spark_rows
 
 KEY = ["url", "window_start_ms", "window_end_ms"]
 
@@ -38,7 +38,7 @@ def test_late_counts_and_late_rows_equal_the_batch_jobs_after_a_restart(spark):
         if i == 2:  # stops here, closing its windows too early, and is started again below
             late_url_count_stream(spark, source, out, checkpoint, end_of_input=True, files_per_trigger=1)
     emitted = late_url_count_stream(spark, source, out, checkpoint, end_of_input=True, files_per_trigger=1)
-    newest = emitted.groupBy(*KEY).agg(F.max("cnt").alias("cnt"), F.max("late_updates").alias("late_updates"))
+    newest = emitted.groupBy(*KEY).agg(F.max("cnt").alias("cnt"), F.count("late_id").alias("late_updates"))
     assert_same(newest, con, eventtime.LATE_URL_COUNT_SQL)
     late = spark.read.parquet(f"{out}/late").select("line_id", "user_name", "url", "ts_ms")
     assert con.execute(f"SELECT count(*) FROM ({eventtime.LATE_SIDE_OUTPUT_SQL})").fetchone()[0] > 0
@@ -58,6 +58,33 @@ def test_each_late_click_emits_a_new_count(spark):
         _land(spark.createDataFrame([(number + i, line) for i, line in enumerate(part)], "line_id long, line string"), source)
         number += len(part)
     got = late_url_count_stream(spark, source, out, checkpoint, files_per_trigger=1).collect()
-    assert sorted((r.url, r.window_start_ms, r.cnt, r.late_updates) for r in got) == \
-        [("/x", 0, 2, 0), ("/x", 0, 3, 1), ("/x", 0, 4, 2), ("/y", 10_000, 1, 0)]
+    assert sorted((r.url, r.window_start_ms, r.emission, r.cnt, r.late_id) for r in got) == \
+        [("/x", 0, 1, 2, None), ("/x", 0, 2, 3, 3), ("/x", 0, 3, 4, 5), ("/y", 10_000, 1, 1, None)]
     assert [tuple(r) for r in spark.read.parquet(f"{out}/late").drop("batch").collect()] == [(7, "e", "/x", 5000)]
+
+
+def lateness_by_hand(rows):
+    """The events of (seq, url, time) rows, click by click."""
+    found, on_time, late, newest = [], {}, {}, None
+    for seq, url, ts in sorted(rows):
+        start = ts // 10_000 * 10_000
+        window = (url, start, start + 10_000)
+        behind = -1 if newest is None else newest - 2_001 - (start + 9_999)
+        if newest is None or behind < 0:
+            on_time[window] = on_time.get(window, 0) + 1
+        elif behind < 60_000:
+            late[window] = late.get(window, 0) + 1
+            found.append(("update", *window, on_time.get(window, 0) + late[window], seq))
+        else:
+            found.append(("too_late", *window, None, seq))
+        newest = ts if newest is None else max(newest, ts)
+    return found + [("close", *window, n, None) for window, n in on_time.items()]
+
+
+def test_click_events(spark):
+    base = data_dir("odd")
+    rows = read_table(spark, base, "click_log").where("url is not null and ts_ms is not null").select("seq", "url", "ts_ms").distinct()
+    want = lateness_by_hand(map(tuple, rows.collect()))
+    assert {x[0] for x in want} == {"close", "update", "too_late"}
+    got = run_in_two(spark, base, late_click_events_stream, [("click_log", "seq")], last={"end_of_input": True})
+    assert spark_rows(got) == sorted(want, key=lambda r: tuple((x is None, repr(x)) for x in r))
