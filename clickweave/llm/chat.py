@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickweave.llm.common import other_columns
+
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 
 
@@ -91,14 +93,15 @@ def format_chats(records: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS, trai
 
     A missing role or text counts as empty.  A record that is null, no JSON or
     of an unknown layout stays, with all three columns null.  Repeated rows
-    are formatted each; an empty table gives an empty table.
+    are formatted each; an empty table gives an empty table.  Columns of
+    ``records`` named like the new ones are replaced.
     """
-    kept = [F.col(c) for c in records.columns if c != "record"]
-    parsed = records.select(*kept, F.try_parse_json("record").alias("record"))
+    kept = other_columns(records, ["record", "layout", "formatted", "loss_spans"])
+    parsed = records.select(F.struct(*kept or [F.lit(0)]).alias("kept"), F.try_parse_json("record").alias("record"))
     marked = parsed.withColumn("record_layout", layout_fingerprint(F.col("record")))
     known = [(x, F.col("record_layout") == layout_fingerprint(F.parse_json(F.lit(x.example)))) for x in layouts]
     pick = lambda value: reduce(lambda chain, x: chain.when(x[1], value(x[0])), known[1:], F.when(known[0][1], value(known[0][0])))
-    turned = marked.select(*kept, pick(lambda x: F.lit(x.name)).alias("layout"),
+    turned = marked.select("kept", pick(lambda x: F.lit(x.name)).alias("layout"),
                            pick(lambda x: _turns(x, F.col("record"))).alias("record_turns"))
     safe = turned.withColumn("record_turns", F.transform("record_turns", lambda t: F.struct(
         (t["role"] == trained_role).alias("trained"),
@@ -112,7 +115,7 @@ def format_chats(records: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS, trai
                         F.when(t["trained"], F.concat(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
 
     return safe.select(
-        *kept, "layout",
+        *[F.col("kept")[c].alias(c) for c in kept], "layout",
         F.array_join(F.transform("record_turns", lambda t: F.concat(t["head"], t["text"], F.lit(END))), "").alias("formatted"),
         F.aggregate("record_turns", empty, add)["spans"].alias("loss_spans"))
 

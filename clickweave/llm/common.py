@@ -30,16 +30,24 @@ def small_batches(spark: SparkSession) -> None:
         spark.conf.set(key, str(ROWS_PER_BATCH))
 
 
+def other_columns(df: DataFrame, names: list[str]) -> list[str]:
+    """The columns of ``df`` that an operator keeps beside those of its own,
+    ``names``: one that is named like these, in any case, gives way to them."""
+    own = {name.lower() for name in names}
+    return [c for c in df.columns if c.lower() not in own]
+
+
 def map_texts(df: DataFrame, setup: Callable[[], Callable[[bytes], tuple]],
               added: pa.Schema) -> DataFrame:
-    """``df`` with its column ``text`` replaced by the columns ``added``.
+    """``df`` with its column ``text``, and any named like one of ``added``,
+    replaced by the columns ``added``.
 
     ``setup()`` runs once per task and returns the function that turns one
     text, as UTF-8 bytes, into the values of the added columns.  A null text
     is treated as an empty one."""
     ship_code()
     small_batches(df.sparkSession)
-    kept = [c for c in df.columns if c != "text"]
+    kept = other_columns(df, ["text", *added.names])
     source = df.select(*kept, F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -194,7 +194,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
     with score 0 and never accepted; so is every text without a model.  A text
     in a language that the model does not know is not accepted either, but a
     model of a single language cannot tell others from it.
-    Repeated rows are treated alike; an empty table gives an empty table."""
+    Repeated rows are treated alike; an empty table gives an empty table.
+    Columns of ``docs`` named like the new ones are replaced."""
     def setup():
         return model.predict if model else lambda text: (UNKNOWN, 0.0, False)
 

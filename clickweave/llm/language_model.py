@@ -6,12 +6,11 @@ there.  A byte that never followed is predicted from a context shorter by one
 after an escape, whose probability grows with the number of different bytes
 seen, and what the longer context has already ruled out is excluded there.
 
-The counts cover the whole corpus.  The trie has a fixed capacity: if the
-corpus has more contexts, those seen most often are kept, each with all its
-bytes, and shorter contexts stand in for the others.
+The word model counts every word of the corpus.
 
-The word model counts every word of the corpus, and its table grows with the
-corpus.  Frequent words are looked up in each task; all others are joined.
+All counts cover the whole corpus and lie in tables that grow with it.  Each task
+looks up frequent words, and bytes after frequent contexts, by itself; all others
+are joined.  So where a word or a context is looked up changes no score.
 """
 
 from __future__ import annotations
@@ -25,21 +24,23 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickweave.llm.common import fold, map_texts, small_batches
+from clickweave.llm.common import fold, map_texts, other_columns, small_batches
 from clickweave.session import checkpointed, ship_code
 
 #: Stands before the first and after the last byte of a text; UTF-8 never uses it.
 EDGE = 255
 #: Bytes of the longest context.
 DEPTH = 5
-#: Most runs of context and next byte that the trie holds.
-TRIE_CAPACITY = 3_000_000
+#: Runs of a frequent context and the next byte that each task looks up by itself.
+FREQUENT_RUNS = 3_000_000
 #: Bytes looked at at a time.
 PART = 1 << 20
-#: Different words that a task counts before it passes them on.
-HELD_WORDS = 300_000
+#: Different words, and runs of bytes, that a task counts before it passes them on.
+HELD_WORDS, HELD_RUNS = 300_000, 8_000_000
 #: Frequent words that each task looks up by itself.
 FREQUENT_WORDS = 100_000
+#: Columns that :func:`score_texts` adds.
+SCORES = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
 
 
 def _runs(text: bytes) -> Iterator[np.ndarray]:
@@ -83,6 +84,9 @@ def corpus_counts(docs: DataFrame) -> DataFrame:
                 if size > 2 * PART:
                     runs, times = merged()
                     waiting, size = [], 0
+                    if len(runs) > HELD_RUNS:
+                        yield told(pa.nulls(len(runs), pa.binary()), pa.array(runs), times)
+                        runs, times = runs[:0], times[:0]
                 if len(words) > HELD_WORDS:
                     yield told(pa.array(list(words), pa.binary()), pa.nulls(len(words), pa.int64()), list(words.values()))
                     words.clear()
@@ -96,16 +100,22 @@ def corpus_counts(docs: DataFrame) -> DataFrame:
     return counted.groupBy("word", "run").agg(F.sum("n").alias("n"))
 
 
-def trie_runs(counts: DataFrame, capacity: int = TRIE_CAPACITY) -> DataFrame:
-    """``key, n``: the runs of every context length, of the most frequent
-    contexts that fit ``capacity``.  ``key`` is a run with the length of its
-    context above bit 56."""
-    key = F.expr("run | shiftleft(cast(depth as bigint), 56)").alias("key")
+def context_runs(counts: DataFrame) -> DataFrame:
+    """``depth, run, n``: how often each run of ``depth`` bytes and the next
+    stands in the corpus, for every depth up to the longest context."""
     depth = F.explode(F.sequence(F.lit(0), F.lit(DEPTH))).alias("depth")
-    runs = checkpointed(
+    return checkpointed(
         counts.where("run is not null").select(depth, "run", "n")
         .withColumn("run", F.expr("run & (shiftleft(1L, 8 * (depth + 1)) - 1)"))
         .groupBy("depth", "run").agg(F.sum("n").alias("n")), "runs")
+
+
+def frequent_runs(runs: DataFrame, most: int = FREQUENT_RUNS) -> tuple[DataFrame, bool]:
+    """``key, n``: the ``runs`` of the most frequent contexts, each with all its
+    bytes, ``most`` at most, and whether these are all.  ``key`` is a run with
+    the length of its context above bit 56.  A context is never less frequent than
+    a longer one that ends with it, so those are kept too."""
+    key = F.expr("run | shiftleft(cast(depth as bigint), 56)").alias("key")
     contexts = runs.groupBy("depth", F.shiftright("run", 8).alias("context")) \
         .agg(F.sum("n").alias("total"), F.count("*").alias("kinds"))
     # One row for each power of two that a context's count reaches.
@@ -114,13 +124,53 @@ def trie_runs(counts: DataFrame, capacity: int = TRIE_CAPACITY) -> DataFrame:
     held, least = 0, 0
     for size in sizes:
         held += size["runs"]
-        if held > capacity:
+        if held > most:
             least = size["power"] + 1
             break
     if not least:
-        return runs.select(key, "n")
+        return runs.select(key, "n"), True
     kept = contexts.where(F.col("total") >= 2 ** least).select("depth", "context")
-    return runs.withColumn("context", F.shiftright("run", 8)).join(kept, ["depth", "context"]).select(key, "n")
+    return runs.withColumn("context", F.shiftright("run", 8)).join(kept, ["depth", "context"]).select(key, "n"), False
+
+
+def rare_run_logs(asked: DataFrame, runs: DataFrame) -> DataFrame:
+    """``run, log``: the log10 probability, under the byte model of ``runs``, of
+    the last byte of every ``asked`` ``run`` of the longest context.
+
+    Goes from the shortest context to the longest.  Each step finds the values of
+    a run next to those of the run that is shorter by one, which at most 256
+    others share."""
+    log = lambda x: F.log10(F.greatest(x, F.lit(1)))
+    cut = lambda run, size: F.col(run).bitwiseAND((1 << 8 * size) - 1)
+    shorter = runs.select((F.col("depth") + 1).alias("depth"), F.col("run").alias("end"), F.col("n").alias("shorter_n"))
+    contexts = checkpointed(
+        runs.withColumn("end", F.expr("run & (shiftleft(1L, 8 * depth) - 1)")).join(shorter, ["depth", "end"], "left")
+        .groupBy("depth", F.shiftright("run", 8).alias("context"))
+        .agg(F.sum("n").alias("total"), F.count("*").alias("kinds"), F.coalesce(F.sum("shorter_n"), F.lit(0)).alias("excluded")), "contexts")
+    seen = runs.where("depth = 0").count()
+    unseen = -float(np.log10(max(1, 256 - seen)))
+    # ``log`` is what the last byte gets from this context, ``rest`` what it gets
+    # beyond the context shorter by one, once that has been left by an escape.
+    known = asked.sparkSession.range(1).select(
+        F.lit(0).cast("long").alias("run"), *[F.lit(None).cast("long").alias(c) for c in ("n", "total", "kinds")],
+        F.lit(unseen).alias("log"), F.lit(unseen).alias("rest"))
+    for depth in range(DEPTH + 1):
+        here = asked.select(cut("run", depth + 1).alias("run")).distinct() \
+            .select("run", F.shiftright("run", 8).alias("context"), cut("run", depth).alias("end")) \
+            .join(runs.where(F.col("depth") == depth).select("run", "n"), "run", "left") \
+            .join(contexts.where(F.col("depth") == depth).drop("depth"), "context", "left") \
+            .join(known.select(F.col("run").alias("end"), *[F.col(c).alias(f"end_{c}") for c in known.columns[1:]]), "end", "left")
+        more_kinds = F.coalesce(F.col("end_kinds") - F.col("kinds"), F.lit(0))
+        room = log(F.col("end_total") - F.col("excluded") + more_kinds)
+        escaped = F.when(F.col("end_n").isNotNull(), log(F.col("end_n")) - room) \
+            .otherwise(F.when(more_kinds > 0, log(more_kinds) - room).otherwise(0) + F.col("end_rest"))
+        whole = log(F.col("total") + F.col("kinds"))
+        known = checkpointed(here.select(
+            "run", "n", "total", "kinds",
+            F.when(F.col("n").isNotNull(), log(F.col("n")) - whole)
+            .when(F.col("total").isNotNull(), log(F.col("kinds")) - whole + escaped).otherwise(F.col("end_log")).alias("log"),
+            escaped.alias("rest")), "rare_runs")
+    return known.select("run", "log")
 
 
 class Table:
@@ -164,8 +214,9 @@ def _owner(key: np.ndarray) -> np.ndarray:
 class ByteModel:
     """Log10 probabilities of bytes after their contexts."""
 
-    def __init__(self, key: np.ndarray, n: np.ndarray):
-        """Takes the columns of :func:`trie_runs`."""
+    def __init__(self, key: np.ndarray, n: np.ndarray, whole: bool = True):
+        """Takes the result of :func:`frequent_runs`."""
+        self.whole = whole
         order = np.argsort(key)
         key, n = key[order], n[order].astype(float)
         # Runs of one context stand together, so contexts come out sorted too.
@@ -186,18 +237,25 @@ class ByteModel:
         room = total[below] - excluded + more_kinds
         log = lambda x: np.log10(np.maximum(x, 1))
         open_up = more_kinds > 0
-        whole = log(total + kinds)
+        all_ = log(total + kinds)
         n = log(n)
-        self.runs = Table(key, n, n - np.repeat(whole, kinds))
-        self.contexts = Table(contexts, log(kinds) - whole, np.where(open_up, -log(room), 0),
+        self.runs = Table(key, n, n - np.repeat(all_, kinds))
+        self.contexts = Table(contexts, log(kinds) - all_, np.where(open_up, -log(room), 0),
                               np.where(open_up, log(more_kinds) - log(room), 0))
         seen = int(np.searchsorted(key, 1 << 56))
         self.unseen = -float(np.log10(max(1, 256 - seen)))
 
-    def score(self, text: bytes) -> float:
-        return sum(self._score(run) for run in _runs(text))
-
-    def _score(self, run: np.ndarray) -> float:
+    def score(self, text: bytes) -> tuple[float, list[tuple[int, int]]]:
+        """The log10 probability of all bytes but those after contexts that may be
+        rare ones, and how often each run of these stands in the text."""
+        rare: list[np.ndarray] = []
+        total = sum(self._score(run, rare) for run in _runs(text))
+        if not any(map(len, rare)):
+            return total, []
+        runs, n = np.unique(np.concatenate(rare), return_counts=True)
+        return total, list(zip(runs.tolist(), n.tolist()))
+
+    def _score(self, run: np.ndarray, rare: list[np.ndarray]) -> float:
         total = 0.0
         escaped = np.zeros(len(run), bool)  # from a longer context, whose bytes are excluded now
         share = np.zeros(len(run), np.float32)  # of a count of one, after that escape
@@ -211,16 +269,21 @@ class ByteModel:
             if not len(run):
                 return total
             slot, known = self.contexts.find(run >> 8 | depth << 56)
+            if depth == DEPTH and not self.whole:
+                rare.append(run[~known])
+                run, escaped, share, again, slot, known = (x[known] for x in (run, escaped, share, again, slot, known))
             first, share, next_again = (np.where(known, v[slot], 0) for v in self.contexts.values)
             total += float(np.where(escaped, again, first).sum(dtype=np.float64))
             escaped, again = known, next_again
         return total + len(run) * self.unseen
 
 
-def score_texts(docs: DataFrame, counts: DataFrame, frequent_words: int = FREQUENT_WORDS,
-                trie_capacity: int = TRIE_CAPACITY) -> DataFrame:
+def score_texts(docs: DataFrame, counts: DataFrame, words_held: int = FREQUENT_WORDS,
+                runs_held: int = FREQUENT_RUNS) -> DataFrame:
     """``docs`` (``text`` and any columns to keep) with ``text`` replaced by
     the scores under ``counts``, the result of :func:`corpus_counts`.
+    ``words_held`` and ``runs_held`` bound the memory of a task and change no
+    score.  A column of ``docs`` named like a score is replaced by it.
 
     Texts are lower-cased (A-Z); their tokens are words between ASCII white
     space and one end.  ``n_tokens`` counts them, ``n_known`` those that the
@@ -234,17 +297,19 @@ def score_texts(docs: DataFrame, counts: DataFrame, frequent_words: int = FREQUE
     """
     words = counts.where("word is not null")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    # No more than the trie holds.  Each worker builds its model from these counts once.
-    runs = trie_runs(counts, trie_capacity).toArrow()
-    shared = docs.sparkSession.sparkContext.broadcast({c: runs[c].to_numpy() for c in ("key", "n")})
-    del runs
-    top = words.orderBy(F.desc("n"), "word").limit(frequent_words).select("word", "n").toArrow()
+    runs = context_runs(counts)
+    top_runs, whole = frequent_runs(runs, runs_held)
+    # Each worker builds its model from these counts once.
+    held_runs = top_runs.toArrow()
+    shared = docs.sparkSession.sparkContext.broadcast({c: held_runs[c].to_numpy() for c in ("key", "n")})
+    del held_runs
+    top = words.orderBy(F.desc("n"), "word").limit(words_held).select("word", "n").toArrow()
     known = dict(zip(top["word"].to_pylist(), np.log10(top["n"].to_numpy() + 1.0).tolist()))
 
     def setup():
         held = shared.value
         if "model" not in held:
-            held["model"] = ByteModel(held.pop("key"), held.pop("n"))
+            held["model"] = ByteModel(held.pop("key"), held.pop("n"), whole)
         model = held["model"]
         first = TaskContext.get().partitionId() << 33
         seen = [0]
@@ -255,24 +320,31 @@ def score_texts(docs: DataFrame, counts: DataFrame, frequent_words: int = FREQUE
             tokens.append(b"")
             found = list(map(known.get, tokens))
             missing = found.count(None)
-            rare = [t for t, x in zip(tokens, found) if x is None] if missing else []
+            rare = list(Counter(t for t, x in zip(tokens, found) if x is None).items()) if missing else []
             seen[0] += 1
             return (first + seen[0], len(tokens), len(tokens) - missing, sum(x for x in found if x is not None) if missing else sum(found),
-                    model.score(text), rare)
+                    *model.score(text), rare)
         return score
 
-    kept = [F.col(c) for c in docs.columns if c != "text"]
-    scored = checkpointed(map_texts(docs.select(F.struct(*kept).alias("kept"), "text"), setup, pa.schema([
+    kept = other_columns(docs, ["text", *SCORES])
+    scored = checkpointed(map_texts(docs.select(F.struct(*kept or [F.lit(0)]).alias("kept"), "text"), setup, pa.schema([
         ("row", pa.int64()), ("n_tokens", pa.int64()), ("n_frequent", pa.int64()), ("logs", pa.float64()),
-        ("score", pa.float64()), ("rare", pa.list_(pa.binary()))])), "scored")
-    rare = scored.select("row", F.explode("rare").alias("word")).join(words.select("word", "n"), "word") \
-        .groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_logs"))
+        ("score", pa.float64()), ("rare_runs", pa.map_(pa.int64(), pa.int64())), ("rare", pa.map_(pa.binary(), pa.int64()))])), "scored")
+    rare = scored.select("row", F.explode("rare").alias("word", "times")).join(words.select("word", "n"), "word") \
+        .groupBy("row").agg(F.sum("times").alias("n_rare"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("rare_logs"))
+    joined = scored.drop("rare", "rare_runs").join(rare, "row", "left")
+    if whole:
+        joined = joined.withColumn("rare_score", F.lit(0.0))
+    else:
+        asked = scored.select("row", F.explode("rare_runs").alias("run", "times"))
+        logs = rare_run_logs(asked.select("run").distinct(), runs)
+        joined = joined.join(asked.join(logs, "run").groupBy("row").agg(F.sum(F.col("times") * F.col("log")).alias("rare_score")), "row", "left")
     zero = lambda c: F.coalesce(F.col(c), F.lit(0))
-    return scored.drop("rare").join(rare, "row", "left").select(
-        "kept.*", "n_tokens", (F.col("n_frequent") + zero("n_rare")).alias("n_known"),
+    return joined.select(
+        *[F.col("kept")[c].alias(c) for c in kept], "n_tokens", (F.col("n_frequent") + zero("n_rare")).alias("n_known"),
         F.lit(total).cast("bigint").alias("train_tokens"),
         (F.col("logs") + zero("rare_logs") - F.col("n_tokens") * float(np.log10(total + distinct + 1))).alias("base_score"),
-        "score")
+        (F.col("score") + zero("rare_score")).alias("score"))
 
 
 def language_model_scores(spark, tables: str) -> DataFrame:

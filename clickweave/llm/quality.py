@@ -120,7 +120,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, prior: float | None = None,
 def score_quality(docs: DataFrame, model: RiskModel | None) -> DataFrame:
     """``docs`` with ``text`` replaced by ``score``: how likely the text is a
     good one.  Only the text counts.  Null and empty texts are scored by the
-    same model; without a model every score is 0.5."""
+    same model; without a model every score is 0.5.  Repeated rows are scored
+    each, an empty table gives an empty table, and a column ``score`` of ``docs``
+    is replaced."""
     def setup():
         return lambda text: (float(model.score(np.array([features(text)]))[0]) if model else 0.5,)
 

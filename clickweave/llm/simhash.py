@@ -59,7 +59,11 @@ def _fingerprinter(size: int):
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``docs`` with ``text`` replaced by its 64-bit ``fingerprint``: a bit is
-    set if it is set in more than half the hashes of the text's shingles."""
+    set if it is set in more than half the hashes of the text's shingles.
+
+    A text without a word has fingerprint zero.  Equal texts have equal ones, an
+    empty table gives an empty table, and a column ``fingerprint`` of ``docs`` is
+    replaced."""
     return map_texts(docs, lambda: _fingerprinter(shingle_words), pa.schema([("fingerprint", pa.int64())]))
 
 

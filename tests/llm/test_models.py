@@ -7,10 +7,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from clickweave.llm.chat import format_chats
 from clickweave.llm.common import fold
 from clickweave.llm.language import fit_languages, identify_languages, language_ids
-from clickweave.llm.language_model import DEPTH, ByteModel, corpus_counts, score_texts, trie_runs
+from clickweave.llm.language_model import DEPTH, ByteModel, context_runs, corpus_counts, frequent_runs, score_texts
 from clickweave.llm.quality import fit_quality, quality_scores, score_quality
+from clickweave.llm.simhash import fingerprints
 
 DOCS = "doc_id bigint, text string, lang string, score string"
 ODD = [None, "", " \n ", "12 345 !!", "漢字", "x", "ab " * 120_000]
@@ -74,7 +76,7 @@ def test_quality_of_odd_texts(spark):
         assert len(got) == len(ODD) and all(0 <= r.score <= 1 for r in got)
 
 
-def partial_matching(corpus, text, kept=lambda context: True):
+def partial_matching(corpus, text):
     """Log10 probability of ``text``, one byte at a time."""
     follow = {}
     for t in corpus:
@@ -82,7 +84,6 @@ def partial_matching(corpus, text, kept=lambda context: True):
         for i in range(DEPTH, len(t)):
             for d in range(DEPTH + 1):
                 follow.setdefault(t[i - d:i], Counter())[t[i]] += 1
-    follow = {c: n for c, n in follow.items() if kept(n.total())}
     text, total = b"\xff" * DEPTH + text + b"\xff", 0.0
     for i in range(DEPTH, len(text)):
         excluded = set()
@@ -104,20 +105,17 @@ def test_byte_model_equals_partial_matching(spark):
     rng = random.Random(2)
     corpus = [" ".join(rng.choice(["the", "then", "there", "é", "on", "no"]) for _ in range(rng.randint(0, 40))).encode() for _ in range(30)]
     counts = corpus_counts(spark.createDataFrame([(t.decode(),) for t in corpus], "text string"))
-    texts = corpus[:5] + [b"", b"the thorn", b"zebra zz", "漢字 then".encode(), bytes(range(128))]
-    for capacity, least in ((10**6, 0), (300, None)):
-        rows = trie_runs(counts, capacity).toArrow()
-        assert rows.num_rows <= capacity
-        if least is None:  # the smallest power of two that lets the contexts fit
-            totals = Counter()
-            for key, n in zip(rows["key"].to_pylist(), rows["n"].to_pylist()):
-                totals[key >> 56, key % 2**56 >> 8] += n
-            least = 2 ** int(math.log2(min(totals.values())))
-            assert least > 1
-        model = ByteModel(*(rows[c].to_numpy() for c in ("key", "n")))
-        for text in texts:
-            assert model.score(text) == pytest.approx(partial_matching(corpus, text, lambda n: n >= least), rel=1e-4), text
-    assert ByteModel(*(np.empty(0, np.int64),) * 2).score(b"ab") == pytest.approx(-3 * math.log10(256))
+    texts = corpus[:5] + [b"", b"the thorn", b"zebra zz", "漢字 then".encode(), bytes(range(128)).lower()]
+    docs = spark.createDataFrame([(i, t.decode()) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    runs = context_runs(counts)
+    # How many runs a task holds changes no score, even if it holds none.
+    for held in (10**6, 300, 0):
+        top, whole = frequent_runs(runs, held)
+        assert top.count() <= held and whole == (held == 10**6)
+        got = {r.doc_id: r.score for r in score_texts(docs, counts, runs_held=held).collect()}
+        for i, text in enumerate(texts):
+            assert got[i] == pytest.approx(partial_matching(corpus, text), rel=1e-4), (held, text)
+    assert ByteModel(*(np.empty(0, np.int64),) * 2).score(b"ab") == (pytest.approx(-3 * math.log10(256)), [])
 
 
 def test_word_scores_equal_brute_force(spark):
@@ -145,3 +143,20 @@ def test_folds_depend_on_the_id_alone(spark):
     import zlib
     rows = spark.range(50).select("id", fold(F.col("id"), 7).alias("f")).collect()
     assert all(r.f == zlib.crc32(str(r.id).encode()) % 7 for r in rows)
+
+
+def test_columns_named_like_results_are_replaced(spark):
+    docs = spark.createDataFrame([(1, "a b", "x")], "doc_id bigint, text string, mine string")
+    clash = lambda *names: docs.select("*", *[F.lit("old").alias(n) for n in names])
+    got = score_quality(clash("score", "kept"), None)
+    assert (got.columns, got.first()) == (["doc_id", "mine", "kept", "score"], (1, "x", "old", 0.5))
+    got = identify_languages(clash("Score", "lang_pred", "accepted"), None)
+    assert (got.columns, got.first()) == (["doc_id", "mine", "lang_pred", "score", "accepted"], (1, "x", "und", 0.0, False))
+    got = score_texts(clash("row", "rare", "n_tokens", "score", "kept", "no"), corpus_counts(docs))
+    assert got.columns == ["doc_id", "mine", "row", "rare", "kept", "no", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    assert got.first()[:8] == (1, "x", "old", "old", "old", "old", 3, 3)
+    got = fingerprints(clash("fingerprint", "text_hash"))
+    assert got.columns == ["doc_id", "mine", "text_hash", "fingerprint"] and got.first().fingerprint != "old"
+    records = clash("layout", "formatted", "record_layout", "record_turns").withColumn("record", F.lit('{"prompt": "a", "completion": "b"}'))
+    got = format_chats(records.drop("text")).first()
+    assert (got.layout, got.record_layout, got.record_turns, got.mine) == ("prompt", "old", "old", "x")
