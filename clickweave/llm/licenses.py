@@ -4,8 +4,9 @@ The notices are indexed as one generalised suffix automaton over their words.
 Reading a text word by word gives its matching statistics: at every word, the
 longest run ending there that also stands in some notice.  Runs that cannot be
 extended are chained, in order, into spans of a notice, so that each chain
-covers as much of it as possible; a span is reported when that is enough.  Short exact phrases are notices too, found at
-every place where all their words stand.
+covers as much of it as possible.  A span is reported when that is enough and the
+words that tell the notice from those of other licences stand in it.  Short exact
+phrases are found at every place where all their words stand.
 """
 
 from __future__ import annotations
@@ -25,24 +26,32 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-#: Opening notices of common licences, and their labels.
+#: Opening notices of common licences: label, text, and the words that set the
+#: licence apart from others with much the same notice.
 NOTICES = [
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
             "software and associated documentation files (the \"Software\"), to deal in the Software "
             "without restriction, including without limitation the rights to use, copy, modify, merge, "
-            "publish, distribute, sublicense, and/or sell copies of the Software"),
+            "publish, distribute, sublicense, and/or sell copies of the Software", ()),
     ("apache-2", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this "
-                 "file except in compliance with the License. You may obtain a copy of the License at"),
-    ("gpl-3", "licensed under the GNU General Public License, version 3"),
+                 "file except in compliance with the License. You may obtain a copy of the License at",
+     ("apache license version 2",)),
+    ("gpl-3", "licensed under the GNU General Public License, version 3",
+     ("gnu general public license version 3",)),
     ("gpl-3", "This program is free software: you can redistribute it and/or modify it under the terms of "
               "the GNU General Public License as published by the Free Software Foundation, either "
-              "version 3 of the License, or (at your option) any later version."),
+              "version 3 of the License, or (at your option) any later version.",
+     ("gnu general public license", "version 3")),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are "
-            "permitted provided that the following conditions are met"),
-    ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("cc-by-nc", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
-    ("cc-by-sa", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
-    ("cc-by", "licensed under a Creative Commons Attribution 4.0 International License"),
+            "permitted provided that the following conditions are met", ()),
+    ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+     ("mozilla public license v 2",)),
+    ("cc-by-nc", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
+     ("attribution noncommercial 4",)),
+    ("cc-by-sa", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
+     ("attribution sharealike 4",)),
+    ("cc-by", "licensed under a Creative Commons Attribution 4.0 International License",
+     ("attribution 4",)),
 ]
 
 #: Maps A-Z to a-z, keeps a-z, 0-9 and all bytes of non-ASCII characters, and
@@ -119,13 +128,16 @@ def words_of(text: bytes) -> list[bytes]:
     return text.translate(WORD_BYTES).split()
 
 
-def _scanner(phrases: dict[str, str], notices: list[tuple[str, str]], min_run: int,
+def _scanner(phrases: dict[str, str], notices: list[tuple[str, str, tuple[str, ...]]], min_run: int,
              max_gap: int, min_coverage: float):
     texts = [(label, [w.decode() for w in words_of(t.encode())])
-             for label, t in [*((v, k) for k, v in phrases.items()), *notices]]
+             for label, t in [*((v, k) for k, v in phrases.items()), *((label, t) for label, t, _ in notices)]]
+    marks = dict(enumerate(([b" %b " % m.encode() for m in marks] for _, _, marks in notices), len(phrases)))
     automaton = NoticeAutomaton([words for _, words in texts])
     vocabulary = {w.encode(): i for w, i in automaton.vocabulary.items()}
-    length, link, step, ends = automaton.length, automaton.link, automaton.step, automaton.ends
+    length, link, step = automaton.length, automaton.link, automaton.step
+    # Phrases count as a whole only, so no chain leads through them.
+    ends = [{k: places for k, places in e.items() if k in marks} for e in automaton.ends]
     # Per state: the phrases that its strings end with, longest strings of all suffix states included.
     whole = {automaton.walk(texts[k][1]): k for k in range(len(phrases))}
     closing: list[list[tuple[int, str]]] = []
@@ -137,8 +149,9 @@ def _scanner(phrases: dict[str, str], notices: list[tuple[str, str]], min_run: i
             s = link[s]
         closing.append(found)
 
-    def chain(runs: list[tuple[int, int, int]]) -> tuple[list[dict], float]:
-        """Spans of notices from runs (text end, words, state) in text order."""
+    def chain(runs: list[tuple[int, int, int]], words: list[bytes]) -> tuple[list[dict], float]:
+        """Spans of notices in ``words`` from runs (text end, words, state) in text
+        order, and the best coverage of any notice."""
         # Per notice: (words covered, text start, text end, notice end) of the best chain to each run.
         chains: dict[int, list[tuple[int, int, int, int]]] = {}
         near: dict[int, int] = {}  # the first chain that may still be extended
@@ -158,10 +171,17 @@ def _scanner(phrases: dict[str, str], notices: list[tuple[str, str]], min_run: i
         spans, best = [], 0.0
         for k, known in chains.items():
             size = len(texts[k][1])
-            best = max(best, min(1.0, max(known)[0] / size))
             taken: list[tuple[int, int]] = []
             for covered, start, end, _ in sorted(known, key=lambda x: (-x[0], x[2], -x[1])):
-                if covered < min_coverage * size:
+                enough = covered >= min_coverage * size
+                if not enough and covered <= best * size:
+                    break
+                if marks[k]:
+                    span = b" %b " % b" ".join(words[start:end])
+                    if not all(m in span for m in marks[k]):
+                        continue
+                best = max(best, min(1.0, covered / size))
+                if not enough:
                     break
                 i = bisect(taken, (start, end))
                 if (i and taken[i - 1][1] > start) or (i < len(taken) and taken[i][0] < end):
@@ -198,7 +218,7 @@ def _scanner(phrases: dict[str, str], notices: list[tuple[str, str]], min_run: i
                     labels.add(label)
         if run >= min_run:
             runs.append((before + 1, run, state))
-        spans, best = chain(runs) if runs else ([], 0.0)
+        spans, best = chain(runs, words) if runs else ([], 0.0)
         return (len(words), len(places), min(places, default=None), max(places, default=None),
                 sorted(labels), sorted(labels | {s["label"] for s in spans}), spans,
                 1.0 if places else best)
@@ -207,7 +227,7 @@ def _scanner(phrases: dict[str, str], notices: list[tuple[str, str]], min_run: i
 
 
 def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES,
-                  notices: list[tuple[str, str]] = NOTICES, min_run: int = 3,
+                  notices: list[tuple[str, str, tuple[str, ...]]] = NOTICES, min_run: int = 3,
                   max_gap: int = 8, min_coverage: float = 0.6) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text``; other columns are
     ignored) with the licence notices of its whole text.
@@ -215,8 +235,9 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES,
     ``phrases`` are found at every place where their words stand one after
     another.  ``notices`` are reported as spans: runs of at least ``min_run``
     words, at most ``max_gap`` words apart and in the notice's order, that
-    cover ``min_coverage`` of the notice.  ``score`` is 1 if a phrase was
-    found, else the best coverage of any notice.
+    cover ``min_coverage`` of the notice and hold its marks, word for word.
+    ``score`` is 1 if a phrase was found, else the best coverage of any notice
+    by a chain with its marks.
 
     A null or empty text has no words and no labels, and scores 0.  Repeated
     rows each get their own result; an empty table gives an empty table.

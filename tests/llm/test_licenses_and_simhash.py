@@ -42,10 +42,24 @@ def test_a_fragment_before_a_notice_does_not_hide_it(spark):
     assert spans(got[1]) == [("gpl-3", 4, 45, 1)]
     assert spans(got[2]) == [("gpl-3", 0, 41, 1), ("gpl-3", 42, 83, 1)]
     # The run "a b c" stands twice in this notice; its second place is the one that continues the chain.
-    twice = scan_licenses(spark.createDataFrame([(1, "p q r s other a b c", "")], DOCS), {}, [("made-up", "a b c p q r s a b c")])
+    twice = scan_licenses(spark.createDataFrame([(1, "p q r s other a b c", "")], DOCS), {}, [("made-up", "a b c p q r s a b c", ())])
     assert spans(twice.first()) == [("made-up", 0, 7, 0.7)]
 
 
+def test_notices_need_the_words_that_set_them_apart(spark):
+    # made-up texts about licences that resemble known ones
+    other = ["research done under the MIT umbrella", "Apache License, Version 1.1",
+             "licensed under the GNU General Public License, version 2", "licensed under the GNU General Public License",
+             "GNU Lesser General Public License, version 3",
+             "licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License",
+             NOTICES[3][1].replace("version 3", "version 2"), NOTICES[3][1].replace("GNU General", "GNU Affero General"),
+             NOTICES[1][1].replace("2.0", "1.1")]
+    rows = [(-i - 1, t, "") for i, t in enumerate(other)] + [(i, f"so: {t} and more", "") for i, (_, t, _) in enumerate(NOTICES)]
+    got = {r.doc_id: r.labels for r in scan_licenses(spark.createDataFrame(rows, DOCS)).collect()}
+    assert [got[-i - 1] for i in range(len(other))] == [[]] * len(other)
+    assert [got[i] for i in range(len(NOTICES))] == [[label] for label, _, _ in NOTICES]
+
+
 def test_licence_phrases_equal_brute_force(spark):
     rng = random.Random(5)
     words = "under the mit license apache version 2 cc by nc x".split()
