@@ -30,17 +30,6 @@ def top_n(df: DataFrame, order: list[Column], n: int, name: str = "rn") -> DataF
     return head.withColumn(name, F.row_number().over(w))
 
 
-def ranked_list(df: DataFrame, group: list[str], order_key: Column,
-                item: Column, n: int, name: str = "top") -> DataFrame:
-    """One row per group with an array of its first ``n`` items by
-    ``order_key`` (ascending)."""
-    ranked = rank_within(df.withColumn("__ok", order_key).withColumn("__it", item),
-                         group, [F.col("__ok")], n, "__rn")
-    return ranked.groupBy(*group).agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("__rn", "__it"))),
-                    lambda x: x["__it"]).alias(name))
-
-
 def moving_average(df: DataFrame, key: str, order: list[str], value: str,
                    preceding: int, block_col: str,
                    rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,

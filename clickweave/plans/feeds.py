@@ -184,29 +184,10 @@ FROM click_log
 # --- repartitioning ----------------------------------------------------------------
 
 
-def partition_keys(spark: SparkSession, partitions: int) -> list[int]:
-    """For each partition index j, a bigint whose hash partitioning sends it
-    to partition j, so ``repartition(partitions, key)`` places rows exactly.
-
-    Spark's hash partitioner is ``pmod(hash(key), partitions)`` (Murmur3,
-    seed 42), the same as ``F.hash``; the smallest id per residue is taken
-    from a small range."""
-    probe = spark.range(0, 64 * partitions).select(
-        "id", F.pmod(F.hash("id"), F.lit(partitions)).alias("j"))
-    found = dict(probe.groupBy("j").agg(F.min("id")).collect())
-    missing = [j for j in range(partitions) if j not in found]
-    if missing:
-        raise RuntimeError(f"no key found for partitions {missing}")
-    return [found[j] for j in range(partitions)]
-
-
 def place_rows(df: DataFrame, target, partitions: int) -> DataFrame:
     """Move each row to partition ``target`` (an int column in
     ``[0, partitions)``) and add ``part``, the partition that holds it."""
-    keys = partition_keys(df.sparkSession, partitions)
-    key = F.element_at(F.array(*[F.lit(k).cast("long") for k in keys]), target + F.lit(1))
-    placed = df.withColumn("__key", key).repartition(partitions, "__key").drop("__key")
-    return placed.withColumn("part", F.spark_partition_id())
+    return df.repartitionById(partitions, target).withColumn("part", F.spark_partition_id())
 
 
 def round_robin(df: DataFrame, partitions: int) -> DataFrame:
@@ -308,10 +289,6 @@ def map_with_setup(spark: SparkSession, base: str) -> DataFrame:
     return map_with_lifecycle(c, UrlLength, "seq long, url_len int, task_index int")
 
 
-def url_length(spark: SparkSession, base: str) -> DataFrame:
-    """The native form of :func:`map_with_setup` without the task index."""
-    return clicks(spark, base, ["seq", "url"]).select("seq", F.length("url").alias("url_len"))
-
 # --- connected and united streams ----------------------------------------------------
 
 

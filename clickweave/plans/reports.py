@@ -143,16 +143,6 @@ def window_apply(df: DataFrame, key: str, size: int, aggs: list[Column],
     return agg.mapInPandas(run, schema)
 
 
-def window_apply_rows(df: DataFrame, key: str, size: int,
-                      fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
-    """User window logic over all rows of each (key, tumbling window) as one
-    pandas frame.  A group is one window of one key, bounded by the window
-    length, never a key's whole history."""
-    ship_code()
-    return windows.with_window(df, size).groupBy(key, "window_start_ms") \
-        .applyInPandas(fn, schema)
-
-
 def _url_view(b: pd.DataFrame) -> pd.DataFrame:
     return b[["url", "window_start_ms", "window_end_ms", "cnt"]]
 

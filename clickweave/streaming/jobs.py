@@ -30,7 +30,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from clickweave.functions.text import java_split
 from clickweave.functions.time import et_millis, floor_to
 from clickweave.operators.joins import match_rules
-from clickweave.operators.ranking import rank_within
+from clickweave.operators.ranking import moving_average, rank_within, top_n
 from clickweave.operators.windows import window_count, with_cumulating_window, with_window
 from clickweave.plans.sinks import relay_click_messages
 from clickweave.plans.tables import parse_click_lines
@@ -366,6 +366,79 @@ def sliding_top_urls_stream(spark: SparkSession, source: str, folder: str,
     return spark.read.parquet(f"{folder}/ranked").select("window_start_ms", "window_end_ms", "rn", "url", "cnt")
 
 
+def window_uv_stream(spark: SparkSession, source: str, folder: str, checkpoint: str, size: int = 10_000,
+                     *, delay_ms: int, end_of_input: bool = False, files_per_trigger: int | None = None,
+                     timeout_s: int | None = DEFAULT_TIMEOUT_S) -> DataFrame:
+    """Exact distinct users per tumbling window, written once, when the window
+    closes: ``window_start_ms, window_end_ms, uv``.
+
+    Until then each user of the window is one row.  What comes more than
+    ``delay_ms`` late goes to ``folder/late``."""
+    clicks = arrived_click_stream(spark, source, files_per_trigger=files_per_trigger).where(F.col("user_name").isNotNull())
+
+    def count_users(users: DataFrame, before: int | None, _: int) -> dict[str, DataFrame]:
+        late = F.lit(False) if before is None else F.col("window_end_ms") <= before
+        return {"users": users.where(~late).groupBy("window_start_ms", "window_end_ms").agg(F.count("*").alias("uv")),
+                "late": users.where(late).drop("newest_ms")}
+
+    _closing_counts(spark, with_window(clicks, size), "user_name", folder, checkpoint, count_users,
+                    delay_ms=delay_ms, end_of_input=end_of_input, name="window_uv", timeout_s=timeout_s)
+    return spark.read.parquet(f"{folder}/users").select("window_start_ms", "window_end_ms", "uv")
+
+
+def top_users_stream(spark: SparkSession, source: str, folder: str, checkpoint: str, n: int = 2,
+                     files_per_trigger: int | None = None, view: str = "arrived_clicks",
+                     timeout_s: int | None = DEFAULT_TIMEOUT_S) -> DataFrame:
+    """The ``n`` users with most clicks so far: ``rn, user_name, cnt``.
+
+    A SQL count over the stream feeds the ranking, and every micro-batch writes
+    it anew to ``folder/batch=<id>``; the result is the newest.  A missing name
+    is a user of its own, after all others with as many clicks."""
+    arrived_click_stream(spark, source, files_per_trigger=files_per_trigger).createOrReplaceTempView(view)
+    counts = spark.sql(f"SELECT user_name, count(*) AS cnt FROM {view} GROUP BY user_name")
+
+    def rank(users: DataFrame, batch_id: int) -> None:
+        top_n(users, [F.col("cnt").desc(), F.col("user_name").asc_nulls_last()], n) \
+            .select("rn", "user_name", "cnt").write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
+
+    await_done(counts.writeStream.outputMode("complete").foreachBatch(rank).option("checkpointLocation", checkpoint)
+               .trigger(availableNow=True).queryName("top_users").start(), timeout_s)
+    newest = spark.read.parquet(folder).agg(F.max("batch")).first()[0]
+    return spark.read.parquet(f"{folder}/batch={newest}")
+
+
+def moving_average_stream(spark: SparkSession, source: str, folder: str, checkpoint: str, preceding: int = 3,
+                          *, delay_ms: int, end_of_input: bool = False, files_per_trigger: int | None = None,
+                          timeout_s: int | None = DEFAULT_TIMEOUT_S) -> DataFrame:
+    """Per click, the mean time of its user's current and up to ``preceding``
+    earlier clicks in event-time order (whole seconds, then seq): ``seq,
+    user_name, avg_ts``.
+
+    Clicks wait until no earlier one is expected, ``delay_ms`` behind the newest,
+    and are then used in order, after the last ``preceding`` of their user, which
+    ``folder/last`` keeps.  Clicks that come later still go to ``folder/late``."""
+    names = "seq long, user_name string, ts_ms long"
+    second = floor_to("ts_ms", 1000)
+    clicks = arrived_click_stream(spark, source, files_per_trigger=files_per_trigger).where(F.col("ts_ms").isNotNull()) \
+        .select("seq", "user_name", "ts_ms", F.col("ts_ms").alias("newest_ms"))
+    closed = lambda time: second + 1000 <= time
+
+    def average(ready: DataFrame, before: int | None, batch_id: int) -> dict[str, DataFrame]:
+        late = F.lit(False) if before is None else closed(before)
+        known = spark.createDataFrame([], names) if batch_id < 0 else spark.read.schema(names).parquet(f"{folder}/last/batch={batch_id - 1}")
+        rows = known.withColumn("new", F.lit(False)).unionByName(ready.where(~late).drop("newest_ms").withColumn("new", F.lit(True))) \
+            .withColumn("et_s", second)
+        averages = moving_average(rows, "user_name", ["et_s", "seq"], "ts_ms", preceding, "et_s", name="avg_ts")
+        last = rank_within(rows, ["user_name"], [F.col("et_s").desc(), F.col("seq").desc()], preceding)
+        return {"averages": averages.where("new").select("seq", "user_name", "avg_ts"),
+                "last": last.select("seq", "user_name", "ts_ms"), "late": ready.where(late).drop("newest_ms")}
+
+    close_groups(spark, clicks, folder, checkpoint, names + ", newest_ms long",
+                 merge=lambda held, batch: held.unionByName(batch), closed=closed, give=average,
+                 delay_ms=delay_ms, end_of_input=end_of_input, name="moving_average", timeout_s=timeout_s)
+    return spark.read.parquet(f"{folder}/averages").select("seq", "user_name", "avg_ts")
+
+
 def history_join_stream(spark: SparkSession, source: str, folder: str,
                         checkpoint: str, files_per_trigger: int | None = None,
                         timeout_s: int | None = DEFAULT_TIMEOUT_S) -> DataFrame:

@@ -137,6 +137,7 @@ def close_groups(spark: SparkSession, stream: DataFrame, folder: str, checkpoint
         rows, after = groups(batch_id)
         write(rows.where(F.lit(False) if after is None else closed(after)), before, batch_id)
 
+    # What the first micro-batch starts from.
     none = spark.createDataFrame([], schema)
     none.write.mode("overwrite").parquet(f"{folder}/groups/batch=-1")
     write(none, None, -1)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clickweave.functions.text import format_event
 from clickweave.operators.aggregates import count_changes
-from clickweave.plans.sinks import latest_urls, number_in_groups
+from clickweave.plans.sinks import insert_jdbc, latest_urls, number_in_groups, read_jdbc
 from clickweave.sinks import kv
 from clickweave.sources.tables import stream_table
 from clickweave.streaming.jobs import arrived_click_stream, counted_clicks
@@ -95,6 +95,60 @@ def latest_url_stream(spark: SparkSession, source: str, store: str, checkpoint:
     return hashes.read(hash_name).select(F.col("field").alias("user_name"), F.col("value").alias("url"))
 
 
+def jdbc_stream(spark: SparkSession, source: str, url: str, checkpoint: str, table: str = "clicks",
+                user: str | None = None, password: str | None = None, driver: str | None = None,
+                files_per_trigger: int | None = None, timeout_s: int | None = DEFAULT_TIMEOUT_S) -> DataFrame:
+    """Every click's ``user_name, url`` appended to the database table ``table``
+    at ``url``, once each.
+
+    The tasks of a micro-batch insert their rows into ``<table>_arriving``.  One
+    transaction then moves them to ``table`` and notes the micro-batch in
+    ``<table>_batches``, so one that is replayed adds no row.  A table takes one
+    stream."""
+    login = (user, password, driver)
+    arriving, batches = f"{table}_arriving", f"{table}_batches"
+    rows = arrived_click_stream(spark, source, files_per_trigger=files_per_trigger).select("user_name", "url")
+    # Creates the tables that are not there.
+    insert_jdbc(spark.createDataFrame([], rows.schema), url, table, *login)
+    insert_jdbc(spark.createDataFrame([], "batch long"), url, batches, *login)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # A replayed micro-batch is read too, as the stream's own state needs that.
+        insert_jdbc(batch, url, arriving, *login, mode="overwrite")
+        noted = read_jdbc(spark, url, batches, *login).agg(F.max("batch")).first()[0]
+        if noted is None or noted < batch_id:
+            in_transaction(spark, url, [f"INSERT INTO {table} SELECT * FROM {arriving}", f"INSERT INTO {batches} VALUES ({batch_id})"],
+                           *login)
+
+    await_done(rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+               .trigger(availableNow=True).queryName("jdbc_clicks").start(), timeout_s)
+    return read_jdbc(spark, url, table, *login)
+
+
+def in_transaction(spark: SparkSession, url: str, statements: list[str], user: str | None, password: str | None,
+                   driver: str | None) -> None:
+    """Run SQL statements at a database, all or none."""
+    java = spark.sparkContext._jvm.java
+    if driver:
+        java.lang.Class.forName(driver)
+    login = java.util.Properties()
+    for name, value in (("user", user), ("password", password)):
+        if value is not None:
+            login.setProperty(name, value)
+    connection = java.sql.DriverManager.getConnection(url, login)
+    try:
+        connection.setAutoCommit(False)
+        try:
+            for statement in statements:
+                connection.createStatement().executeUpdate(statement)
+            connection.commit()
+        except Exception:
+            connection.rollback()
+            raise
+    finally:
+        connection.close()
+
+
 def count_changelog_stream(spark: SparkSession, source: str, folder: str, checkpoint: str,
                            files_per_trigger: int | None = None,
                            timeout_s: int | None = DEFAULT_TIMEOUT_S) -> DataFrame:

@@ -7,10 +7,11 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from clickweave.plans import payments, windowed
+from clickweave.plans import payments, running, windowed
+from clickweave.plans.sinks import CLICK_JDBC_INSERT_SQL, DERBY_DRIVER
 from clickweave.sources.tables import read_table, table_path
-from clickweave.streaming import jobs
-from support import assert_same, data_dir, duck, run_in_two
+from clickweave.streaming import jobs, sinks
+from support import assert_same, data_dir, duck, land_in_order, run_in_two
 
 CLICKS = [("click_log", "seq")]
 PAYMENTS = [("app_payments", "seq"), ("provider_payments", "seq")]
@@ -57,6 +58,36 @@ def test_payments(spark, odd):
     assert_same(got, con, payments.PAYMENT_RECONCILE_SQL)
 
 
+def test_distinct_users_of_closed_windows(spark, odd):
+    base, con = odd
+    got = run_in_two(spark, base, jobs.window_uv_stream, CLICKS, delay_ms=_delay(con, "click_log"), last={"end_of_input": True})
+    assert_same(got, con, windowed.WINDOW_UV_SQL)
+
+
+def test_top_users_so_far(spark, odd):
+    base, con = odd
+    assert_same(run_in_two(spark, base, jobs.top_users_stream, CLICKS), con, running.TOP_N_USERS_SQL)
+
+
+def test_moving_average_in_event_time_order(spark, odd):
+    base, con = odd
+    # A click also waits for the end of its second.
+    got = run_in_two(spark, base, jobs.moving_average_stream, CLICKS, delay_ms=_delay(con, "click_log") + 1000, last={"end_of_input": True})
+    assert_same(got, con, running.MOVING_AVG_TS_SQL)
+
+
+def test_database_rows_come_once(spark, odd):
+    base, con = odd
+    work = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    source = os.path.join(work, "source")
+    url = f"jdbc:derby:{work}/database;create=true"
+    land_in_order(spark, base, "click_log", "seq", source, range(2), 2)
+    # Another checkpoint replays all micro-batches.
+    for checkpoint in ("first", "again"):
+        got = sinks.jdbc_stream(spark, source, url, os.path.join(work, checkpoint), driver=DERBY_DRIVER, files_per_trigger=1)
+        assert_same(got, con, CLICK_JDBC_INSERT_SQL)
+
+
 def _land(spark, source, name, rows):
     schema = read_table(spark, data_dir("odd"), name).schema
     spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(table_path(source, name))

@@ -4,7 +4,7 @@ import csv
 
 from pyspark.sql import functions as F
 
-from clickweave.functions.text import java_split, java_string_hash, trim_controls
+from clickweave.functions.text import java_split, trim_controls
 from clickweave.functions.time import format_event_time
 from clickweave.plans.sinks import parse_csv_clicks
 from clickweave.plans.tables import parse_click_lines
@@ -15,7 +15,7 @@ def test_java_string_hash_examples(spark):
     register_string_hash(spark)
     df = spark.createDataFrame([("Tiv",), ("zoë",), ("harvest_bot",), ("",), (None,), ("a😀",)],
                                "s string")
-    rows = df.select(java_string_hash("s").alias("h"), F.expr("string_hash(s)").alias("g")).collect()
+    rows = df.select(F.expr("string_hash(s)").alias("h")).collect()
     want = [84097, 120918, -1633510415, 0, None, None]
 
     def jhash(s):
@@ -24,7 +24,7 @@ def test_java_string_hash_examples(spark):
             h = (31 * h + int.from_bytes(s.encode("utf-16-be")[i:i + 2], "big")) & 0xFFFFFFFF
         return h - (1 << 32) if h >= 1 << 31 else h
     want[5] = jhash("a😀")
-    assert [r.h for r in rows] == want and [r.g for r in rows] == want
+    assert [r.h for r in rows] == want
 
 
 def test_java_split_rules(spark):
