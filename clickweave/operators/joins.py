@@ -178,21 +178,14 @@ def attribute_orders(orders: DataFrame, clicks: DataFrame, lookback: int,
         n.cast("long").alias("clicks_before"))
 
 
-def session_summary(clicks: DataFrame, orders: DataFrame, gap: int,
-                    key: str = "user_name",
-                    rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
-    """Per session of clicks (a new one after more than ``gap`` ms): start,
-    end (last click + gap), clicks, distinct urls and orders inside it.
+def orders_in_sessions(s: DataFrame, orders: DataFrame, gap: int, key: str = "user_name",
+                       rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+    """The orders that lie in a session of ``s``, clicks with their
+    ``session_start_ms``: ``key, order_ts_ms, session_start_ms``.
 
     An order belongs to the session of the key's latest click at or before
     it when it lies less than ``gap`` after that click; sessions of one key
     are disjoint, so this is the session whose span contains the order."""
-    c = clicks.where(F.col(key).isNotNull() & F.col("ts_ms").isNotNull())
-    s = sessionize(c, key, gap, rows_per_block=rows_per_block)
-    sessions = s.groupBy(key, "session_start_ms").agg(
-        (F.max("ts_ms") + F.lit(gap)).alias("session_end_ms"),
-        F.count(F.lit(1)).alias("clicks"),
-        F.count_distinct("url").alias("distinct_urls"))
     ev = s.select(key, F.col("ts_ms").alias("__t"), F.col("seq").alias("__tie"),
                   "session_start_ms")
     o = orders.where(F.col(key).isNotNull() & F.col("ts_ms").isNotNull()).select(
@@ -202,10 +195,23 @@ def session_summary(clicks: DataFrame, orders: DataFrame, gap: int,
     scanned = keyed_prefix(line, [key], ["__t", "__kind", "__tie"], block, {
         "__last": (F.when(F.col("__kind") == 0, F.struct(
             F.col("__t").alias("t"), F.col("session_start_ms").alias("s"))), "max")})
-    owned = scanned.where((F.col("__kind") == 1)
-                          & (F.col("__t") < F.col("__last.t") + F.lit(gap))) \
-        .groupBy(key, F.col("__last.s").alias("session_start_ms")) \
-        .agg(F.count(F.lit(1)).alias("orders"))
+    return scanned.where((F.col("__kind") == 1) & (F.col("__t") < F.col("__last.t") + F.lit(gap))) \
+        .select(key, F.col("__t").alias("order_ts_ms"), F.col("__last.s").alias("session_start_ms"))
+
+
+def session_summary(clicks: DataFrame, orders: DataFrame, gap: int,
+                    key: str = "user_name",
+                    rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+    """Per session of clicks (a new one after more than ``gap`` ms): start,
+    end (last click + gap), clicks, distinct urls and orders inside it."""
+    c = clicks.where(F.col(key).isNotNull() & F.col("ts_ms").isNotNull())
+    s = sessionize(c, key, gap, rows_per_block=rows_per_block)
+    sessions = s.groupBy(key, "session_start_ms").agg(
+        (F.max("ts_ms") + F.lit(gap)).alias("session_end_ms"),
+        F.count(F.lit(1)).alias("clicks"),
+        F.count_distinct("url").alias("distinct_urls"))
+    owned = orders_in_sessions(s, orders, gap, key, rows_per_block) \
+        .groupBy(key, "session_start_ms").agg(F.count(F.lit(1)).alias("orders"))
     out = sessions.join(owned, [key, "session_start_ms"], "left")
     return out.select(key, "session_start_ms", "session_end_ms", "clicks",
                       "distinct_urls", F.coalesce("orders", F.lit(0)).cast("long").alias("orders"))
