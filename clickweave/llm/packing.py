@@ -40,10 +40,14 @@ AFTER_MARK_BYTES = re.compile(AFTER_MARK.pattern.encode())
 Fill = list[tuple[int, int]]
 
 
+#: Tells whether a tokenizer drops white space and never joins what it separates.
+PROBE = b"One  two,\tthree. (Four) five-six: it's  7.5.\n\n\xc3\x89t\xc3\xa9, \xe6\xbc\xa2\xe5\xad\x97 end. "
+
+
 class WordIds:
-    """Token ids of texts, for tokenizers that drop white space and never join
-    what it separates: every word is then tokenized once and looked up after
-    that.
+    """Token ids of texts.  For tokenizers that drop white space and never join
+    what it separates, every word is tokenized once and looked up after that;
+    with any other, whole texts are tokenized.
 
     ``shared`` holds the tokenizer's file and keeps what was learned, so it
     serves all tasks that a worker runs."""
@@ -54,6 +58,9 @@ class WordIds:
             shared["tokenizer"] = Tokenizer.from_str(shared["file"])
             shared["ids"] = {}
         self.tokenizer, self.ids = shared["tokenizer"], shared["ids"]
+        if "by_word" not in shared:
+            shared["by_word"] = self._of_words(PROBE) == self._of_text(PROBE)
+        self.by_word = shared["by_word"]
 
     def _learn(self, words: list[str]) -> None:
         """Tokenizes many words as one text and tells them apart by where
@@ -68,6 +75,12 @@ class WordIds:
                 self.ids[word.encode()] = data[4 * first:4 * last]
 
     def __call__(self, text: bytes) -> bytes:
+        return self._of_words(text) if self.by_word else self._of_text(text)
+
+    def _of_text(self, text: bytes) -> bytes:
+        return np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _of_words(self, text: bytes) -> bytes:
         if not AFTER_MARK_BYTES.search(text) or not AFTER_MARK.search(text.decode()):
             # After a letter or digit, a closing full stop or comma is a token of its own.
             text = text.replace(b", ", b" , ").replace(b". ", b" . ").replace(b".\n", b" .\n")

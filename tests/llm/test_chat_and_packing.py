@@ -76,9 +76,11 @@ def test_plans_fill_sequences_of_common_lengths():
     assert sum(t for _, t in plan) <= 1.001 * lengths.sum() / 2048 + 1
 
 
-def test_packed_documents_round_trip(spark):
+# One tokenizer drops white space, the other keeps it.
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_packed_documents_round_trip(spark, name):
     from tokenizers import Tokenizer
-    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    file = os.path.join(os.environ["TOKENIZER_DIR"], name)
     tokenizer = Tokenizer.from_file(file)
     rng = random.Random(8)
     texts = [None, "", " \n ", "Hello, WORLD's  end x y <|endoftext|> <|EndOfText|> ΣΑΣ İ é", "word " * 9000, "x" * 3000]
