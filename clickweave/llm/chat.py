@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickweave.llm.common import other_columns
+from clickweave.llm.common import free_name, other_columns
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 
@@ -97,13 +97,14 @@ def format_chats(records: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS, trai
     ``records`` named like the new ones are replaced.
     """
     kept = other_columns(records, ["record", "layout", "formatted", "loss_spans"])
-    parsed = records.select(F.struct(*kept or [F.lit(0)]).alias("kept"), F.try_parse_json("record").alias("record"))
-    marked = parsed.withColumn("record_layout", layout_fingerprint(F.col("record")))
-    known = [(x, F.col("record_layout") == layout_fingerprint(F.parse_json(F.lit(x.example)))) for x in layouts]
+    found, turns = free_name(records, "record_layout"), free_name(records, "record_turns")
+    parsed = records.select(*kept, F.try_parse_json("record").alias("record"))
+    marked = parsed.withColumn(found, layout_fingerprint(F.col("record")))
+    known = [(x, F.col(found) == layout_fingerprint(F.parse_json(F.lit(x.example)))) for x in layouts]
     pick = lambda value: reduce(lambda chain, x: chain.when(x[1], value(x[0])), known[1:], F.when(known[0][1], value(known[0][0])))
-    turned = marked.select("kept", pick(lambda x: F.lit(x.name)).alias("layout"),
-                           pick(lambda x: _turns(x, F.col("record"))).alias("record_turns"))
-    safe = turned.withColumn("record_turns", F.transform("record_turns", lambda t: F.struct(
+    turned = marked.select(*kept, pick(lambda x: F.lit(x.name)).alias("layout"),
+                           pick(lambda x: _turns(x, F.col("record"))).alias(turns))
+    safe = turned.withColumn(turns, F.transform(turns, lambda t: F.struct(
         (t["role"] == trained_role).alias("trained"),
         F.concat(F.lit(START), escape(t["role"]), F.lit(SEPARATOR)).alias("head"), escape(t["text"]).alias("text"))))
     empty = F.expr("named_struct('at', 0, 'spans', cast(array() as array<struct<start: int, length: int>>))")
@@ -115,9 +116,9 @@ def format_chats(records: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS, trai
                         F.when(t["trained"], F.concat(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
 
     return safe.select(
-        *[F.col("kept")[c].alias(c) for c in kept], "layout",
-        F.array_join(F.transform("record_turns", lambda t: F.concat(t["head"], t["text"], F.lit(END))), "").alias("formatted"),
-        F.aggregate("record_turns", empty, add)["spans"].alias("loss_spans"))
+        *kept, "layout",
+        F.array_join(F.transform(turns, lambda t: F.concat(t["head"], t["text"], F.lit(END))), "").alias("formatted"),
+        F.aggregate(turns, empty, add)["spans"].alias("loss_spans"))
 
 
 def read_turns(formatted: Column) -> Column:

@@ -37,6 +37,14 @@ def other_columns(df: DataFrame, names: list[str]) -> list[str]:
     return [c for c in df.columns if c.lower() not in own]
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until ``df`` has no such column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def map_texts(df: DataFrame, setup: Callable[[], Callable[[bytes], tuple]],
               added: pa.Schema) -> DataFrame:
     """``df`` with its column ``text``, and any named like one of ``added``,
