@@ -6,7 +6,7 @@
     python -m clickweave windowed.url_view_count /data/tables /data/out/uvc \\
         --param size=60000
 
-    python -m clickweave streaming.url_view_count_stream /data/landing \\
+    python -m clickweave streaming.closed_window_counts_stream /data/landing \\
         /data/out/uvc --checkpoint /data/checkpoints/uvc --param delay_ms=43200000
 
 The job is named as ``module.function`` under :mod:`clickweave.plans`; every

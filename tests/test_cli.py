@@ -30,7 +30,7 @@ def test_main_passes_parameters_and_runs_stream_jobs(spark, tmp_path):
     landing = str(tmp_path / "landing")
     spark.read.parquet(f"{tables}/click_log.parquet").write.parquet(f"{landing}/click_log.parquet")
     main(["streaming.url_view_count_stream", landing, str(tmp_path / "stream"), "--checkpoint", str(tmp_path / "at"),
-          "--param", "size=3600000", "--param", "delay_ms=864000000"])
+          "--param", "size=3600000"])
     batch, stream = (spark.read.parquet(str(tmp_path / x)) for x in ("batch", "stream"))
     columns = ["url", "window_start_ms", "cnt"]
     assert batch.count() > 0 and batch.select(columns).exceptAll(stream.select(columns)).isEmpty()
