@@ -1,9 +1,9 @@
-"""What users do over a visit and over days: purchase funnel, page flow,
+"""What users do over a visit and over days: purchase funnel, page flow, searches,
 retention, and the orders whose payment needs a look."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickweave.functions.text import trim_controls
@@ -86,6 +86,49 @@ SELECT from_page, to_page, count(*)::BIGINT AS moves, count(DISTINCT user_name):
 """
 
 
+def search_term(url: str) -> Column:
+    """What a search url asks for: its first parameter ``q``, decoded; null for
+    other urls.  What isn't well-formed UTF-8 in percent escapes stays as written."""
+    query = F.when(F.col(url).startswith("/search?"), F.substring(F.col(url), F.lit(len("/search?") + 1), F.length(url)))
+    given = F.try_element_at(F.filter(F.split(query, "&"), lambda p: p.startswith("q=")), F.lit(1))
+    written = F.substring(given, F.lit(3), F.length(given))
+    decoded = F.when(~written.rlike("%(?![0-9A-Fa-f]{2})"), F.try_url_decode(written))
+    # The decoder puts U+FFFD for bytes that aren't UTF-8.
+    marks = lambda text, pattern: F.regexp_count(text, F.lit(pattern))
+    valid = marks(decoded, "\uFFFD") == marks(written, "\uFFFD|(?i:%EF%BF%BD)")
+    return F.when(valid, decoded).otherwise(written)
+
+
+def search_term_report(spark: SparkSession, base: str, within: int = 1_800_000) -> DataFrame:
+    """What users search for: ``term, searches, users, followed``.  A search is
+    followed if its user's next click is on a product, at most ``within`` ms later."""
+    c = clicks(spark, base, ["seq", "user_name", "url", "ts_ms"]) \
+        .where("user_name is not null and url is not null and ts_ms is not null") \
+        .select("seq", "user_name", "ts_ms", F.col("url").startswith("/prod?").alias("product"), search_term("url").alias("term"))
+    before = previous_value("before")
+    steps = keyed_previous(c, ["user_name"], ["ts_ms", "seq"], block_of(c, "ts_ms"), F.struct("term", "ts_ms"), 1, "before")
+    follows = F.col("product") & (F.col("ts_ms") - before["ts_ms"] <= within)
+    row = lambda term, search: F.struct(term.alias("term"), F.lit(search).alias("search"))
+    # A click may be a search, and a product view that follows one.
+    found = steps.select("user_name", F.inline(F.array(row(F.col("term"), 1), row(F.when(follows, before["term"]), 0)))).where("term <> ''")
+    return found.groupBy("term", "user_name").agg(F.sum("search").alias("searches"), F.count(F.when(F.col("search") == 0, 1)).alias("followed")) \
+        .groupBy("term").agg(F.sum("searches").alias("searches"), F.count("*").alias("users"), F.sum("followed").alias("followed"))
+
+
+SEARCH_TERM_REPORT_SQL = r"""
+WITH c AS (SELECT DISTINCT seq, user_name, url, ts_ms FROM click_log
+           WHERE user_name IS NOT NULL AND url IS NOT NULL AND ts_ms IS NOT NULL),
+n AS (SELECT *, lead(url) OVER w AS next_url, lead(ts_ms) OVER w AS next_ms FROM c WINDOW w AS (PARTITION BY user_name ORDER BY ts_ms, seq)),
+q AS (SELECT *, list_filter(string_split(substr(url, 9), '&'), lambda p: starts_with(p, 'q='))[1][3:] AS written
+      FROM n WHERE starts_with(url, '/search?')),
+t AS (SELECT *, CASE WHEN regexp_matches(written, '%([^0-9A-Fa-f]|.[^0-9A-Fa-f]|.?$)') THEN written
+                     ELSE url_decode(replace(written, '+', ' ')) END AS term FROM q)
+SELECT term, count(*)::BIGINT AS searches, count(DISTINCT user_name)::BIGINT AS users,
+       count(*) FILTER (WHERE starts_with(next_url, '/prod?') AND next_ms - ts_ms <= 1800000)::BIGINT AS followed
+FROM t WHERE term <> '' GROUP BY term
+"""
+
+
 def user_retention(spark: SparkSession, base: str) -> DataFrame:
     """Of the users first seen on a day, how many click on each later one:
     ``cohort_day, day_offset, active_users, cohort_users, retention``.

@@ -29,6 +29,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from clickweave.functions.text import java_split
 from clickweave.functions.time import et_millis, floor_to
+from clickweave.operators.aggregates import running_word_count, word_count
 from clickweave.operators.joins import match_rules
 from clickweave.operators.ranking import moving_average, rank_within, top_n
 from clickweave.operators.windows import window_count, with_cumulating_window, with_window
@@ -37,7 +38,7 @@ from clickweave.plans.tables import parse_click_lines
 from clickweave.session import use_utc
 from clickweave.sources.tables import read_table, stream_table
 from clickweave.streaming.runner import (DEFAULT_TIMEOUT_S, append_to_folder, await_done,
-                                         close_groups, read_latest, upsert_batches)
+                                         close_groups, held_rows, read_latest, upsert_batches)
 
 
 def timed_click_stream(spark: SparkSession, source: str, delay_ms: int,
@@ -155,6 +156,30 @@ def word_count_stream(spark: SparkSession, source: str, folder: str,
     return read_latest(spark, folder, ["word"]).select("word", "cnt")
 
 
+def word_occurrences_stream(spark: SparkSession, source: str, folder: str, checkpoint: str,
+                            files_per_trigger: int | None = None,
+                            timeout_s: int | None = DEFAULT_TIMEOUT_S) -> DataFrame:
+    """Every word occurrence with the count of that word so far: ``line_id, pos,
+    word, cnt``.
+
+    A micro-batch counts its own lines in ``line_id`` order and adds what each word
+    had before, which ``folder/totals`` keeps as one row per word.  So the counts
+    don't depend on how lines are cut into files, if files land in that order."""
+    lines = stream_table(spark, source, "word_lines", files_per_trigger)
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        before = held_rows(spark, f"{folder}/totals", batch_id, "word string, total long")
+        running_word_count(batch).join(before, "word", "left") \
+            .select("line_id", "pos", "word", (F.col("cnt") + F.coalesce("total", F.lit(0))).alias("cnt")) \
+            .write.mode("overwrite").parquet(f"{folder}/words/batch={batch_id}")
+        before.unionByName(word_count(batch).withColumnRenamed("cnt", "total")).groupBy("word").agg(F.sum("total").alias("total")) \
+            .write.mode("overwrite").parquet(f"{folder}/totals/batch={batch_id}")
+
+    await_done(lines.writeStream.foreachBatch(count).option("checkpointLocation", checkpoint)
+               .trigger(availableNow=True).queryName("word_occurrences").start(), timeout_s)
+    return spark.read.parquet(f"{folder}/words").select("line_id", "pos", "word", "cnt")
+
+
 RUNNING_COUNT_OUT = "seq long, user_name string, cnt long"
 RUNNING_COUNT_STATE = "cnt long"
 

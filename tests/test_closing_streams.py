@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clickweave.plans import payments, running, windowed
 from clickweave.plans.sinks import CLICK_JDBC_INSERT_SQL, DERBY_DRIVER
 from clickweave.sources.tables import read_table, table_path
-from clickweave.streaming import jobs, sinks
+from clickweave.streaming import alerts, jobs, sinks
 from support import assert_same, data_dir, duck, land_in_order, run_in_two
 
 CLICKS = [("click_log", "seq")]
@@ -88,6 +88,18 @@ def test_database_rows_come_once(spark, odd):
         assert_same(got, con, CLICK_JDBC_INSERT_SQL)
 
 
+def test_word_occurrences_count_on_after_a_restart(spark, odd):
+    base, con = odd
+    assert_same(run_in_two(spark, base, jobs.word_occurrences_stream, [("word_lines", "line_id")]), con, running.STREAM_WORD_COUNT_SQL)
+
+
+def test_abandoned_carts(spark, odd):
+    base, con = odd
+    got = run_in_two(spark, base, alerts.abandoned_cart_alerts_stream, [CLICKS[0], PAYMENTS[0]],
+                     delay_ms=_delay(con, "click_log", "app_payments"), last={"end_of_input": True})
+    assert_same(got, con, alerts.ABANDONED_CART_ALERTS_SQL)
+
+
 def _land(spark, source, name, rows):
     schema = read_table(spark, data_dir("odd"), name).schema
     spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(table_path(source, name))
@@ -119,3 +131,26 @@ def test_a_finished_order_is_not_told_again(spark):
     assert [(r.app_ts_ms, r.provider_ts_ms) for r in held.collect()] == [(None, 92_000)]
     assert sorted((r.order_id or "", r.outcome, r.app_ts_ms, r.provider_ts_ms) for r in got.collect()) == [
         ("", "app_only", 91_000, None), ("m", "matched", 10_000, 11_000), ("x", "app_only", 90_000, None), ("y", "provider_only", None, 90_000)]
+
+
+def test_what_calls_off_a_cart_alert(spark):
+    # made-up carts with a wait of 100 ms, over three runs
+    work = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    source, out, checkpoint = (os.path.join(work, x) for x in ("source", "out", "checkpoint"))
+    cart = lambda seq, user, ts, url="/cart": (seq, user, url, ts, None)
+    paid = lambda user, ts: (f"{user}-{ts}", user, "app", ts, 900)
+    runs = [
+        # Paid at once; paid at the last moment; paid too late; paid before; opened again at the same time.
+        ([cart(1, "at once", 150), cart(2, "just", 150), cart(3, "too late", 150), cart(4, "before", 150), cart(5, "twice", 150),
+          cart(6, "twice", 150), cart(6, "twice", 150), cart(7, "browses", 150, "/cart?x")], [paid("at once", 150), paid("before", 149)]),
+        # This cart comes after its payment, and a later one in the next stretch of time.
+        ([cart(8, "payment first", 190), cart(9, "again", 199), cart(10, "again", 299)], [paid("just", 250), paid("too late", 251)]),
+        ([cart(11, None, 5_000), cart(12, "late", 100), cart(13, "open", 5_000)], [paid("x", None)])]
+    _land(spark, source, "app_payments", [paid("payment first", 200)])
+    for i, (clicks, orders) in enumerate(runs):
+        _land(spark, source, "click_log", clicks)
+        _land(spark, source, "app_payments", orders)
+        got = alerts.abandoned_cart_alerts_stream(spark, source, out, checkpoint, wait=100, delay_ms=60, end_of_input=i == 2)
+        told = sorted((r.cart_seq, r.alert_ms) for r in got.collect())
+        assert told == [[], [], [(3, 250), (4, 250), (6, 250), (10, 399), (13, 5_100)]][i]
+    assert [r.seq for r in spark.read.parquet(f"{out}/late").collect()] == [12]

@@ -5,7 +5,7 @@ import tempfile
 
 import pytest
 
-from clickweave.plans import journeys
+from clickweave.plans import journeys, prediction
 from clickweave.schemas import TABLES
 from clickweave.sources.tables import table_path
 
@@ -63,3 +63,53 @@ def test_daily_urls_in_any_order_and_again(spark, shop):
     first = journeys.daily_url_backfill(spark, shop, folder, days=["1970-01-02"])
     assert rows(first) == [(JAN_1, "/home", 3, 3, JAN_2), *want[4:]]
     assert rows(journeys.daily_url_backfill(spark, shop, folder, days=["1970-01-01", "1970-01-02"])) == want
+
+
+@pytest.mark.parametrize("query,term", [
+    ("q=red+shoe", "red shoe"), ("q=%C3%A9t%c3%a9&q=no", "été"), ("page=2&q=a=b", "a=b"), ("xq=1", None), ("q=", ""), ("", None),
+    ("q=50%+off", "50%+off"), ("q=%zz", "%zz"), ("q=%+1", "%+1"), ("q=%C3+a", "%C3+a"), ("q=%EF%BF%BD\ufffd", "\ufffd\ufffd"),
+    ("q=%C3%EF%BF%BD", "%C3%EF%BF%BD"), ("&" * 5000 + "q=靴?", "靴?"), ("q=a%26b%00", "a&b\0")])
+def test_search_term(spark, query, term):
+    # made-up searches
+    urls = spark.createDataFrame([("/search?" + query,), ("/prod?" + query,), (None,)], "url string")
+    assert [r[0] for r in urls.select(journeys.search_term("url")).collect()] == [term, None, None]
+
+
+@pytest.fixture(scope="module")
+def visits(spark):
+    """Made-up days on which only users who open the cart pay, after one search each."""
+    base = tempfile.mkdtemp(prefix="visits-", dir="/tmp")
+    clicks, orders = [], []
+    for user in range(80):
+        at, pays = user % 8 * DAY, user % 3 == 0
+        pages = ["/search?q=hat", "/prod?id=1"] + ["/cart"] * pays if user else ["/search?q=hat", "/search?q=%68at", "/prod?id=1", "/cart"]
+        clicks += [(100 * user + i, f"u{user}", page, at + i * MINUTE, None) for i, page in enumerate(pages)]
+        orders += [(f"o{user}", f"u{user}", "app", at + 4 * MINUTE, 9000 + user)] * pays
+    clicks += [(9500, "slow", "/search?q=hat", 0, None), (9501, "slow", "/prod?id=1", 31 * MINUTE, None)]
+    spark.createDataFrame(clicks * 2, TABLES["click_log"]).write.parquet(table_path(base, "click_log"))
+    spark.createDataFrame(orders, TABLES["app_payments"]).write.parquet(table_path(base, "app_payments"))
+    return base
+
+
+def test_search_terms_that_lead_to_a_product(spark, visits):
+    # One user searches twice before the product, and one sees it too late.
+    assert rows(journeys.search_term_report(spark, visits)) == [("hat", 82, 81, 80)]
+
+
+def test_purchase_prediction(spark, visits):
+    got = prediction.purchase_prediction(spark, visits, split_ms=4 * DAY).collect()
+    assert len(got) == 40 and {r.session_start_ms // DAY for r in got} == {4, 5, 6, 7}
+    assert all(r.bought == (int(r.user_name[1:]) % 3 == 0) and (r.score > 0.9) == r.bought for r in got)
+
+
+def test_purchase_prediction_with_nothing_to_learn(spark, visits):
+    got = prediction.purchase_prediction(spark, visits, split_ms=0).collect()
+    assert len(got) == 82 and {r.score for r in got} == {None}
+
+
+def test_purchase_prediction_when_nobody_has_bought(spark, visits):
+    base = tempfile.mkdtemp(prefix="visits-", dir="/tmp")
+    spark.read.parquet(table_path(visits, "click_log")).write.parquet(table_path(base, "click_log"))
+    spark.createDataFrame([], TABLES["app_payments"]).write.parquet(table_path(base, "app_payments"))
+    got = prediction.purchase_prediction(spark, base, split_ms=4 * DAY).collect()
+    assert len(got) == 40 and all(not r.bought and r.score < 0.01 for r in got)
