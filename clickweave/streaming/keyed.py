@@ -111,6 +111,54 @@ def click_bursts_stream(spark: SparkSession, source: str, folder: str, checkpoin
     return read_latest(spark, folder, ["user_name", "burst"]).select("user_name", "burst", "start_ms", "first_seq", "last_seq", "clicks")
 
 
+class Histories(StatefulProcessor):
+    """Keeps a user's clicks in parts of ``size`` clicks.  Only the part that is
+    still filling is in state, and new clicks are appended to it."""
+
+    SCHEMA = "user_name string, part long, history array<struct<seq:long,url:string,ts_ms:long>>"
+
+    def __init__(self, size: int):
+        self.size = size
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.filling = handle.getListState("filling", "seq long, url string, ts_ms long")
+        self.number = handle.getValueState("number", "part long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        new = pd.concat(list(rows), ignore_index=True).sort_values("seq")
+        clicks = [(s, u, t if timed else None) for s, u, t, timed in
+                  zip(*(new[c].tolist() for c in ("seq", "url", "ts_ms", "timed")))]
+        (number,) = self.number.get() if self.number.exists() else (1,)
+        part, start = [tuple(c) for c in self.filling.get()] if self.filling.exists() else [], 0
+        while start < len(clicks):
+            added = clicks[start:start + self.size - len(part)]
+            start += len(added)
+            part += added
+            yield pd.DataFrame({"user_name": [key[0]], "part": [number],
+                                "history": [[dict(zip(("seq", "url", "ts_ms"), c)) for c in part]]})
+            if len(part) < self.size:
+                self.filling.appendList(added)
+            else:
+                self.filling.clear()
+                part, number = [], number + 1
+        self.number.update((number,))
+
+
+def click_histories_stream(spark: SparkSession, source: str, folder: str, checkpoint: str, size: int = 1000,
+                           files_per_trigger: int | None = None,
+                           timeout_s: int | None = DEFAULT_TIMEOUT_S) -> DataFrame:
+    """Each user's clicks so far in arrival order, in parts of ``size`` clicks:
+    ``user_name, part, history``.  So no row grows with the user.
+
+    A micro-batch writes the parts it added to, and the newest row of a part
+    holds.  Clicks of a file that lands after later clicks come after these."""
+    clicks = arrived_click_stream(spark, source, files_per_trigger=files_per_trigger).where(F.col("user_name").isNotNull()) \
+        .select("user_name", "seq", "url", F.coalesce("ts_ms", F.lit(0)).alias("ts_ms"), F.col("ts_ms").isNotNull().alias("timed"))
+    upsert_batches(by_user(clicks, Histories(size), Histories.SCHEMA), folder, checkpoint, name="click_histories",
+                   timeout_s=timeout_s, mode="append")
+    return read_latest(spark, folder, ["user_name", "part"])
+
+
 class PeriodicTotal(StatefulProcessor):
     """A user's number of clicks so far, told ``period`` ms after the first
     click that follows the time it was last told.  Clicks wait in state until a

@@ -2,6 +2,7 @@
 several files and after a restart."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickweave.plans import eventtime, running
 from clickweave.streaming import keyed
@@ -40,6 +41,19 @@ def test_previous_click_while_fresh(spark, odd):
     assert_same(got, con, running.STATE_TTL_SQL)
 
 
+def test_histories_in_parts(spark, odd):
+    base, con = odd
+    parts = run_in_two(spark, base, keyed.click_histories_stream, CLICKS, size=20)
+    sizes = parts.groupBy("user_name").agg(F.count("*").alias("parts"), F.max("part").alias("last"),
+                                           F.sort_array(F.collect_list(F.struct("part", F.size("history").alias("n")))).alias("sizes")).collect()
+    # All parts but a user's last are full.
+    assert max(r.parts for r in sizes) > 2
+    assert all(r.parts == r["last"] and 0 < r.sizes[-1].n <= 20 and all(p.n == 20 for p in r.sizes[:-1]) for r in sizes)
+    whole = parts.groupBy("user_name").agg(F.sort_array(F.collect_list(F.struct("part", "history"))).alias("parts")) \
+        .select("user_name", F.flatten("parts.history").alias("history"))
+    assert_same(whole, con, running.STATE_HISTORY_SQL)
+
+
 def bursts(rows, gap):
     """Bursts of (seq, user, time) rows, click by click."""
     found = {}
