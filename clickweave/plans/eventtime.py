@@ -10,14 +10,16 @@ watermark is below its window's last instant, a late update for another
 
 from __future__ import annotations
 
+from bisect import bisect_right
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave.functions.time import floor_to
 from clickweave.operators.scan import block_of, keyed_prefix
 from clickweave.plans.tables import PARSED_CLICKS_SQL, parsed_clicks
-from clickweave.session import checkpointed
-from clickweave.sources.tables import clicks
+from clickweave.session import checkpointed, ship_code
+from clickweave.sources.tables import clicks, read_table
 
 # --- watermarks -----------------------------------------------------------------
 
@@ -227,74 +229,75 @@ WHERE time_ms + 10000 <= (SELECT max(time_ms) FROM c)
 """
 
 
+def _ends(times: list[int], own: int, start: int, interval: int) -> list[tuple[int, int]]:
+    """How a span of clicks hands on: ``(before, last)`` pairs in rising order.
+    If the total was last told at a time less than ``before``, and no less than
+    that of the pair ahead, the span tells it last at ``last``."""
+    last, told = [0] * own, []
+    for i in reversed(range(own)):
+        fire = times[i] + interval
+        following = bisect_right(times, fire, i)
+        last[i] = fire if following >= own else last[following]
+    # What was told before the span can reach no further than ``start + interval``.
+    for i in range(min(own, bisect_right(times, start + interval) + 1)):
+        if told and told[-1][1] == last[i]:
+            told.pop()
+        told.append((times[i], last[i]))
+    return told
+
+
+def _carried(spans: list) -> list[tuple[int, int | None, int]]:
+    """For each of a user's spans ``(start, own, ends)``: its start, when the total
+    was last told before it, and the clicks before it."""
+    out, fire, total = [], None, 0
+    for start, own, ends in sorted(spans):
+        out.append((start, fire, total))
+        total += own
+        fire = next((last for before, last in ends if fire is None or before > fire), fire)
+    return out
+
+
+def _told(times: list[int], own: int, fire: int | None, total: int, interval: int) -> list[tuple[int, int]]:
+    """``(fire_ms, total)`` each time that a span of clicks tells the total."""
+    out, i = [], 0 if fire is None else bisect_right(times, fire)
+    while i < own:
+        fire = times[i] + interval
+        i = bisect_right(times, fire, i)
+        out.append((fire, total + i))
+    return out
+
+
 def periodic_pv(spark: SparkSession, base: str, interval: int = 10_000,
                 key: str = "user_name") -> DataFrame:
     """Per user, a never-resetting click total emitted ``interval`` ms after
     the first click following each previous emission: ``user_name,
     fire_ms, total``.
 
-    Each firing depends on the previous one, so no fixed window expresses
-    it.  Every distinct click time ``t`` of a user gets its successor
-    ``g(t)``, the first time after ``t + interval``, and its total at
-    ``t + interval``, both from blockwise scans.  The firings are the chain
-    ``t1, g(t1), g(g(t1)), ...``, found by pointer doubling from every time
-    that must be a firing (one more than an interval after the time before
-    it): ``log2`` of the longest run between such seeds rounds of joins over
-    the distinct times, so a hot user is spread like any other and no
-    user's clicks are gathered in one task.  Every round is written to the
-    shared work folder, so a lost executor repeats one round only."""
-    c = clicks(spark, base, ["seq", key, "ts_ms"]).where(
-        F.col(key).isNotNull() & F.col("ts_ms").isNotNull())
-    # the distinct click times feed both scans and both block sizings: written once
-    nodes = checkpointed(c.groupBy(key, F.col("ts_ms").alias("t"))
-                         .agg(F.count(F.lit(1)).alias("w")), "periodic-nodes")
-    probes = nodes.select(key, (F.col("t") + F.lit(interval)).alias("t"))
-    # kind -1 sits just before each node and sees the node before it,
-    # kind 0 is the node itself, kind 1 the probe interval after a node
-    before = nodes.select(key, "t", F.lit(None).cast("long").alias("w"), F.lit(-1).alias("kind"))
-    line = nodes.select(key, "t", "w", F.lit(0).alias("kind")).unionByName(
-        probes.select(key, "t", F.lit(None).cast("long").alias("w"), F.lit(1).alias("kind")))
-    # totals: clicks at or before each probe time (nodes sort first on ties);
-    # prev: the node just before each node
-    up_in = line.unionByName(before)
-    up = checkpointed(keyed_prefix(
-        up_in, [key], ["t", "kind"], block_of(up_in, "t"),
-        {"total": (F.coalesce("w", F.lit(0)).cast("long"), "sum"),
-         "prev": (F.when(F.col("kind") == 0, F.col("t")), "max")}), "periodic-scan")
-    totals = up.where("kind = 1").select(key, (F.col("t") - F.lit(interval)).alias("t"), "total")
-    # A node more than one interval after the node before it (or a user's
-    # first node) is always a firing: every earlier firing's successor lands
-    # on it.  These seeds cut the chains into short runs, so the doubling
-    # below needs log2 of the longest run of rounds, not of the longest chain.
-    seeds = up.where(F.col("kind") == -1) \
-        .where(F.col("prev").isNull() | (F.col("prev") + F.lit(interval) < F.col("t"))) \
-        .select(key, "t")
-    # successors: the first node strictly after each probe (probes sort first on ties)
-    down_in = line.withColumn("neg_t", -F.col("t")).withColumn("neg_kind", -F.col("kind"))
-    down = keyed_prefix(down_in, [key], ["neg_t", "neg_kind"], block_of(down_in, "neg_t"),
-                        {"g": (F.when(F.col("kind") == 0, F.col("t")), "min")})
-    succ = down.where("kind = 1").select(key, (F.col("t") - F.lit(interval)).alias("t"), "g")
-    graph = checkpointed(succ.join(totals, [key, "t"]), "periodic-graph")
-
-    # chain holds every firing within 2**k steps of a seed after round k;
-    # when a round adds nothing, no firing lies further from its seed
-    jump = graph.select(key, "t", F.col("g").alias("j")).where(F.col("j").isNotNull())
-    chain = checkpointed(seeds, "periodic-chain")
-    while True:
-        reached = chain.join(jump, [key, "t"]).select(key, F.col("j").alias("t")).distinct()
-        fresh = reached.join(chain, [key, "t"], "left_anti")
-        grown = checkpointed(chain.withColumn("fresh", F.lit(False))
-                             .unionByName(fresh.withColumn("fresh", F.lit(True))), "periodic-chain")
-        if not grown.where("fresh").take(1):
-            break
-        chain = grown.select(key, "t")
-        a, b = jump.alias("a"), jump.alias("b")
-        jump = checkpointed(a.join(b, (F.col(f"a.{key}") == F.col(f"b.{key}"))
-                                   & (F.col("a.j") == F.col("b.t")))
-                            .select(F.col(f"a.{key}").alias(key), F.col("a.t").alias("t"),
-                                    F.col("b.j").alias("j")), "periodic-jump")
-    out = chain.join(graph, [key, "t"])
-    return out.select(key, (F.col("t") + F.lit(interval)).alias("fire_ms"), "total")
+    Each firing depends on the previous one, so no fixed window expresses it.
+    A user's clicks are cut into spans of time.  Each span first tells when it
+    would fire last, for every time of the last firing before it; these short
+    summaries are followed through a user's spans, and then each span fires on
+    its own.  So clicks are shuffled by user and span, and a user with very many
+    of them is spread like any other."""
+    ship_code()
+    width = 360 * interval
+    start = floor_to("ts_ms", width)
+    # A span's last firing counts clicks of the next one, so it gets those too.
+    near = F.when(F.col("ts_ms") - start < interval, F.array(start, start - width)).otherwise(F.array(start))
+    spans = checkpointed(
+        read_table(spark, base, "click_log").select("seq", key, "ts_ms")
+        .where(F.col(key).isNotNull() & F.col("ts_ms").isNotNull())
+        .withColumn("start", F.explode(near)).repartition(key, "start").distinct()
+        .groupBy(key, "start").agg(F.array_sort(F.collect_list("ts_ms")).alias("times"),
+                                   F.count(F.when(F.col("ts_ms") < F.col("start") + width, 1)).alias("own"))
+        .where("own > 0"), "periodic-spans")
+
+    ends = F.udf(lambda times, own, start: _ends(times, own, start, interval), "array<struct<before:long,last:long>>")
+    carried = F.udf(lambda spans: _carried(spans), "array<struct<start:long,fire:long,before:long>>")
+    told = F.udf(lambda times, own, fire, total: _told(times, own, fire, total, interval), "array<struct<fire_ms:long,total:long>>")
+    entries = spans.select(key, F.struct("start", "own", ends("times", "own", "start").alias("ends")).alias("span")) \
+        .groupBy(key).agg(F.collect_list("span").alias("spans")).select(key, F.inline(carried("spans")))
+    return spans.join(entries, [key, "start"]).select(key, F.inline(told("times", "own", "fire", "before")))
 
 
 PERIODIC_PV_SQL = """

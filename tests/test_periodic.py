@@ -7,6 +7,7 @@ import random
 import tempfile
 
 from clickweave.plans.eventtime import periodic_pv
+from clickweave.session import work_dir
 
 
 def _walk(times, interval=10_000):
@@ -56,3 +57,18 @@ def test_periodic_pv_matches_walk(spark):
     want = sorted((u, f, n) for u, ts in by_user.items() for f, n in _walk(ts))
     assert [g for g in got if g[0] == "ex"] == [("ex", 13000, 6), ("ex", 25000, 8), ("ex", 36000, 9)]
     assert got == want
+
+
+def test_a_long_run_of_clicks_is_written_once(spark):
+    """However many firings follow from one another, within a span and over many."""
+    times = [7 * i * (1 + i % 5) + 3_599_000 for i in range(0, 60_000, 40)]
+    folder = tempfile.mkdtemp(prefix="periodic-")
+    spark.createDataFrame([(i, "bot", "/home", t) for i, t in enumerate(times)], "seq long, user_name string, url string, ts_ms long") \
+        .write.parquet(os.path.join(folder, "click_log.parquet"))
+    kept = work_dir(spark)
+    before = set(os.listdir(kept)) if os.path.exists(kept) else set()
+    for interval in (1_000, 37):
+        got = sorted((r.fire_ms, r.total) for r in periodic_pv(spark, folder, interval).collect())
+        assert got == _walk(times, interval)
+    written = set(os.listdir(kept)) - before
+    assert len(written) == 2
