@@ -9,9 +9,9 @@ all rows in one task.
 Here the order column is cut into contiguous *blocks* of about
 ``rows_per_block`` rows.  Each ``(key, block)`` is scanned locally; the
 per-block summaries (one row per key and block) are scanned across blocks
-to give each block a *carry*, which is joined back and combined with the
-local result.  Only the summary table is ever ordered per key, and it has
-at most one row per block.  The same decomposition gives the last ``n``
+to give each block a *carry*, which enters the local scan as a row ahead of
+all others, so the rows themselves are shuffled once.  Only the summary table
+is ever ordered per key, and it has at most one row per block.  The same decomposition gives the last ``n``
 values before each row ("halo") for lags and bounded row frames.
 """
 
@@ -25,6 +25,9 @@ from pyspark.sql import functions as F
 DEFAULT_ROWS_PER_BLOCK = 4_000_000
 
 _BLOCK = "__block"
+#: Place of a row ahead of its block's scan: carried ones count from 0.
+_AT = "__at"
+_ROW = 2**31 - 1
 _AGG = {"sum": F.sum, "max": F.max, "min": F.min}
 
 
@@ -70,14 +73,10 @@ def block_of(df: DataFrame, order_col: str,
     return F.expr(number) * parts + F.least(F.greatest(inside, F.lit(0)), F.lit(parts - 1))
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame:
-    """Left join on ``cols``, treating null keys as equal."""
-    renamed = right
-    for c in cols:
-        renamed = renamed.withColumnRenamed(c, f"__r_{c}")
-    cond = [left[c].eqNullSafe(renamed[f"__r_{c}"]) for c in cols]
-    out = left.join(renamed, on=cond, how="left")
-    return out.drop(*[f"__r_{c}" for c in cols])
+def _with_carry(rows: DataFrame, carry: DataFrame) -> DataFrame:
+    """``rows`` and what earlier blocks hand on to theirs, which sorts first by
+    ``_AT``."""
+    return rows.withColumn(_AT, F.lit(_ROW)).unionByName(carry, allowMissingColumns=True)
 
 
 def keyed_prefix(df: DataFrame, keys: list[str], order: list[str | Column],
@@ -96,37 +95,23 @@ def keyed_prefix(df: DataFrame, keys: list[str], order: list[str | Column],
     for name, (value, _) in aggs.items():
         d = d.withColumn(f"__v_{name}", value)
     part = [*keys, _BLOCK]
+    combined = lambda over=None: [
+        (c if over is None else c.over(over)).alias(f"__v_{name}")
+        for name, (_, kind) in aggs.items() for c in [_AGG[kind](f"__v_{name}")]]
+    if block is not None:
+        carry_w = Window.partitionBy(*keys).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+        carry = d.groupBy(*part).agg(*combined()).select(*part, *combined(carry_w))
+        d = _with_carry(d, carry.withColumn(_AT, F.lit(0)))
+        order = [_AT, *order]
     end = Window.currentRow if inclusive else -1
-    local_w = Window.partitionBy(*part).orderBy(*order) \
-        .rowsBetween(Window.unboundedPreceding, end)
-    local = d.select("*", *[
-        _AGG[kind](f"__v_{name}").over(local_w).alias(f"__l_{name}")
-        for name, (_, kind) in aggs.items()])
-    if block is None:
-        out = local
-        for name in aggs:
-            out = out.withColumnRenamed(f"__l_{name}", name)
-        return out.drop(_BLOCK, *[f"__v_{n}" for n in aggs])
-
-    totals = d.groupBy(*part).agg(*[
-        _AGG[kind](f"__v_{name}").alias(f"__t_{name}")
-        for name, (_, kind) in aggs.items()])
-    carry_w = (Window.partitionBy(*keys) if keys else Window.partitionBy()) \
-        .orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    carry = totals.select(*part, *[
-        _AGG[kind](f"__t_{name}").over(carry_w).alias(f"__c_{name}")
-        for name, (_, kind) in aggs.items()])
-    out = _null_safe_join(local, carry, part)
-    for name, (_, kind) in aggs.items():
-        c, l = F.col(f"__c_{name}"), F.col(f"__l_{name}")
-        if kind == "sum":
-            merged = F.when(c.isNull(), l).when(l.isNull(), c).otherwise(c + l)
-        elif kind == "max":
-            merged = F.greatest(c, l)
-        else:
-            merged = F.least(c, l)
-        out = out.withColumn(name, merged)
-    return out.drop(_BLOCK, *[f"__{p}_{n}" for n in aggs for p in "vlc"])
+    local_w = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
+    out = d.select("*", *[_AGG[kind](f"__v_{name}").over(local_w).alias(f"__l_{name}")
+                          for name, (_, kind) in aggs.items()])
+    if block is not None:
+        out = out.where(F.col(_AT) == _ROW).drop(_AT)
+    for name in aggs:
+        out = out.withColumn(name, F.col(f"__l_{name}"))
+    return out.drop(_BLOCK, *[f"__{p}_{n}" for n in aggs for p in "vl"])
 
 
 def _last_n(arr: Column, n: int) -> Column:
@@ -144,22 +129,23 @@ def keyed_previous(df: DataFrame, keys: list[str], order: list[str | Column],
     """
     d = df.withColumn(_BLOCK, F.lit(0) if block is None else block).withColumn("__pv", F.struct(value.alias("v")))
     part = [*keys, _BLOCK]
-    w = Window.partitionBy(*part).orderBy(*order)
-    local = d.withColumn("__prev", F.collect_list("__pv").over(w.rowsBetween(-n, -1)))
-    if block is None:
-        return local.withColumnRenamed("__prev", name).drop(_BLOCK, "__pv")
-
-    local = local.withColumn("__tail", F.collect_list("__pv").over(w.rowsBetween(-(n - 1), 0)))
-    order_key = F.struct(*[F.col(o) if isinstance(o, str) else o for o in order])
-    tails = local.groupBy(*part).agg(F.max_by("__tail", order_key).alias("__btail"))
-    carry_w = (Window.partitionBy(*keys) if keys else Window.partitionBy()) \
-        .orderBy(_BLOCK).rowsBetween(-n, -1)
-    carry = tails.select(*part, _last_n(
-        F.flatten(F.collect_list("__btail").over(carry_w)), n).alias("__carry"))
-    out = _null_safe_join(local, carry, part)
-    empty = F.array().cast(out.schema["__prev"].dataType)
-    merged = _last_n(F.concat(F.coalesce("__carry", empty), F.col("__prev")), n)
-    return out.withColumn(name, merged).drop(_BLOCK, "__pv", "__prev", "__tail", "__carry")
+    if block is not None:
+        place = [F.col(o) if isinstance(o, str) else o for o in order]
+        if n == 1:
+            tails = d.groupBy(*part).agg(F.array(F.max_by("__pv", F.struct(*place))).alias("__tail"))
+        else:
+            newest = Window.partitionBy(*part).orderBy(*[p.desc() for p in place])
+            tails = d.withColumn("__rn", F.row_number().over(newest)).where(F.col("__rn") <= n).groupBy(*part) \
+                .agg(F.reverse(F.transform(F.array_sort(F.collect_list(F.struct("__rn", "__pv"))), lambda x: x["__pv"])).alias("__tail"))
+        carry_w = Window.partitionBy(*keys).orderBy(_BLOCK).rowsBetween(-n, -1)
+        carry = tails.select(*part, _last_n(F.flatten(F.collect_list("__tail").over(carry_w)), n).alias("__tail"))
+        d = _with_carry(d, carry.select(*part, F.posexplode("__tail").alias(_AT, "__pv")))
+        order = [_AT, *order]
+    w = Window.partitionBy(*part).orderBy(*order).rowsBetween(-n, -1)
+    out = d.withColumn(name, F.collect_list("__pv").over(w))
+    if block is not None:
+        out = out.where(F.col(_AT) == _ROW).drop(_AT)
+    return out.drop(_BLOCK, "__pv")
 
 
 def previous_value(arr: str | Column, back: int = 1) -> Column:

@@ -63,16 +63,18 @@ def page_transitions(spark: SparkSession, base: str, gap: int = 1_800_000) -> Da
     """How often users go from one page to the next within a session:
     ``from_page, to_page, moves, users``.  A session enters from a null page and
     leaves to one.  A page is a url without its query."""
-    c = clicks(spark, base, ["seq", "user_name", "url", "ts_ms"]) \
-        .where("user_name is not null and url is not null and ts_ms is not null") \
+    c = read_table(spark, base, "click_log").where("user_name is not null and url is not null and ts_ms is not null") \
         .select("seq", "user_name", "ts_ms", F.substring_index("url", "?", 1).alias("page"))
-    s = sessionize(c, "user_name", gap)
-    before = previous_value("before")
-    steps = keyed_previous(s, ["user_name"], ["ts_ms", "seq"], block_of(s, "ts_ms"), F.struct("session_start_ms", "page"), 1, "before") \
-        .select("user_name", F.when(before["session_start_ms"] == F.col("session_start_ms"), before["page"]).alias("from_page"),
-                F.col("page").alias("to_page"))
-    exits = s.groupBy("user_name", "session_start_ms").agg(F.max(F.struct("ts_ms", "seq", "page")).alias("last")) \
-        .select("user_name", F.col("last.page").alias("from_page"), F.lit(None).cast("string").alias("to_page"))
+    before, nowhere = previous_value("before"), F.lit(None).cast("string")
+    move = lambda start, end: F.struct(start.alias("from_page"), end.alias("to_page"))
+    entry, follows = move(nowhere, F.col("page")), F.col("ts_ms") - before["ts_ms"] <= gap
+    # The first click after a pause also ends the session before it.
+    moves = F.when(follows, F.array(move(before["page"], F.col("page")))).when(before.isNull(), F.array(entry)) \
+        .otherwise(F.array(move(before["page"], nowhere), entry))
+    steps = keyed_previous(c.distinct(), ["user_name"], ["ts_ms", "seq"], block_of(c, "ts_ms"), F.struct("ts_ms", "page"), 1, "before") \
+        .select("user_name", F.inline(moves))
+    exits = c.groupBy("user_name").agg(F.max(F.struct("ts_ms", "seq", "page")).alias("last")) \
+        .select("user_name", F.col("last.page").alias("from_page"), nowhere.alias("to_page"))
     return steps.unionByName(exits).groupBy("from_page", "to_page", "user_name").agg(F.count("*").alias("n")) \
         .groupBy("from_page", "to_page").agg(F.sum("n").alias("moves"), F.count("*").alias("users"))
 

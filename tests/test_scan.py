@@ -95,3 +95,12 @@ def test_session_count_blocks(spark):
     got = session_count(df, "user_name", 10, rows_per_block=2)
     got = sorted((r.session_start_ms, r.session_end_ms, r.cnt) for r in got.collect())
     assert got == [(0, 20, 3), (21, 40, 3), (100, 110, 1), (111, 130, 2)]
+
+
+def test_blocks_hand_on_without_a_join(spark):
+    """So the rows themselves are shuffled once, however many blocks there are."""
+    df = spark.createDataFrame([(i % 3, i, i * 7 % 11) for i in range(60)], "k long, seq long, v long")
+    block = block_of(df, "seq", rows_per_block=10)
+    for got in (keyed_prefix(df, ["k"], ["seq"], block, {"s": (F.col("v"), "sum")}),
+                keyed_previous(df, ["k"], ["seq"], block, F.col("v"), 2, "p")):
+        assert "Join" not in got._jdf.queryExecution().optimizedPlan().toString()
