@@ -17,7 +17,7 @@ from clickweave.operators.scan import (DEFAULT_ROWS_PER_BLOCK, block_of,
                                        keyed_prefix, keyed_previous,
                                        previous_value)
 from clickweave.operators.sizing import broadcast_if_small
-from clickweave.operators.windows import sessionize
+from clickweave.operators.windows import in_sessions, session_spans
 
 
 def window_join(left: DataFrame, right: DataFrame, key: str, size: int,
@@ -178,39 +178,36 @@ def attribute_orders(orders: DataFrame, clicks: DataFrame, lookback: int,
         n.cast("long").alias("clicks_before"))
 
 
-def orders_in_sessions(s: DataFrame, orders: DataFrame, gap: int, key: str = "user_name",
-                       rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
-    """The orders that lie in a session of ``s``, clicks with their
-    ``session_start_ms``: ``key, order_ts_ms, session_start_ms``.
+def orders_in_sessions(spans: DataFrame, orders: DataFrame, gap: int, key: str = "user_name") -> DataFrame:
+    """The orders that lie in a session of ``spans``, as
+    :func:`~clickweave.operators.windows.session_spans` gives them: ``key,
+    order_id, order_ts_ms, session_start_ms``.
 
     An order belongs to the session of the key's latest click at or before
-    it when it lies less than ``gap`` after that click; sessions of one key
-    are disjoint, so this is the session whose span contains the order."""
-    ev = s.select(key, F.col("ts_ms").alias("__t"), F.col("seq").alias("__tie"),
-                  "session_start_ms")
+    it when it lies less than ``gap`` after that click.  That click is in the
+    order's own span of time or in the one before."""
+    width = max(1, gap)
     o = orders.where(F.col(key).isNotNull() & F.col("ts_ms").isNotNull()).select(
-        key, F.col("ts_ms").alias("__t"), F.col("seq").alias("__tie"))
-    line = _timeline(ev, o)
-    block = block_of(line, "__t", rows_per_block)
-    scanned = keyed_prefix(line, [key], ["__t", "__kind", "__tie"], block, {
-        "__last": (F.when(F.col("__kind") == 0, F.struct(
-            F.col("__t").alias("t"), F.col("session_start_ms").alias("s"))), "max")})
-    return scanned.where((F.col("__kind") == 1) & (F.col("__t") < F.col("__last.t") + F.lit(gap))) \
-        .select(key, F.col("__t").alias("order_ts_ms"), F.col("__last.s").alias("session_start_ms"))
+        key, "order_id", F.col("ts_ms").alias("order_ts_ms"), floor_to("ts_ms", width).alias("own_ms"))
+    near = o.withColumn("span_ms", F.explode(F.array("own_ms", F.col("own_ms") - width)))
+    t = F.col("order_ts_ms")
+    # Where both spans hold such a click, they are of one session.
+    return near.join(spans, [key, "span_ms"]).where((t >= F.col("first_ms")) & (t < F.col("last_ms") + gap)) \
+        .select(key, "order_id", "order_ts_ms", "session_start_ms").distinct()
 
 
 def session_summary(clicks: DataFrame, orders: DataFrame, gap: int,
                     key: str = "user_name",
                     rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
     """Per session of clicks (a new one after more than ``gap`` ms): start,
-    end (last click + gap), clicks, distinct urls and orders inside it."""
-    c = clicks.where(F.col(key).isNotNull() & F.col("ts_ms").isNotNull())
-    s = sessionize(c, key, gap, rows_per_block=rows_per_block)
-    sessions = s.groupBy(key, "session_start_ms").agg(
+    end (last click + gap), clicks, distinct urls and orders inside it.
+    ``clicks`` and ``orders`` may hold copies of a row."""
+    spans = session_spans(clicks, key, gap, rows_per_block=rows_per_block)
+    sessions = in_sessions(clicks, spans, key, gap).groupBy(key, "session_start_ms").agg(
         (F.max("ts_ms") + F.lit(gap)).alias("session_end_ms"),
         F.count(F.lit(1)).alias("clicks"),
         F.count_distinct("url").alias("distinct_urls"))
-    owned = orders_in_sessions(s, orders, gap, key, rows_per_block) \
+    owned = orders_in_sessions(spans, orders, gap, key) \
         .groupBy(key, "session_start_ms").agg(F.count(F.lit(1)).alias("orders"))
     out = sessions.join(owned, [key, "session_start_ms"], "left")
     return out.select(key, "session_start_ms", "session_end_ms", "clicks",

@@ -85,16 +85,17 @@ def cumulate_count(df: DataFrame, key: str, step: int, size: int,
 
 def sessionize(df: DataFrame, key: str, gap: int, ts: str = "ts_ms",
                order: str = "seq",
-               rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+               rows_per_block: int = DEFAULT_ROWS_PER_BLOCK, last: str | None = None) -> DataFrame:
     """Add ``session_start_ms``: the start of the row's session of its key.
 
     A new session starts where a row's time exceeds the previous row's time
-    (by time, then ``order``) by more than ``gap``.  The previous time and
+    (by time, then ``order``) by more than ``gap``.  Rows that stand for a span
+    of time end at ``last``.  The previous time and
     the running session number come from blockwise scans over time, so a
     key with very many rows is still spread over many tasks."""
     timed = df.where(F.col(ts).isNotNull())
     block = block_of(timed, ts, rows_per_block)
-    prev = keyed_previous(timed, [key], [ts, order], block, F.col(ts), 1, "__p")
+    prev = keyed_previous(timed, [key], [ts, order], block, F.col(last or ts), 1, "__p")
     starts = prev.withColumn(
         "__new", F.when(F.col(ts) - previous_value("__p") <= F.lit(gap), 0).otherwise(1))
     start_val = F.when(F.col("__new") == 1, F.col(ts))
@@ -103,6 +104,29 @@ def sessionize(df: DataFrame, key: str, gap: int, ts: str = "ts_ms",
     return out.drop("__p", "__new")
 
 
+def session_spans(df: DataFrame, key: str, gap: int, ts: str = "ts_ms",
+                  rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+    """The sessions of ``df``, cut into spans of ``gap`` ms: ``key, span_ms,
+    first_ms, last_ms, session_start_ms``.
+
+    Rows of one span are never more than ``gap`` apart, so they are of one
+    session.  Sessions are thus found from one row per key and span, and rows get
+    theirs by :func:`in_sessions`.  Repeated rows change nothing.  Rows without a
+    key or time are in no session."""
+    spans = df.where(F.col(key).isNotNull() & F.col(ts).isNotNull()) \
+        .groupBy(key, floor_to(ts, max(1, gap)).alias("span_ms")).agg(F.min(ts).alias("first_ms"), F.max(ts).alias("last_ms"))
+    return sessionize(spans, key, gap, "first_ms", "span_ms", rows_per_block, last="last_ms")
+
+
+def in_sessions(df: DataFrame, spans: DataFrame, key: str, gap: int, ts: str = "ts_ms") -> DataFrame:
+    """The distinct rows of ``df`` with the ``session_start_ms`` that
+    :func:`session_spans` found for them.
+
+    Rows meet their span and their copies in one shuffle, by key and span."""
+    found = spans.select(key, "span_ms", "session_start_ms")
+    return df.withColumn("span_ms", floor_to(ts, max(1, gap))).join(found, [key, "span_ms"]).distinct().drop("span_ms")
+
+
 def session_count(df: DataFrame, key: str, gap: int, ts: str = "ts_ms",
                   order: str = "seq",
                   rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:

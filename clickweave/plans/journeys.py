@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from clickweave.functions.text import trim_controls
 from clickweave.operators.joins import orders_in_sessions
 from clickweave.operators.scan import block_of, keyed_previous, previous_value
-from clickweave.operators.windows import sessionize
+from clickweave.operators.windows import in_sessions, session_spans
 from clickweave.session import fresh_path, use_utc
-from clickweave.sources.tables import app_orders, clicks, provider_notices, read_table
+from clickweave.sources.tables import clicks, provider_notices, read_table
 
 DAY_MS = 86_400_000
 
@@ -27,12 +27,15 @@ def purchase_funnel(spark: SparkSession, base: str, gap: int = 1_800_000) -> Dat
     Each step is an aggregate per session, so a session of very many clicks is
     combined before it is shuffled."""
     session = ["user_name", "session_start_ms"]
-    timed = clicks(spark, base, ["seq", "user_name", "url", "ts_ms"]).where("user_name is not null and ts_ms is not null")
-    s = sessionize(timed, "user_name", gap)
-    seen = s.groupBy(*session).agg(F.min(F.when(F.col("url").startswith("/prod?"), F.col("ts_ms"))).alias("product_ms"))
-    carts = s.where("url = '/cart'").join(seen, session).where("ts_ms >= product_ms") \
-        .groupBy(*session).agg(F.min("ts_ms").alias("cart_ms"))
-    orders = orders_in_sessions(s, app_orders(spark, base, ["order_id", "user_name", "ts_ms", "seq"]), gap) \
+    c = read_table(spark, base, "click_log").select("user_name", "ts_ms", "url")
+    spans = session_spans(c, "user_name", gap)
+    # Only times count here, so equal clicks are one.
+    kinds = c.select("user_name", "ts_ms", F.when(F.col("url") == "/cart", True).when(F.col("url").startswith("/prod?"), False).alias("cart"))
+    s = in_sessions(kinds.where("cart is not null"), spans, "user_name", gap)
+    products = s.where("not cart").groupBy(*session).agg(F.min("ts_ms").alias("product_ms"))
+    carts = s.where("cart").join(products, session).where("ts_ms >= product_ms").groupBy(*session).agg(F.min("ts_ms").alias("cart_ms"))
+    seen = spans.select(*session).distinct().join(products, session, "left")
+    orders = orders_in_sessions(spans, read_table(spark, base, "app_payments"), gap) \
         .groupBy(*session).agg(F.max("order_ts_ms").alias("order_ms"))
     steps = seen.join(carts, session, "left").join(orders, session, "left")
     return steps.groupBy(_day("session_start_ms").alias("day")).agg(

@@ -288,9 +288,8 @@ FROM j GROUP BY order_id, user_name, order_ts_ms
 def session_summary(spark: SparkSession, base: str, gap: int = 1_800_000) -> DataFrame:
     """Per user session (a new one after more than ``gap`` ms): ``user_name,
     session_start_ms, session_end_ms, clicks, distinct_urls, orders``."""
-    c = clicks(spark, base, ["seq", "user_name", "url", "ts_ms"])
-    o = app_orders(spark, base, ["order_id", "user_name", "ts_ms", "seq"])
-    return joins.session_summary(c, o, gap)
+    c = read_table(spark, base, "click_log").select("seq", "user_name", "url", "ts_ms")
+    return joins.session_summary(c, read_table(spark, base, "app_payments"), gap)
 
 
 SESSION_SUMMARY_SQL = """

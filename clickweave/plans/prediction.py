@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave.operators.joins import orders_in_sessions
-from clickweave.operators.windows import sessionize
+from clickweave.operators.windows import in_sessions, session_spans
 from clickweave.session import checkpointed
-from clickweave.sources.tables import app_orders, clicks
+from clickweave.sources.tables import read_table
 
 SESSION = ["user_name", "session_start_ms"]
 #: What a session is judged by, all from its clicks.
@@ -37,9 +37,10 @@ def purchase_prediction(spark: SparkSession, base: str, split_ms: int = 1_749_25
 
     A logistic regression learns from all earlier sessions.  Without any, ``score``
     is null."""
-    timed = clicks(spark, base, ["seq", "user_name", "url", "ts_ms"]).where("user_name is not null and ts_ms is not null")
-    s = sessionize(timed, "user_name", gap)
-    bought = orders_in_sessions(s, app_orders(spark, base, ["order_id", "user_name", "ts_ms", "seq"]), gap) \
+    c = read_table(spark, base, "click_log").select("seq", "user_name", "url", "ts_ms")
+    spans = session_spans(c, "user_name", gap)
+    s = in_sessions(c, spans, "user_name", gap)
+    bought = orders_in_sessions(spans, read_table(spark, base, "app_payments"), gap) \
         .select(*SESSION, F.lit(True).alias("bought")).distinct()
     # Written, as the regression reads the earlier sessions many times.
     rows = checkpointed(session_features(s).join(bought, SESSION, "left").fillna(False, ["bought"]), "sessions")

@@ -5,7 +5,8 @@ import tempfile
 
 import pytest
 
-from clickweave.plans import journeys, prediction
+from clickweave.operators import windows
+from clickweave.plans import journeys, payments, prediction
 from clickweave.schemas import TABLES
 from clickweave.sources.tables import table_path
 
@@ -113,3 +114,34 @@ def test_purchase_prediction_when_nobody_has_bought(spark, visits):
     spark.createDataFrame([], TABLES["app_payments"]).write.parquet(table_path(base, "app_payments"))
     got = prediction.purchase_prediction(spark, base, split_ms=4 * DAY).collect()
     assert len(got) == 40 and all(not r.bought and r.score < 0.01 for r in got)
+
+
+def test_page_transitions_pass_over_the_clicks_once(spark, shop):
+    plan = journeys.page_transitions(spark, shop)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Window [") == 1
+
+
+@pytest.fixture(scope="module")
+def busy(spark):
+    """Two visits of 500 clicks each, a second apart and delivered twice, and an
+    order after each, of which the second comes too late."""
+    clicks = [(v * 1000 + i, "ann", ("/prod?id=1", "/cart", None)[i % 3], v * DAY + i * 1000, dt.datetime(1970, 1, 3)) for v in (0, 1) for i in range(500)]
+    orders = [("o1", "ann", "app", 499_000 + 30 * MINUTE - 1, 1), ("o2", "ann", "app", DAY + 499_000 + 30 * MINUTE, 2)]
+    base = tempfile.mkdtemp(prefix="busy-", dir="/tmp")
+    for name, given in (("click_log", clicks * 2), ("app_payments", orders * 2)):
+        spark.createDataFrame(given, TABLES[name]).write.parquet(table_path(base, name))
+    return base
+
+
+def scanned(monkeypatch):
+    """Counts of the rows that sessions are found from."""
+    counts, scan = [], windows.keyed_previous
+    monkeypatch.setattr(windows, "keyed_previous", lambda df, *a, **k: counts.append(df.count()) or scan(df, *a, **k))
+    return counts
+
+
+def test_session_summary_finds_sessions_from_spans(spark, busy, monkeypatch):
+    counts = scanned(monkeypatch)
+    end = 499_000 + 30 * MINUTE
+    assert rows(payments.session_summary(spark, busy)) == [("ann", 0, end, 500, 2, 1), ("ann", DAY, DAY + end, 500, 2, 0)]
+    assert counts == [2]
