@@ -145,3 +145,9 @@ def test_session_summary_finds_sessions_from_spans(spark, busy, monkeypatch):
     end = 499_000 + 30 * MINUTE
     assert rows(payments.session_summary(spark, busy)) == [("ann", 0, end, 500, 2, 1), ("ann", DAY, DAY + end, 500, 2, 0)]
     assert counts == [2]
+
+
+def test_purchase_prediction_finds_sessions_from_spans(spark, busy, monkeypatch):
+    counts = scanned(monkeypatch)
+    assert rows(prediction.purchase_prediction(spark, busy, split_ms=0)) == [("ann", 0, True, None), ("ann", DAY, False, None)]
+    assert counts == [2]
