@@ -151,3 +151,9 @@ def test_purchase_prediction_finds_sessions_from_spans(spark, busy, monkeypatch)
     counts = scanned(monkeypatch)
     assert rows(prediction.purchase_prediction(spark, busy, split_ms=0)) == [("ann", 0, True, None), ("ann", DAY, False, None)]
     assert counts == [2]
+
+
+def test_purchase_funnel_finds_sessions_from_spans(spark, busy, monkeypatch):
+    counts = scanned(monkeypatch)
+    assert rows(journeys.purchase_funnel(spark, busy)) == [(JAN_1, 1, 1, 1, 1), (JAN_2, 1, 1, 1, 0)]
+    assert counts == [2]
