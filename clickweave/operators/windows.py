@@ -9,7 +9,7 @@ the map side before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickweave.functions.time import cumulate_ends, floor_to, sliding_starts
@@ -60,12 +60,34 @@ def window_pv_uv(df: DataFrame, size: int, slide: int | None = None,
 
     ``count(distinct)`` is planned as a two-level aggregate: (window, user)
     first, combined on the map side, then per window, so no task ever
-    holds a window's raw rows."""
+    holds a window's raw rows.  Sliding windows that are whole numbers of slides
+    are counted from the slides, without a copy of each row per window."""
+    if slide is not None and slide != size and size % slide == 0:
+        return _sliding_pv_uv(df, size, slide, user, ts)
     return with_window(df, size, slide, ts) \
         .groupBy("window_start_ms", "window_end_ms") \
         .agg(F.count(F.lit(1)).alias("pv"), F.count_distinct(user).alias("uv"))
 
 
+def _sliding_pv_uv(df: DataFrame, size: int, slide: int, user: str, ts: str) -> DataFrame:
+    """A row is the first of its user in those of its windows that start after
+    the user's row before it.  Users are followed through stretches of time, which
+    also get the rows of the window length ahead of them."""
+    windows, stretch = size // slide, 360 * size
+    own = floor_to("at", stretch)
+    reached = F.when(F.col("at") + size >= own + stretch, F.array(own, own + stretch)).otherwise(F.array(own))
+    rows = df.where(F.col(ts).isNotNull()).select(F.col(user).alias("user"), floor_to(ts, slide).alias("at")) \
+        .withColumn("stretch", F.explode(reached))
+    back = F.col("at") - F.lag("at").over(Window.partitionBy("user", "stretch").orderBy("at"))
+    first_in = F.when(F.col("user").isNull(), 0).otherwise(F.least(F.coalesce(back, F.lit(size)), F.lit(size)) / slide)
+    counts = rows.withColumn("first_in", first_in.cast("int")).where(F.col("stretch") == own) \
+        .groupBy("at", "first_in").agg(F.count(F.lit(1)).alias("n"))
+    start = F.col("at") - F.col("i") * slide
+    return counts.withColumn("i", F.explode(F.sequence(F.lit(0), F.lit(windows - 1)))) \
+        .groupBy(start.alias("window_start_ms"), (start + size).alias("window_end_ms")) \
+        .agg(F.sum("n").alias("pv"), F.sum(F.when(F.col("first_in") > F.col("i"), F.col("n")).otherwise(0)).alias("uv"))
+
+
 def with_cumulating_window(df: DataFrame, step: int, size: int, ts: str = "ts_ms") -> DataFrame:
     """Add ``window_start_ms`` and ``window_end_ms``: one row per cumulating
     window ``[s, s + k*step)`` of the ``size`` window that contains the row's

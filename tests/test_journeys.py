@@ -157,3 +157,16 @@ def test_purchase_funnel_finds_sessions_from_spans(spark, busy, monkeypatch):
     counts = scanned(monkeypatch)
     assert rows(journeys.purchase_funnel(spark, busy)) == [(JAN_1, 1, 1, 1, 1), (JAN_2, 1, 1, 1, 0)]
     assert counts == [2]
+
+
+def test_sliding_users_are_counted_without_a_row_per_window(spark):
+    """Also across the end of an hour, where users are followed anew."""
+    hour = 60 * MINUTE
+    clicks = [(("ann", "bob", None)[i * i % 3 if i % 4 else 2], hour - 40_000 + i * i * 37 % 80_000) for i in range(200)]
+    want = {}
+    for user, t in clicks:
+        for start in range(t // 2000 * 2000 - 8000, t + 1, 2000):
+            want.setdefault(start, []).append(user)
+    got = windows.window_pv_uv(spark.createDataFrame(clicks, "user_name string, ts_ms long"), 10_000, 2_000)
+    assert rows(got) == sorted(((s, s + 10_000, len(u), len({*u} - {None})) for s, u in want.items()), key=repr)
+    assert "count(distinct" not in got._jdf.queryExecution().analyzed().toString()
