@@ -17,7 +17,7 @@ timers fire; a stream that ended this way takes no more clicks.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -34,17 +34,29 @@ from clickweave.streaming.runner import DEFAULT_TIMEOUT_S, append_to_folder, rea
 END_MS = 7_258_118_400_000
 
 
-def by_user(clicks: DataFrame, processor: StatefulProcessor, schema: str, timers: bool = False) -> DataFrame:
+#: Groups that :func:`by_user_group` deals users to.  Checkpoints hold for this number.
+USER_GROUPS = 1024
+
+
+def by_user(clicks: DataFrame, processor: StatefulProcessor, schema: str, timers: bool = False,
+            key: str = "user_name") -> DataFrame:
     """The rows of ``schema`` that ``processor`` gives for the clicks of each
     user.  With ``timers`` it may set event-time timers, and ``clicks`` must have
     a watermark."""
     ship_code()
     # The only state store that can hold several states of a key, and timers.
     clicks.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", RECOMMENDED_CONF["spark.sql.streaming.stateStore.providerClass"])
-    return clicks.groupBy("user_name").transformWithStateInPandas(
+    return clicks.groupBy(key).transformWithStateInPandas(
         processor, schema, "Append", "EventTime" if timers else "None")
 
 
+def by_user_group(clicks: DataFrame, processor: StatefulProcessor, schema: str) -> DataFrame:
+    """As :func:`by_user`, for a processor that takes a group of users at once,
+    such as :class:`ManyUsers`."""
+    group = F.pmod(F.xxhash64("user_name"), F.lit(USER_GROUPS))
+    return by_user(clicks.withColumn("user_group", group), processor, schema, key="user_group")
+
+
 def _in_order(rows: Iterator[pd.DataFrame], *columns: str) -> list[np.ndarray]:
     """``columns`` of a user's new clicks, sorted by the first, then the others."""
     parts = [[batch[c].to_numpy("int64") for c in columns] for batch in rows]
@@ -70,29 +82,61 @@ def timed_by_user(spark: SparkSession, source: str, folder: str, delay_ms: int,
         .withWatermark("et", f"{int(delay_ms)} milliseconds")
 
 
-class Bursts(StatefulProcessor):
+class ManyUsers(StatefulProcessor):
+    """Runs ``logic`` for each user of a group, whose states it keeps as one.
+    Each call to the state store takes longer than the few clicks of most users.
+
+    ``logic`` gets a user's state, None at first, and the ``columns`` of the new
+    clicks as arrays, sorted by the first, then the others.  It gives rows, and the
+    last one is the user's new state.  ``state`` has the types of their fields."""
+
+    def __init__(self, logic: Callable[..., list[tuple]], columns: list[str], state: dict[str, str]):
+        self.logic, self.columns, self.state = logic, columns, state
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        fields = {"user_name": "string", **self.state}
+        self.states = handle.getValueState("states", ", ".join(f"{name} array<{kind}>" for name, kind in fields.items()))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        numbers, parts = {}, []
+        for batch in rows:
+            codes, names = pd.factorize(batch["user_name"])
+            known = np.array([numbers.setdefault(name, len(numbers)) for name in names])
+            parts.append([known[codes], *(batch[c].to_numpy("int64") for c in self.columns)])
+        whole = [np.concatenate(c) for c in zip(*parts)]
+        order = np.lexsort(whole[::-1])
+        user, *clicks = [c[order] for c in whole]
+        ends = np.searchsorted(user, np.arange(len(numbers)), side="right").tolist()
+
+        held = self.states.get()
+        states = {} if held is None else {name: state for name, *state in zip(*held)}
+        told = []
+        for name, start, end in zip(numbers, [0, *ends], ends):
+            given = self.logic(states.get(name), *(c[start:end] for c in clicks))
+            states[name] = given[-1]
+            told += [(name, *row) for row in given]
+        self.states.update((list(states), *map(list, zip(*states.values()))))
+        yield pd.DataFrame(told, columns=["user_name", *self.state])
+
+
+class Bursts:
     """Groups a user's clicks into bursts.  A click opens a new burst if it comes
     ``gap`` ms or more after the one that opened the current burst."""
 
+    STATE = dict.fromkeys(["burst", "start_ms", "first_seq", "last_seq", "clicks"], "long")
     SCHEMA = "user_name string, burst long, start_ms long, first_seq long, last_seq long, clicks long"
 
     def __init__(self, gap: int):
         self.gap = gap
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.current = handle.getValueState("current", "burst long, start_ms long, first_seq long, last_seq long, clicks long")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        seq, ts = _in_order(rows, "seq", "ts_ms")
-        bursts = [list(self.current.get())] if self.current.exists() else []
+    def __call__(self, current: list | None, seq: np.ndarray, ts: np.ndarray) -> list[tuple]:
+        bursts = [list(current)] if current else []
         for s, t in zip(seq.tolist(), ts.tolist()):
             if not bursts or t >= bursts[-1][1] + self.gap:
                 bursts.append([bursts[-1][0] + 1 if bursts else 1, t, s, s, 0])
             bursts[-1][3] = s
             bursts[-1][4] += 1
-        self.current.update(tuple(bursts[-1]))
-        yield pd.DataFrame([(key[0], *b) for b in bursts],
-                           columns=["user_name", "burst", "start_ms", "first_seq", "last_seq", "clicks"])
+        return bursts
 
 
 def click_bursts_stream(spark: SparkSession, source: str, folder: str, checkpoint: str, gap: int = 10_000,
@@ -106,7 +150,7 @@ def click_bursts_stream(spark: SparkSession, source: str, folder: str, checkpoin
     clicks join the burst that is current then."""
     clicks = arrived_click_stream(spark, source, files_per_trigger=files_per_trigger, table=table) \
         .where("user_name is not null and ts_ms is not null").select("user_name", "seq", "ts_ms")
-    upsert_batches(by_user(clicks, Bursts(gap), Bursts.SCHEMA), folder, checkpoint, name="click_bursts",
+    upsert_batches(by_user_group(clicks, ManyUsers(Bursts(gap), ["seq", "ts_ms"], Bursts.STATE), Bursts.SCHEMA), folder, checkpoint, name="click_bursts",
                    timeout_s=timeout_s, mode="append")
     return read_latest(spark, folder, ["user_name", "burst"]).select("user_name", "burst", "start_ms", "first_seq", "last_seq", "clicks")
 

@@ -1,6 +1,8 @@
 """Keyed logic with state and timers gives the rows of the batch jobs, over
 several files and after a restart."""
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -72,3 +74,35 @@ def test_bursts(spark):
         .select("seq", "user_name", "ts_ms").distinct().collect()
     got = run_in_two(spark, base, keyed.click_bursts_stream, [("skewed_clicks", "seq")])
     assert spark_rows(got) == sorted(bursts(map(tuple, rows), 10_000), key=lambda r: tuple((x is None, repr(x)) for x in r))
+
+
+class OneState:
+    """Stands for the state store, and counts the calls to it."""
+
+    value, calls = None, 0
+
+    def getValueState(self, name, schema):
+        return self
+
+    def get(self):
+        self.calls += 1
+        return self.value
+
+    def update(self, value):
+        self.calls += 1
+        self.value = value
+
+
+def test_states_of_many_users_are_read_and_written_together():
+    """However many users there are, each with a state of its own."""
+    store, random, rows, got = OneState(), np.random.default_rng(1), [], {}
+    users = keyed.ManyUsers(keyed.Bursts(50), ["seq", "ts_ms"], keyed.Bursts.STATE)
+    users.init(store)
+    for part in range(2):
+        new = [(part * 300 + i, f"user {random.integers(40 + 20 * part)}", int(random.integers(1000))) for i in range(300)]
+        rows += new
+        frame = pd.DataFrame(new, columns=["seq", "user_name", "ts_ms"]).sample(frac=1, random_state=1)
+        for told in users.handleInputRows((0,), iter([frame[:100], frame[100:]]), None):
+            got |= {row[:2]: row for row in told.itertuples(index=False, name=None)}
+    assert sorted(got.values()) == bursts(rows, 50)
+    assert store.calls == 4
