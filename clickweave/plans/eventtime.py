@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave.functions.time import floor_to
-from clickweave.operators.scan import block_of, keyed_prefix
+from clickweave.operators.scan import DEFAULT_ROWS_PER_BLOCK, block_of, keyed_prefix
 from clickweave.plans.tables import PARSED_CLICKS_SQL, parsed_clicks
 from clickweave.session import checkpointed, ship_code
 from clickweave.sources.tables import clicks, read_table
@@ -25,12 +25,13 @@ from clickweave.sources.tables import clicks, read_table
 
 
 def with_watermark(df: DataFrame, order: str, delay: int, ts: str = "ts_ms",
-                   name: str = "watermark_ms", newest: int | None = None) -> DataFrame:
+                   name: str = "watermark_ms", newest: int | None = None,
+                   rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
     """Add ``name``: the bounded-out-of-orderness watermark before each row,
     ``M - delay - 1`` with ``M`` the greatest ``ts`` of the rows earlier in
     ``order`` (null before the first row).  Rows need a non-null ``ts``.
     ``newest`` is the greatest ``ts`` that came before all of ``df``."""
-    block = block_of(df, order)
+    block = block_of(df, order, rows_per_block)
     out = keyed_prefix(df, [], [order], block, {"__m": (F.col(ts), "max")}, inclusive=False)
     seen = F.greatest(F.col("__m"), F.lit(newest).cast("long"))
     return out.withColumn(name, seen - F.lit(delay + 1)).drop("__m")
@@ -88,11 +89,12 @@ SELECT seq, url, ts_ms, max(ts_ms) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRE
 
 
 def classify_lateness(df: DataFrame, order: str, size: int, delay: int,
-                      lateness: int, ts: str = "ts_ms", newest: int | None = None) -> DataFrame:
+                      lateness: int, ts: str = "ts_ms", newest: int | None = None,
+                      rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
     """Add ``window_start_ms``, ``window_end_ms`` (tumbling) and ``lateness``:
     ``on_time``, ``late_update`` or ``too_late`` against the watermark
     before each row, where ``newest`` came before all of them."""
-    w = with_watermark(df, order, delay, ts, "__wm", newest)
+    w = with_watermark(df, order, delay, ts, "__wm", newest, rows_per_block)
     start = floor_to(ts, size)
     last = start + F.lit(size - 1)
     wm = F.col("__wm")

@@ -28,6 +28,9 @@ WINDOW = ["url", "window_start_ms", "window_end_ms"]
 OPEN_WINDOWS = ("url string, window_start_ms long, window_end_ms long, on_time long, "
                 "late long, late_before long, newest_ms long")
 
+#: Clicks that one task judges.  A micro-batch waits for its slowest task, so
+#: these are fewer than in a batch job's scan.
+CLICKS_PER_BLOCK = 250_000
 
 EMITTED = [*WINDOW, "emission", "cnt", "late_id"]
 
@@ -90,7 +93,8 @@ def late_url_count_stream(spark: SparkSession, source: str, folder: str, checkpo
         before = watermark(newest)
         rows = parse_click_lines(batch).where("ok") if text else batch.where("url is not null and ts_ms is not null")
         clicks = rows.select(order, "user_name", "url", "ts_ms").persist()
-        judged = classify_lateness(clicks, order, size, delay, lateness, newest=newest).persist()
+        judged = classify_lateness(clicks, order, size, delay, lateness, newest=newest,
+                                   rows_per_block=CLICKS_PER_BLOCK).persist()
         judged.where("lateness = 'too_late'").select(order, "user_name", "url", "ts_ms") \
             .write.mode("overwrite").parquet(at("late", batch_id))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clickweave.plans import eventtime
 from clickweave.sources.tables import read_table, table_path
+from clickweave.streaming import late
 from clickweave.streaming.late import late_click_events_stream, late_url_count_stream
 from support import assert_same, data_dir, duck, run_in_two, spark_rows
 
@@ -88,3 +89,16 @@ def test_click_events(spark):
     assert {x[0] for x in want} == {"close", "update", "too_late"}
     got = run_in_two(spark, base, late_click_events_stream, [("click_log", "seq")], last={"end_of_input": True})
     assert spark_rows(got) == sorted(want, key=lambda r: tuple((x is None, repr(x)) for x in r))
+
+
+def test_many_tasks_judge_the_clicks_of_one_micro_batch(spark, monkeypatch):
+    monkeypatch.setattr(late, "CLICKS_PER_BLOCK", 50)
+    blocks, scan = [], eventtime.keyed_prefix
+    monkeypatch.setattr(eventtime, "keyed_prefix", lambda df, keys, order, block, *a, **k: blocks.append(
+        df.select(block).distinct().count()) or scan(df, keys, order, block, *a, **k))
+    source, out, checkpoint = _folders()
+    rows = [(i, f"/{i % 7}", i * 400 - i * i * 37 % 90_000 + 90_000) for i in range(600)]
+    spark.createDataFrame(rows, "seq long, url string, ts_ms long").write.parquet(table_path(source, "click_log"))
+    got = late_click_events_stream(spark, source, out, checkpoint, end_of_input=True)
+    assert spark_rows(got) == sorted(lateness_by_hand(rows), key=lambda r: tuple((x is None, repr(x)) for x in r))
+    assert len(blocks) == 1 and blocks[0] >= 12
