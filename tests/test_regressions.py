@@ -2,11 +2,13 @@
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from clickweave.functions.time import format_event_time
 from clickweave.operators.joins import pattern_match
 from clickweave.operators.scan import block_of
+from clickweave.plans import sinks
 from clickweave.plans.sinks import extract_user_csv
 from clickweave.plans.udfs import weighted_avg
 from clickweave.plans.windowed import url_view_count
@@ -62,3 +64,13 @@ def test_distinct_clicks_need_no_sort(spark):
     plan = out._jdf.queryExecution().toString()
     assert "Sort [" not in plan and "IsNotNull(url)" in plan.split("PushedFilters")[1]
     assert out.first().cnt == 1
+
+
+@pytest.mark.parametrize("scheme", ["", "file:", "file://"])
+def test_database_rows_below_a_work_folder_given_as_uri(spark, monkeypatch, scheme):
+    work = tempfile.mkdtemp(prefix="uri-")
+    clicks = [(1, "a", "/x"), (1, "a", "/x"), (2, "a", "/x"), (3, None, "/y"), (4, "b", None)]
+    spark.createDataFrame(clicks, "seq long, user_name string, url string").write.parquet(f"{work}/click_log.parquet")
+    monkeypatch.setattr(sinks, "fresh_path", lambda spark, name: f"{scheme}{work}/{name}")
+    stored = sinks.click_jdbc_insert(spark, work).collect()
+    assert sorted(map(tuple, stored), key=str) == [("a", "/x"), ("a", "/x"), ("b", None), (None, "/y")]
